@@ -98,11 +98,11 @@ def orphan_references(inv: Inventory) -> DataFrame:
     rooms = inv.locations_of("room").select("location_pk")
     refs = [
         ("devices.os_fk", "operating_systems", d.select(F.col("os_fk").alias("k")), inv.operating_systems.select("os_pk")),
-        ("devices.hardware_fk", "models", d.select(F.col("hardware_fk").alias("k")), inv.models_of("hardware").select("model_pk")),
-        ("devices.storage_room_fk", "locations", d.select(F.col("storage_room_fk").alias("k")), rooms),
-        ("devices.calculated_room_fk", "locations", d.select(F.col("calculated_room_fk").alias("k")), rooms),
-        ("devices.calculated_rack_fk", "locations", d.select(F.col("calculated_rack_fk").alias("k")), inv.locations_of("rack").select("location_pk")),
-        ("devices.calculated_building_fk", "locations", d.select(F.col("calculated_building_fk").alias("k")), inv.locations_of("building").select("location_pk")),
+        ("devices.hardware_fk", "models (class hardware)", d.select(F.col("hardware_fk").alias("k")), inv.models_of("hardware").select("model_pk")),
+        ("devices.storage_room_fk", "locations (kind room)", d.select(F.col("storage_room_fk").alias("k")), rooms),
+        ("devices.calculated_room_fk", "locations (kind room)", d.select(F.col("calculated_room_fk").alias("k")), rooms),
+        ("devices.calculated_rack_fk", "locations (rack)", d.select(F.col("calculated_rack_fk").alias("k")), inv.locations_of("rack").select("location_pk")),
+        ("devices.calculated_building_fk", "locations (building)", d.select(F.col("calculated_building_fk").alias("k")), inv.locations_of("building").select("location_pk")),
         ("models.vendor_fk", "vendor_catalog", inv.models.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),
         ("operating_systems.vendor_fk", "vendor_catalog", inv.operating_systems.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),
         ("cloud_instances.vendor_fk", "vendor_catalog", inv.cloud_instances.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),
@@ -112,7 +112,7 @@ def orphan_references(inv: Inventory) -> DataFrame:
         ("cloud_instances.device_fk", "devices", inv.cloud_instances.select(F.col("device_fk").alias("k")), device_keys),
         ("device_resources.device_fk", "devices", inv.device_resources.select(F.col("device_fk").alias("k")), device_keys),
         ("purchase_orders.line_items.device_fks", "devices", inv.line_item_devices.select(F.col("device_fk").alias("k")), device_keys),
-        ("components.model_fk", "models", comp.select(F.col("model_fk").alias("k")), inv.models_of("part").select("model_pk")),
+        ("components.model_fk", "models (class part)", comp.select(F.col("model_fk").alias("k")), inv.models_of("part").select("model_pk")),
         ("locations.parent_fk", "locations", inv.locations.select(F.col("parent_fk").alias("k")), inv.locations.select("location_pk")),
         ("dns_records.dnszone_fk", "zones", inv.dns_records.select(F.col("dnszone_fk").alias("k")), inv.dns_zones.select("dnszone_pk")),
     ]
