@@ -300,6 +300,19 @@ def components_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
     return jobs.components_replay_dedup(_inv(spark, root), work_dir(spark, "components"))
 
 
+SAVED_DIR = os.path.join(os.path.dirname(__file__), "saved")
+
+
+def saved_query(name: str) -> str:
+    """Path of a saved query shipped with the library (``plans/saved/<name>.sql``)."""
+    return os.path.join(SAVED_DIR, f"{name}.sql")
+
+
+def sql_file_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the saved all-devices report, written in Spark SQL, over the inventory views."""
+    return jobs.run_sql_file(spark, saved_query("all_devices"), _inv(spark, root))
+
+
 def mount_current_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Upsert the mount feed, in ``batches`` disjoint parts, into a current-state table."""
     inv = _inv(spark, root)

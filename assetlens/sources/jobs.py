@@ -73,12 +73,22 @@ def read_query_file(path: str) -> str:
 
 
 def register_views(spark: SparkSession, inv: Inventory) -> list[str]:
-    """Register the raw tables and the report's derived relations as temporary views."""
-    names = []
-    for name, df in {**inv.tables, **inv.relations()}.items():
+    """Register the raw tables, the report's derived relations and the address-record pairs as views.
+
+    ``address_record_pairs`` (ipaddress_pk, dnsrecord_pk, device_fk) holds every
+    address row and DNS record whose content contains the address, computed
+    by the equi-join rewrite; saved SQL joins it instead of writing the
+    containment test as a join condition, which would plan a nested loop.
+    """
+    from assetlens.operators.network import ip_dns_pairs_frame
+
+    views = {**inv.tables, **inv.relations()}
+    views["address_record_pairs"] = ip_dns_pairs_frame(inv.ip_addresses, inv.dns_records).select(
+        "ipaddress_pk", "dnsrecord_pk", "device_fk"
+    )
+    for name, df in views.items():
         df.createOrReplaceTempView(name)
-        names.append(name)
-    return names
+    return list(views)
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
