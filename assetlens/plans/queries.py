@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from assetlens.functions.work import work_dir
-from assetlens.operators import census, discovery, enrich, network, purchases, quality, storage
+from assetlens.operators import census, device_types, discovery, enrich, network, purchases, quality, storage
 from assetlens.plans import report
 from assetlens.sources import jobs
 from assetlens.sources.inventory import Inventory
@@ -220,6 +220,10 @@ def device_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return quality.device_identity_clusters(_inv(spark, root))
 
 
+def device_type_inference(spark: SparkSession, root: str) -> DataFrame:
+    return device_types.device_type_inference(_inv(spark, root))
+
+
 # addresses and DNS ------------------------------------------------------------
 def ip_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return network.ip_conflicts(_inv(spark, root))
