@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from assetlens.functions.work import work_dir
-from assetlens.operators import census, device_types, discovery, enrich, network, purchases, quality, storage
+from assetlens.operators import anomalies, census, device_types, discovery, duplicates, enrich, network
+from assetlens.operators import purchases, quality, software, storage
 from assetlens.plans import report
 from assetlens.sources import jobs
 from assetlens.sources.inventory import Inventory
@@ -224,6 +225,18 @@ def device_type_inference(spark: SparkSession, root: str) -> DataFrame:
     return device_types.device_type_inference(_inv(spark, root))
 
 
+def device_fuzzy_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.device_fuzzy_duplicates(_inv(spark, root))
+
+
+def mount_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.mount_anomalies(_inv(spark, root))
+
+
+def software_title_normalization(spark: SparkSession, root: str) -> DataFrame:
+    return software.software_title_normalization(_inv(spark, root))
+
+
 # addresses and DNS ------------------------------------------------------------
 def ip_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return network.ip_conflicts(_inv(spark, root))
