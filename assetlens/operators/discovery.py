@@ -26,8 +26,11 @@ def is_local_disk(fstype: Column, filesystem: Column) -> Column:
     return (~F.lower(fstype).isin(*REMOTE_FS)) & (~filesystem.startswith(UNC_PREFIX))
 
 
-def discovery_counts(inv: Inventory) -> DataFrame:
-    """Per device: software, services, app components, local disks, mounts, IPs and parts.
+COUNT_COLUMNS = ("software", "services", "app_components", "local_disks", "mounts", "ip_addresses", "parts")
+
+
+def child_counts(inv: Inventory) -> DataFrame:
+    """(device_fk, one count per feed) for devices with at least one child row.
 
     All child feeds are tagged and stacked, then counted in one aggregation by
     device, so the devices table is joined once instead of once per feed. Rows
@@ -52,18 +55,25 @@ def discovery_counts(inv: Inventory) -> DataFrame:
     ]
     stacked = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
     tag = F.col("tag")
-    counts = stacked.groupBy("device_fk").agg(
+    return stacked.groupBy("device_fk").agg(
         *[F.count_if(tag == kind).alias(col) for kind, col in COMPONENT_COUNTS],
         F.count_if((tag == "mount") & F.col("local")).alias("local_disks"),
         F.count_if(tag == "mount").alias("mounts"),
         F.count_if(tag == "ip").alias("ip_addresses"),
     )
-    out_cols = ["software", "services", "app_components", "local_disks", "mounts", "ip_addresses", "parts"]
-    return (
-        inv.devices.select("device_pk")
-        .join(counts, F.col("device_pk") == F.col("device_fk"), "left")
-        .select("device_pk", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out_cols])
+
+
+def zero_filled(df: DataFrame) -> DataFrame:
+    """Replace missing counts (devices without children) by 0."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COUNT_COLUMNS})
+
+
+def discovery_counts(inv: Inventory) -> DataFrame:
+    """Per device: software, services, app components, local disks, mounts, IPs and parts; 0 when none."""
+    joined = inv.devices.select("device_pk").join(
+        child_counts(inv), F.col("device_pk") == F.col("device_fk"), "left"
     )
+    return zero_filled(joined).select("device_pk", *COUNT_COLUMNS)
 
 
 def local_disk_count(inv: Inventory) -> DataFrame:

@@ -39,98 +39,107 @@ def os_display_name(os_name: Column, os_version: Column) -> Column:
     )
 
 
+def with_compute(d: DataFrame) -> DataFrame:
+    """Add total_cores, hyperthreaded and ram_mb to a frame of device rows."""
+    return d.withColumns({
+        "total_cores": total_cores(F.col("total_cpus"), F.col("core_per_cpu")).cast("long"),
+        "hyperthreaded": hyperthreaded(F.col("threads_per_core")),
+        "ram_mb": ram_mb(F.col("ram"), F.col("ram_size_type")).cast("double"),
+    })
+
+
 def compute_profile(inv: Inventory) -> DataFrame:
     """Per device: total cores, hyperthreading flag and RAM in MB."""
-    d = inv.devices
-    return d.select(
-        "device_pk",
-        total_cores(F.col("total_cpus"), F.col("core_per_cpu")).cast("long").alias("total_cores"),
-        hyperthreaded(F.col("threads_per_core")).alias("hyperthreaded"),
-        ram_mb(F.col("ram"), F.col("ram_size_type")).cast("double").alias("ram_mb"),
-    )
+    return with_compute(inv.devices).select("device_pk", "total_cores", "hyperthreaded", "ram_mb")
 
 
 def _vendor_names(inv: Inventory, alias: str) -> DataFrame:
     return inv.vendors.select(F.col("vendor_pk").alias(f"_{alias}_vpk"), F.col("name").alias(alias))
 
 
-def os_profile(inv: Inventory) -> DataFrame:
-    """Per device: OS vendor, category and display name."""
+def with_os(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add os_vendor, os_category and os_display_name to device rows (lookups on os_fk)."""
     oses = inv.operating_systems.select(
         F.col("os_pk").alias("_os_pk"), F.col("vendor_fk").alias("_os_vendor_fk"),
         F.col("category_name").alias("os_category"),
     )
     return (
-        inv.devices.select("device_pk", "os_fk", "os_name", "os_version")
-        .join(oses, F.col("os_fk") == F.col("_os_pk"), "left")
+        d.join(oses, F.col("os_fk") == F.col("_os_pk"), "left")
         .join(_vendor_names(inv, "os_vendor"), F.col("_os_vendor_fk") == F.col("_os_vendor_vpk"), "left")
-        .select(
-            "device_pk", "os_vendor", "os_category",
-            os_display_name(F.col("os_name"), F.col("os_version")).alias("os_display_name"),
-        )
+        .withColumn("os_display_name", os_display_name(F.col("os_name"), F.col("os_version")))
+        .drop("_os_pk", "_os_vendor_fk", "_os_vendor_vpk")
     )
 
 
-def os_lifecycle(inv: Inventory) -> DataFrame:
-    """Per device and matching lifecycle entry (same OS, exact version): eol and eos."""
+def os_profile(inv: Inventory) -> DataFrame:
+    """Per device: OS vendor, category and display name."""
+    d = inv.devices.select("device_pk", "os_fk", "os_name", "os_version")
+    return with_os(d, inv).select("device_pk", "os_vendor", "os_category", "os_display_name")
+
+
+def with_lifecycle(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add eol and eos: one row per matching lifecycle entry (same OS, exact version), else NULLs."""
     life = inv.lifecycle.select(
         F.col("os_pk").alias("_os_pk"), F.col("version").alias("_version"), "eol", "eos"
     )
-    return (
-        inv.devices.select("device_pk", "os_fk", "os_version")
-        .join(
-            life,
-            (F.col("os_fk") == F.col("_os_pk")) & (F.col("os_version") == F.col("_version")),
-            "left",
-        )
-        .select("device_pk", "eol", "eos")
-    )
+    return d.join(
+        life, (F.col("os_fk") == F.col("_os_pk")) & (F.col("os_version") == F.col("_version")), "left"
+    ).drop("_os_pk", "_version")
 
 
-def hardware_profile(inv: Inventory) -> DataFrame:
-    """Per device: hardware model, rack-unit height and manufacturer."""
+def os_lifecycle(inv: Inventory) -> DataFrame:
+    """Per device and matching lifecycle entry (same OS, exact version): eol and eos."""
+    d = inv.devices.select("device_pk", "os_fk", "os_version")
+    return with_lifecycle(d, inv).select("device_pk", "eol", "eos")
+
+
+def with_hardware(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add manufacturer, hardware_model and size_ru (lookups on hardware_fk)."""
     hw = inv.models_of("hardware").select(
         F.col("model_pk").alias("_hw_pk"), F.col("name").alias("hardware_model"),
         "size_ru", F.col("vendor_fk").alias("_hw_vendor_fk"),
     )
     return (
-        inv.devices.select("device_pk", "hardware_fk")
-        .join(hw, F.col("hardware_fk") == F.col("_hw_pk"), "left")
-        .join(
-            _vendor_names(inv, "manufacturer"),
-            F.col("_hw_vendor_fk") == F.col("_manufacturer_vpk"),
-            "left",
-        )
-        .select("device_pk", "manufacturer", "hardware_model", "size_ru")
+        d.join(hw, F.col("hardware_fk") == F.col("_hw_pk"), "left")
+        .join(_vendor_names(inv, "manufacturer"), F.col("_hw_vendor_fk") == F.col("_manufacturer_vpk"), "left")
+        .drop("_hw_pk", "_hw_vendor_fk", "_manufacturer_vpk")
     )
 
 
-def device_location(inv: Inventory) -> DataFrame:
-    """Per device: storage room, building, room, row and rack names from its own keys."""
+def hardware_profile(inv: Inventory) -> DataFrame:
+    """Per device: hardware model, rack-unit height and manufacturer."""
+    d = inv.devices.select("device_pk", "hardware_fk")
+    return with_hardware(d, inv).select("device_pk", "manufacturer", "hardware_model", "size_ru")
+
+
+def with_location(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add storage_room, building_name, room_name, row_name and rack_name from the device's own keys."""
 
     def role(kind: str, prefix: str, cols: dict[str, str]) -> DataFrame:
         return inv.locations_of(kind).select(
             F.col("location_pk").alias(f"_{prefix}_pk"), *[F.col(s).alias(t) for s, t in cols.items()]
         )
 
-    d = inv.devices.select(
-        "device_pk", "storage_room_fk", "calculated_building_fk", "calculated_room_fk",
-        "calculated_rack_fk",
-    )
     return (
         d.join(role("room", "sr", {"name": "storage_room"}), F.col("storage_room_fk") == F.col("_sr_pk"), "left")
-        .join(
-            role("building", "b", {"name": "building_name"}),
-            F.col("calculated_building_fk") == F.col("_b_pk"),
-            "left",
-        )
+        .join(role("building", "b", {"name": "building_name"}), F.col("calculated_building_fk") == F.col("_b_pk"), "left")
         .join(role("room", "r", {"name": "room_name"}), F.col("calculated_room_fk") == F.col("_r_pk"), "left")
         .join(
             role("rack", "k", {"name": "rack_name", "row_name": "row_name"}),
             F.col("calculated_rack_fk") == F.col("_k_pk"),
             "left",
         )
-        .select("device_pk", "storage_room", "building_name", "room_name", "row_name", "rack_name")
+        .drop("_sr_pk", "_b_pk", "_r_pk", "_k_pk")
+    )
+
+
+def device_location(inv: Inventory) -> DataFrame:
+    """Per device: storage room, building, room, row and rack names from its own keys."""
+    d = inv.devices.select(
+        "device_pk", "storage_room_fk", "calculated_building_fk", "calculated_room_fk", "calculated_rack_fk"
+    )
+    return with_location(d, inv).select(
+        "device_pk", "storage_room", "building_name", "room_name", "row_name", "rack_name"
     )
 
 
@@ -140,18 +149,19 @@ CLOUD_COLUMNS = (
 )
 
 
-def device_cloud_instances(inv: Inventory) -> DataFrame:
-    """Per device and cloud instance (one NULL row without): provider and instance details."""
+def with_cloud(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add the cloud columns: one row per instance of the device, one NULL row without."""
     inst = inv.cloud_instances.withColumnRenamed("device_fk", "_ci_device_fk").join(
         _vendor_names(inv, "cloud_service_provider"),
         F.col("vendor_fk") == F.col("_cloud_service_provider_vpk"),
         "left",
-    )
-    return (
-        inv.devices.select("device_pk")
-        .join(inst, F.col("device_pk") == F.col("_ci_device_fk"), "left")
-        .select("device_pk", *CLOUD_COLUMNS)
-    )
+    ).select("_ci_device_fk", *CLOUD_COLUMNS)
+    return d.join(inst, F.col("device_pk") == F.col("_ci_device_fk"), "left").drop("_ci_device_fk")
+
+
+def device_cloud_instances(inv: Inventory) -> DataFrame:
+    """Per device and cloud instance (one NULL row without): provider and instance details."""
+    return with_cloud(inv.devices.select("device_pk"), inv).select("device_pk", *CLOUD_COLUMNS)
 
 
 PURCHASE_COLUMNS = (
@@ -160,19 +170,20 @@ PURCHASE_COLUMNS = (
 )
 
 
-def device_purchases(inv: Inventory) -> DataFrame:
-    """Per device and linked purchase line (one NULL row without): order and line details."""
+def with_purchases(d: DataFrame, inv: Inventory) -> DataFrame:
+    """Add the purchase columns: one row per link of a purchase line to the device, one NULL row without."""
     lines = inv.line_items.select(
         "purchaselineitem_pk", "purchase_pk", "po_date", "po_cost",
         F.col("line_cost").alias("line_item_cost"), "order_no",
         F.col("cc_code").alias("cost_center"), F.col("cc_description").alias("cost_center_description"),
         F.explode("device_fks").alias("_link_device_fk"),
     )
-    return (
-        inv.devices.select("device_pk")
-        .join(lines, F.col("device_pk") == F.col("_link_device_fk"), "left")
-        .select("device_pk", *PURCHASE_COLUMNS)
-    )
+    return d.join(lines, F.col("device_pk") == F.col("_link_device_fk"), "left").drop("_link_device_fk")
+
+
+def device_purchases(inv: Inventory) -> DataFrame:
+    """Per device and linked purchase line (one NULL row without): order and line details."""
+    return with_purchases(inv.devices.select("device_pk"), inv).select("device_pk", *PURCHASE_COLUMNS)
 
 
 def cpu_parts(inv: Inventory) -> DataFrame:

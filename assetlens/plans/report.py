@@ -98,35 +98,34 @@ def _by_device(df: DataFrame, key: str = "device_fk") -> DataFrame:
 
 
 def report_rows(inv: Inventory) -> DataFrame:
-    """The report's rows with internal column names, before DISTINCT and sorting."""
-    dev = inv.devices
-    per_device_one_row = [
-        discovery.discovery_counts(inv),
-        enrich.compute_profile(inv),
-        enrich.os_profile(inv),
-        enrich.hardware_profile(inv),
-        enrich.device_location(inv),
-    ]
-    optional = [
-        _by_device(discovery.network_shares(inv)),
-        _by_device(discovery.mount_points(inv)),
-        _by_device(network.ip_dns_records(inv)),
-        _by_device(enrich.cpu_parts(inv)),
-    ]
-    fan_out = [
-        enrich.os_lifecycle(inv),
-        enrich.device_cloud_instances(inv).drop("cloudinstance_pk"),
-        enrich.device_purchases(inv).drop("purchase_pk", "purchaselineitem_pk"),
-        _by_device(storage.device_storage(inv).select("device_fk", "used_gb", "local_gb", "local_free_gb")),
+    """The report's rows with internal column names, before DISTINCT and sorting.
+
+    One device frame collects everything: derived columns are expressions on
+    the device row, lookups (OS, vendors, hardware, locations; fixed-size
+    tables) are joined straight onto it, child feeds are first aggregated per
+    device and then joined once each, and the fan-out joins (lifecycle
+    entries, cloud instances, purchase links, storage families) come last.
+    """
+    inv = inv.shared()
+    rows = enrich.with_compute(inv.devices)
+    rows = enrich.with_os(rows, inv)
+    rows = enrich.with_hardware(rows, inv)
+    rows = enrich.with_location(rows, inv)
+    per_device = [
+        discovery.child_counts(inv),
+        discovery.network_shares(inv),
+        discovery.mount_points(inv),
+        network.ip_dns_records(inv),
+        enrich.cpu_parts(inv),
     ]
-    rows = dev
-    for part in per_device_one_row:
-        rows = rows.join(part, "device_pk", "left")
-    for part in optional:
-        rows = rows.join(part, "device_pk", "left")
-    for part in fan_out:
-        rows = rows.join(part, "device_pk", "left")
-    return rows
+    for part in per_device:
+        rows = rows.join(_by_device(part), "device_pk", "left")
+    rows = discovery.zero_filled(rows)
+    rows = enrich.with_lifecycle(rows, inv)
+    rows = enrich.with_cloud(rows, inv)
+    rows = enrich.with_purchases(rows, inv)
+    space = storage.device_storage(inv).select("device_fk", "used_gb", "local_gb", "local_free_gb")
+    return rows.join(_by_device(space), "device_pk", "left")
 
 
 def all_devices(inv: Inventory) -> DataFrame:

@@ -66,6 +66,22 @@ class Inventory:
             tables[name] = frames[name] if name in frames else spark.createDataFrame([], schema)
         return cls(tables)
 
+    def shared(self) -> "Inventory":
+        """A copy whose busiest derived relations are materialised once and then reused.
+
+        Current mounts, de-replayed components and mount bridge rows each feed
+        several parts of the report; checkpointing them (to the shared
+        checkpoint folder) runs each deduplication shuffle once instead of
+        once per consumer and cuts their lineage.
+        """
+        from assetlens.functions.work import cut_lineage
+
+        out = Inventory(self.tables)
+        out.__dict__["mounts"] = cut_lineage(self.mounts)
+        out.__dict__["components"] = cut_lineage(self.components)
+        out.__dict__["mount_bridge"] = cut_lineage(self.mount_bridge)
+        return out
+
     # raw tables -----------------------------------------------------------
     @property
     def devices(self) -> DataFrame:
