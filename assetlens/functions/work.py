@@ -52,3 +52,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` (materialised in the shared checkpoint folder)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the checkpoint folder and read it back.
+
+    Unlike an RDD checkpoint, later readers of the table get column pruning,
+    filter pushdown and compressed columnar scans; like it, the lineage is cut
+    at the table.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -70,16 +70,16 @@ class Inventory:
         """A copy whose busiest derived relations are materialised once and then reused.
 
         Current mounts, de-replayed components and mount bridge rows each feed
-        several parts of the report; checkpointing them (to the shared
-        checkpoint folder) runs each deduplication shuffle once instead of
-        once per consumer and cuts their lineage.
+        several parts of the report; writing each once as a Parquet table in
+        the shared checkpoint folder runs its deduplication shuffle once
+        instead of once per consumer, and readers still prune columns.
         """
-        from assetlens.functions.work import cut_lineage
+        from assetlens.functions.work import materialize
 
         out = Inventory(self.tables)
-        out.__dict__["mounts"] = cut_lineage(self.mounts)
-        out.__dict__["components"] = cut_lineage(self.components)
-        out.__dict__["mount_bridge"] = cut_lineage(self.mount_bridge)
+        out.__dict__["mounts"] = materialize(self.mounts, "current-mounts")
+        out.__dict__["components"] = materialize(self.components, "components")
+        out.__dict__["mount_bridge"] = materialize(self.mount_bridge, "mount-bridge")
         return out
 
     # raw tables -----------------------------------------------------------
