@@ -18,12 +18,22 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "assetlens") -> SparkSession:
-    """Create (or reuse) a session with the job defaults."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app: str = "assetlens") -> SparkSession:
+    """Create (or reuse) a session with the job defaults.
+
+    ``master`` and ``shuffle_partitions`` are left to the submitting
+    environment unless given (tests pass ``local[8]`` and a small count);
+    on a cluster, size the initial shuffle partitions for the largest shuffle
+    and let adaptive execution coalesce small ones.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
