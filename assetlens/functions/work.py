@@ -9,7 +9,6 @@ one (a local test session) gets a private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +37,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
+    import uuid
+
+    from assetlens.functions import files
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    base = checkpoint_dir(spark)
+    folder = files.join(base, f"{name}-{uuid.uuid4().hex}")
+    files.mkdirs(spark, folder)
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -61,6 +60,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     filter pushdown and compressed columnar scans; like it, the lineage is cut
     at the table.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    path = work_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

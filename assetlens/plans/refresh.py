@@ -17,16 +17,16 @@ next run simply writes a new version.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.functions import files
+from assetlens.functions.work import materialize
 from assetlens.operators.network import ip_dns_pairs_frame
 from assetlens.plans.report import REPORT_HEADERS, all_devices
+from assetlens.sources import jobs
 from assetlens.sources.inventory import Inventory
 
-COMMIT_MARKER = "_COMMITTED"
 _HASH_SUM = "decimal(38,0)"
 
 
@@ -108,23 +108,9 @@ def narrowed_inventory(inv: Inventory, keep: DataFrame) -> Inventory:
     return Inventory(t)
 
 
-def _versions(store: str) -> list[int]:
-    if not os.path.isdir(store):
-        return []
-    out = []
-    for name in os.listdir(store):
-        if name.startswith("v") and name[1:].isdigit():
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def last_committed(store: str) -> str | None:
+def last_committed(spark: SparkSession, store: str) -> str | None:
     """Folder of the newest committed version of the store, or None."""
-    for v in reversed(_versions(store)):
-        folder = os.path.join(store, f"v{v:06d}")
-        if os.path.exists(os.path.join(folder, COMMIT_MARKER)):
-            return folder
-    return None
+    return jobs.current_version(spark, store)
 
 
 def _stored_names(df: DataFrame) -> DataFrame:
@@ -138,36 +124,35 @@ def _report_names(df: DataFrame) -> DataFrame:
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report stored in a version folder, with its headers, sorted like the report."""
-    rows = _report_names(spark.read.parquet(os.path.join(folder, "report")))
+    rows = _report_names(spark.read.parquet(files.join(folder, "report")))
     return rows.orderBy(F.col("Device_Name").asc_nulls_last(), F.col("device_pk").asc())
 
 
 def refresh_report(spark: SparkSession, inv: Inventory, store: str) -> tuple[DataFrame, int]:
     """Bring the stored report up to date with ``inv``; returns (report, devices recomputed)."""
     fps = device_fingerprints(inv)
-    previous = last_committed(store)
-    target = os.path.join(store, f"v{(max(_versions(store), default=0) + 1):06d}")
+    previous = last_committed(spark, store)
+    target = jobs.new_version(spark, store)
     if previous is None:
         changed = fps.select("device_pk")
         rows = all_devices(inv)
     else:
-        old = spark.read.parquet(os.path.join(previous, "fingerprints")).withColumnRenamed("fingerprint", "_old")
+        old = spark.read.parquet(files.join(previous, "fingerprints")).withColumnRenamed("fingerprint", "_old")
         changed = (
             fps.join(old, "device_pk", "full")
             .filter(~F.col("fingerprint").eqNullSafe(F.col("_old")))
             .select("device_pk")
         )
-        changed = changed.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else changed.cache()
-        kept = _report_names(spark.read.parquet(os.path.join(previous, "report"))).join(
+        changed = materialize(changed, "changed-devices")
+        kept = _report_names(spark.read.parquet(files.join(previous, "report"))).join(
             changed, "device_pk", "left_anti"
         )
         fresh = all_devices(narrowed_inventory(inv, changed))
         rows = kept.unionByName(fresh)
     n_changed = changed.count()
-    _stored_names(rows).write.mode("overwrite").parquet(os.path.join(target, "report"))
-    fps.write.mode("overwrite").parquet(os.path.join(target, "fingerprints"))
-    with open(os.path.join(target, COMMIT_MARKER), "w", encoding="utf-8") as fh:
-        fh.write(f"{n_changed}\n")
+    _stored_names(rows).write.mode("errorifexists").parquet(files.join(target, "report"))
+    fps.write.mode("errorifexists").parquet(files.join(target, "fingerprints"))
+    jobs.commit_version(spark, target, f"{n_changed}\n")
     return read_report(spark, target), n_changed
 
 

@@ -9,22 +9,19 @@ down into the Parquet scans.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.functions import latest_per_key
+from assetlens.functions import files, latest_per_key
 from assetlens.sources.schemas import RAW_TABLES, check_schema
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Location of a raw table under ``root``: ``<root>/<name>.<fmt>``, or ``<root>/<name>``."""
-    candidate = os.path.join(root, f"{name}.{fmt}")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    candidate = files.join(root, f"{name}.{fmt}")
+    return candidate if files.exists(spark, candidate) else files.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -34,7 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     declared columns are then selected, so extra stored columns are ignored.
     """
     declared = RAW_TABLES[name]
-    path = table_path(root, name, fmt)
+    path = table_path(spark, root, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
         check_schema(name, declared, df.schema)

@@ -1,7 +1,11 @@
 """Jobs that read, write and export: CSV export, saved SQL files, snapshots, tables, upserts.
 
-Writers only ever remove folders they created themselves in the same call
-(a staging folder that is renamed into place on success).
+Writers never delete or overwrite existing data. A CSV export goes to a new
+folder; a snapshot is written to a staging folder and renamed into place
+only when the write succeeded. Tables are *versioned*: each write adds a new
+numbered version folder and then a commit marker, and readers take the
+newest committed version, so re-running a job replaces a table for its
+readers without appending to it or removing the old files.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assetlens.functions import latest_per_key
+from assetlens.functions import files, latest_per_key
 from assetlens.sources.inventory import MOUNT_ORDER, Inventory, dedup_components
 
 # CSV dialect: header line, values quoted when needed with doubled quotes, no
@@ -35,14 +39,14 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emp
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header under the folder ``path`` (replaced if present).
+    """Write ``df`` as CSV with a header into the new folder ``path`` (an error if it exists).
 
     ``single_file`` funnels all rows through one task: only for results known
     to be small, such as a finished report; the default writes one part per
     partition in parallel.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -140,37 +144,73 @@ def export_snapshot(
 
     The result is written to a staging folder first and renamed into place
     only when the write succeeded, so a failing query leaves nothing behind.
+    A snapshot of the same second that already exists is kept; the new one
+    gets a suffix.
     """
-    if not os.path.isdir(out_dir):
+    if not files.is_dir(spark, out_dir):
         raise FileNotFoundError(f"output folder not found: {out_dir}")
     df = run_sql_file(spark, sql_path, inv)
     stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    target = os.path.join(out_dir, snapshot_name(sql_path, stamp))
-    staging = os.path.join(out_dir, f".staging-{uuid.uuid4().hex}")
+    target = files.join(out_dir, snapshot_name(sql_path, stamp))
+    staging = files.join(out_dir, f".staging-{uuid.uuid4().hex}")
     write_csv(df, staging, single_file=True)
-    os.replace(staging, target) if not os.path.exists(target) else _replace_dir(staging, target)
+    if files.exists(spark, target):
+        target = f"{target}.{uuid.uuid4().hex[:8]}"
+    if not files.rename(spark, staging, target):
+        raise OSError(f"could not move {staging} to {target}")
     return target
 
 
-def _replace_dir(staging: str, target: str) -> None:
-    # A snapshot of the same second exists: keep both rather than delete data.
-    os.replace(staging, f"{target}.{uuid.uuid4().hex[:8]}")
+COMMIT_MARKER = "_COMMITTED"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing it, and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def table_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers present in a versioned table folder, committed or not."""
+    return sorted(int(n[1:]) for n in files.list_names(spark, table) if n.startswith("v") and n[1:].isdigit())
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest committed version of a versioned table, or None."""
+    for v in reversed(table_versions(spark, table)):
+        folder = files.join(table, f"v{v:06d}")
+        if files.exists(spark, files.join(folder, COMMIT_MARKER)):
+            return folder
+    return None
+
+
+def new_version(spark: SparkSession, table: str) -> str:
+    """Folder for the next version (after every existing one, committed or not)."""
+    return files.join(table, f"v{max(table_versions(spark, table), default=0) + 1:06d}")
+
+
+def commit_version(spark: SparkSession, folder: str, note: str = "") -> None:
+    files.write_text(spark, files.join(folder, COMMIT_MARKER), note)
+
+
+def write_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next committed version of the Parquet table ``table`` and return it."""
+    spark = df.sparkSession
+    folder = new_version(spark, table)
+    df.write.mode("errorifexists").parquet(files.join(folder, "data"))
+    commit_version(spark, folder)
+    return spark.read.schema(df.schema).parquet(files.join(folder, "data"))
+
+
+def read_table_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of a versioned table, or None when it has none."""
+    folder = current_version(spark, table)
+    return None if folder is None else spark.read.parquet(files.join(folder, "data"))
 
 
 def inventory_load(spark: SparkSession, inv: Inventory, target: str) -> DataFrame:
     """Write the report's 23 relations as tables under ``target``; one row per relation with its count.
 
-    Re-running replaces each table, so the counts are the same every time.
+    Each relation is a versioned table: re-running writes a new version that
+    replaces the old one for readers, so the counts are the same every time.
     """
     rows = []
     for name, df in inv.relations().items():
-        written = write_table(df, os.path.join(target, name))
+        written = write_table(df, files.join(target, name))
         rows.append((name, written.count()))
     schema = T.StructType([T.StructField("relation", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
@@ -193,15 +233,17 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: t
 
 
 def mount_current_merge(spark: SparkSession, batches: list[DataFrame], table: str) -> DataFrame:
-    """Apply mount feed batches in turn to the current-state table at ``table``.
+    """Upsert mount feed batches in turn into the current-state table at ``table``.
 
-    Each application writes a new version folder and reads it back, so the
-    table survives the job and a re-applied batch changes nothing.
+    Starts from the table's current version when it has one. Each batch is
+    merged and written as a new version, so the table survives the job, a
+    stopped job resumes from the last committed batch, and a re-applied
+    batch changes nothing.
     """
-    current = None
-    for i, batch in enumerate(batches):
+    current = read_table_version(spark, table)
+    for batch in batches:
         merged = merge_latest(current, batch, "mountpoint_pk", MOUNT_ORDER)
-        current = write_table(merged, os.path.join(table, f"v{i:06d}"))
+        current = write_table(merged, table)
     if current is None:
         raise ValueError("no batches to merge")
     return current

@@ -5,9 +5,10 @@ picks them up oldest first). Every job keeps its progress in a checkpoint
 folder, so a stopped job resumes where it stopped, with no row lost or
 counted twice.
 
-Results go to a *changelog table*: each micro-batch writes the keys it
-changed into its own ``batch_id=<n>`` folder, overwriting that folder if the
-batch is replayed after a failure, so writes are idempotent. The current
+Results go to a *changelog table*: each micro-batch appends the keys it
+changed to its own ``batch_id=<n>`` folder. A batch replayed after a failure
+produces the same rows again (same input offsets, same state), so a second
+copy in that folder changes no result and nothing is ever deleted. The current
 state is the newest row per key across the changelog (``read_changelog``),
 a single aggregation with map-side combining. The hourly window job instead
 appends finished windows to a file sink, which is exactly-once by itself.
@@ -15,14 +16,12 @@ appends finished windows to a file sink, which is exactly-once by itself.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from assetlens.functions import host_part, latest_per_key
+from assetlens.functions import files, host_part, latest_per_key
 from assetlens.sources.inventory import MOUNT_ORDER
 
 BATCH_COL = "batch_id"
@@ -42,14 +41,14 @@ def changelog_writer(table: str):
     """A foreachBatch function writing each batch's changed rows to ``table/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COL}={batch_id}"))
+        batch.write.mode("append").parquet(files.join(table, f"{BATCH_COL}={batch_id}"))
 
     return write
 
 
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The newest row per key across all batches of a changelog table."""
-    if not os.path.isdir(table) and "://" not in table:
+    if not files.exists(spark, table):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(table)
     values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_COL]
@@ -113,7 +112,7 @@ def mount_upsert_writer(table: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         best = latest_per_key(batch, "mountpoint_pk", MOUNT_ORDER)
-        best.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COL}={batch_id}"))
+        best.write.mode("append").parquet(files.join(table, f"{BATCH_COL}={batch_id}"))
 
     return write
 
@@ -122,7 +121,7 @@ def read_mount_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-state mount table: the best row per mountpoint_pk across all batches."""
     from assetlens.sources.schemas import MOUNTPOINTS
 
-    if not os.path.isdir(table) and "://" not in table:
+    if not files.exists(spark, table):
         return spark.createDataFrame([], MOUNTPOINTS)
     log = spark.read.schema(T.StructType(MOUNTPOINTS.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(table)
     return latest_per_key(log.drop(BATCH_COL), "mountpoint_pk", MOUNT_ORDER)
