@@ -35,18 +35,16 @@ def _host_shape(hosts: DataFrame) -> tuple[list[int], str]:
     """Distinct host lengths and a regex class of the characters hosts use.
 
     Both are small by construction (at most one entry per length and per
-    character), so collecting them is bounded whatever the data volume.
+    character), so collecting them is bounded whatever the data volume; one
+    aggregation job computes both.
     """
-    lengths = sorted(
-        r[0] for r in hosts.select(F.length("host").alias("n")).distinct().collect()
-    )
-    chars = sorted(
-        r[0]
-        for r in hosts.select(F.explode(F.split("host", "")).alias("c"))
-        .filter(F.col("c") != "")
-        .distinct()
-        .collect()
+    row = (
+        hosts.select(F.length("host").alias("n"), F.explode_outer(F.split("host", "")).alias("c"))
+        .agg(F.collect_set("n").alias("lengths"), F.collect_set(F.when(F.col("c") != "", F.col("c"))).alias("chars"))
+        .first()
     )
+    lengths = sorted(row["lengths"] or [])
+    chars = sorted(row["chars"] or [])
     char_class = "".join(f"\\x{{{ord(c):x}}}" for c in chars)
     return lengths, char_class
 
