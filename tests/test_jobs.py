@@ -8,11 +8,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from assetlens.sources import jobs
 from assetlens.sources.inventory import Inventory, read_table
-from assetlens.sources.schemas import CLOUD_INSTANCES, MOUNTPOINTS, SchemaMismatch
+from assetlens.sources.schemas import CLOUD_INSTANCES, SchemaMismatch
 from rowsets import rowset
 
 
