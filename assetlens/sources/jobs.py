@@ -22,7 +22,8 @@ from assetlens.functions import files, latest_per_key
 from assetlens.sources.inventory import MOUNT_ORDER, Inventory, dedup_components
 
 # CSV dialect: header line, values quoted when needed with doubled quotes, no
-# trimming, and a distinct marker for NULL so that '' survives a round trip.
+# trimming, a distinct marker for NULL so that '' survives a round trip, and
+# timestamps to the microsecond.
 CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -34,6 +35,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 

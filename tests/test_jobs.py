@@ -95,3 +95,20 @@ def test_inventory_load_counts(spark, sf001):
     assert first["mounts"] == inv.mountpoints.select("mountpoint_pk").distinct().count()
     assert first["line_item_devices"] == inv.purchase_orders.select(
         F.explode("line_items").alias("li")).select(F.explode("li.device_fks")).count()
+
+
+def test_report_exports_read_back_equal(spark, sf0001):
+    from assetlens.plans import building_blocks, queries
+
+    expected = rowset(queries.all_devices(spark, sf0001).collect())
+    assert rowset(building_blocks.csv_export(spark, sf0001).collect()) == expected
+    assert rowset(building_blocks.snapshot_export(spark, sf0001).collect()) == expected
+
+
+def test_sql_blocks_equal_dataframe_blocks(spark, sf0001):
+    from assetlens.plans import building_blocks, queries
+
+    windows = queries.windows_storage(spark, sf0001).select("device_fk", "local_gb", "local_free_gb")
+    assert rowset(building_blocks.cte_composition(spark, sf0001).collect()) == rowset(windows.collect())
+    counts = queries.discovery_counts(spark, sf0001).select("device_pk", "mounts", "ip_addresses")
+    assert rowset(building_blocks.correlated_count(spark, sf0001).collect()) == rowset(counts.collect())

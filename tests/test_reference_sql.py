@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from assetlens.plans import queries
+from assetlens.plans import building_blocks, queries
 from assetlens.plans.oracles import reference_sql
 from assetlens.sources.schemas import RAW_TABLES
 from rowsets import diff, rowset
@@ -24,7 +24,8 @@ def _check(spark, root: str, name: str) -> None:
     cur = _duck(root).execute(SQL[name])
     cols = [d[0] for d in cur.description]
     expected = rowset(cur.fetchall())
-    df = getattr(queries, name)(spark, root)
+    job = getattr(queries, name, None) or getattr(building_blocks, name)
+    df = job(spark, root)
     assert df.columns == cols
     actual = rowset(df.collect(), cols)
     assert actual == expected, diff(expected, actual)
