@@ -9,6 +9,7 @@ down into the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,34 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.load(path)
 
 
+class LazyTables(Mapping):
+    """The raw tables under a folder, each read and schema-checked the first time it is used.
+
+    A job that touches two tables pays for opening two, not all twelve.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self._spark, self._root, name, self._fmt)
+        return self._loaded[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
 class Inventory:
     """The raw inventory tables and the relations the report derives from them."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame]):
         missing = sorted(set(RAW_TABLES) - set(tables))
         if missing:
             raise KeyError(f"inventory lacks tables: {', '.join(missing)}")
@@ -53,7 +78,8 @@ class Inventory:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Inventory":
-        return cls({name: read_table(spark, root, name, fmt) for name in RAW_TABLES})
+        """The inventory under ``root``; each table is opened and checked when first used."""
+        return cls(LazyTables(spark, root, fmt))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Inventory":
