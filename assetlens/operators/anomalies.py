@@ -6,7 +6,9 @@ robust centre and spread of log capacity (approximate median and median
 absolute deviation, bounded sketches merged across partitions) flag mounts
 far from their siblings. Free space is checked against capacity, and a
 filesystem type is unusual when it is rare within its family fleet-wide.
-A device holding a tenth of all mounts is one group of sketches, not a list.
+When most siblings share one size the median deviation is 0, and the mean
+absolute deviation (scaled to match) takes its place. A device holding a
+tenth of all mounts is one group of sketches, not a list.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from assetlens.sources.inventory import Inventory
 
 ROBUST_Z = 3.5  # modified z-score beyond which a capacity is an outlier
 MAD_SCALE = 0.6745  # makes the median absolute deviation comparable to a standard deviation
+MEAN_AD_SCALE = 1.253314  # the same for the mean absolute deviation, used when the median one is 0
 NEARLY_FULL = 0.02  # free share under which a mount is nearly full
 RARE_TYPE = 0.001  # share of a family's mounts under which a type is rare
 MIN_SIBLINGS = 5  # capacity outliers need this many mounts in the device family
@@ -41,7 +44,7 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
     spread = (
         with_centre.withColumn("dev", F.abs(F.col("log_cap") - F.col("median_log_cap")))
         .groupBy("device_fk", "family")
-        .agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"))
+        .agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"), F.avg("dev").alias("mean_ad"))
     )
     types = m.groupBy("family", "fstype").agg(F.count(F.lit(1)).alias("n_type"))
     family_size = m.groupBy("family").agg(F.count(F.lit(1)).alias("n_family"))
@@ -54,8 +57,12 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
         .withColumn(
             "capacity_z",
             F.when(
-                (F.col("siblings") >= MIN_SIBLINGS) & (F.col("mad") > 0) & F.col("log_cap").isNotNull(),
-                MAD_SCALE * (F.col("log_cap") - F.col("median_log_cap")) / F.col("mad"),
+                (F.col("siblings") < MIN_SIBLINGS) | F.col("log_cap").isNull(), F.lit(None)
+            )
+            .when(F.col("mad") > 0, MAD_SCALE * (F.col("log_cap") - F.col("median_log_cap")) / F.col("mad"))
+            .when(
+                F.col("mean_ad") > 0,
+                (F.col("log_cap") - F.col("median_log_cap")) / (MEAN_AD_SCALE * F.col("mean_ad")),
             ),
         )
     )
