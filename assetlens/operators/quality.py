@@ -164,6 +164,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     und = edges.select("v", "u").unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct()
     und = cut_lineage(und)
+    if und.isEmpty():
+        return und.select("v", F.col("u").alias("label"))
     labels = und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label"))
     labels = cut_lineage(labels.select("v", F.least("label", "v").alias("label")))
     for _ in range(max_rounds):
