@@ -168,6 +168,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         return und.select("v", F.col("u").alias("label"))
     labels = und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label"))
     labels = cut_lineage(labels.select("v", F.least("label", "v").alias("label")))
+
+    def label_sum(df: DataFrame):
+        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+    # Labels only ever decrease, so a round changed something exactly when
+    # the sum of labels fell; that check reads the checkpoint, with no join.
+    before = label_sum(labels)
     for _ in range(max_rounds):
         neighbour_min = und.join(labels.select(F.col("v").alias("u"), F.col("label").alias("nl")), "u").groupBy("v").agg(
             F.min("nl").alias("nl")
@@ -176,11 +183,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = step.join(
             step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = cut_lineage(jumped)
+        after = label_sum(labels)
+        if after == before:
             return labels
+        before = after
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
