@@ -130,7 +130,8 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, inv: Inventory, store: str) -> tuple[DataFrame, int]:
     """Bring the stored report up to date with ``inv``; returns (report, devices recomputed)."""
-    fps = device_fingerprints(inv)
+    # Fingerprints feed both the change test and the stored version: compute them once.
+    fps = materialize(device_fingerprints(inv), "fingerprints")
     previous = last_committed(spark, store)
     target = jobs.new_version(spark, store)
     if previous is None:
