@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetlens.functions.work import materialize
 from assetlens.operators.enrich import CPU_TYPE_ID, hyperthreaded, ram_mb, total_cores
 from assetlens.operators.network import approx_distinct_exact_small
 from assetlens.sources.inventory import Inventory
@@ -185,7 +186,7 @@ def software_pairs(inv: Inventory, min_support: float = 0.01) -> DataFrame:
         .select("device_fk", F.col("name").alias("title"))
         .distinct()
     )
-    holdings = holdings.persist()
+    holdings = materialize(holdings, "title-holdings")
     n_devices = holdings.select("device_fk").distinct().count()
     threshold = max(1, math.ceil(min_support * n_devices - 1e-9)) if n_devices else 1
     title_devices = holdings.groupBy("title").agg(F.count(F.lit(1)).alias("holders"))

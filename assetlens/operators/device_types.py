@@ -91,16 +91,21 @@ def predict_types(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def device_type_inference(inv: Inventory) -> DataFrame:
     """Predicted type for every device whose type is missing, from a model trained on all the others."""
-    features = device_features(inv).persist()
-    model = train_type_model(features.filter(F.col("type").isNotNull()))
+    features = device_features(inv)
+    labelled = features.filter(F.col("type").isNotNull()).persist()
+    model = train_type_model(labelled)
+    labelled.unpersist()
     return predict_types(model, features.filter(F.col("type").isNull()))
 
 
 def holdout_accuracy(inv: Inventory, held_out: Column) -> float:
     """Share of labelled devices matching ``held_out`` whose type a model trained on the rest predicts."""
     features = device_features(inv).filter(F.col("type").isNotNull()).persist()
-    model = train_type_model(features.filter(~held_out))
-    test = features.filter(held_out)
-    scored = predict_types(model, test).join(test.select("device_pk", "type"), "device_pk")
-    row = scored.agg(F.avg((F.col("predicted_type") == F.col("type")).cast("double")).alias("acc")).first()
-    return float(row["acc"] or 0.0)
+    try:
+        model = train_type_model(features.filter(~held_out))
+        test = features.filter(held_out)
+        scored = predict_types(model, test).join(test.select("device_pk", "type"), "device_pk")
+        row = scored.agg(F.avg((F.col("predicted_type") == F.col("type")).cast("double")).alias("acc")).first()
+        return float(row["acc"] or 0.0)
+    finally:
+        features.unpersist()
