@@ -60,3 +60,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` (a new name); True when it happened."""
     fs, p = _fs(spark, src)
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -46,14 +46,57 @@ def changelog_writer(table: str):
     return write
 
 
+BASE = "_base"  # compacted state; a leading underscore keeps it out of the batch partitions
+
+
+def _batches_after(spark: SparkSession, table: str, schema: T.StructType) -> tuple[DataFrame, DataFrame | None]:
+    """The changelog's batch rows newer than its compacted base, and the base rows (or None)."""
+    from assetlens.sources import jobs
+
+    log = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(table)
+    base = jobs.current_version(spark, files.join(table, BASE))
+    if base is None:
+        return log, None
+    through = int(files.read_text(spark, files.join(base, jobs.COMMIT_MARKER)).strip())
+    base_rows = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(
+        files.join(base, "data")
+    )
+    return log.filter(F.col(BATCH_COL) > through), base_rows
+
+
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key across all batches of a changelog table."""
+    """The newest row per key across the compacted base and the batches after it."""
     if not files.exists(spark, table):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(table)
+    log, base = _batches_after(spark, table, schema)
+    rows = log if base is None else log.unionByName(base)
     values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_COL]
     newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changelog(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> int:
+    """Write the changelog's current state as a new committed base version; returns the last batch it covers.
+
+    Nothing is deleted: readers take the newest committed base and only the
+    batch folders after it (a pruned filter on the batch partition column).
+    """
+    from assetlens.sources import jobs
+
+    batch_ids = [int(n.split("=", 1)[1]) for n in files.list_names(spark, table) if n.startswith(f"{BATCH_COL}=")]
+    if not batch_ids:
+        return -1
+    through = max(batch_ids)
+    log, base = _batches_after(spark, table, schema)
+    rows = log.filter(F.col(BATCH_COL) <= through)
+    rows = rows if base is None else rows.unionByName(base)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    state = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_v"))
+    state = state.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.lit(through).cast("long").alias(BATCH_COL))
+    folder = jobs.new_version(spark, files.join(table, BASE))
+    state.write.mode("errorifexists").parquet(files.join(folder, "data"))
+    jobs.commit_version(spark, folder, f"{through}\n")
+    return through
 
 
 def _run(stream: DataFrame, checkpoint: str, mode: str, sink) -> StreamingQuery:
