@@ -161,13 +161,35 @@ def mount_upsert_writer(table: str):
 
 
 def read_mount_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current-state mount table: the best row per mountpoint_pk across all batches."""
+    """The current-state mount table: the best row per mountpoint_pk over the base and later batches."""
     from assetlens.sources.schemas import MOUNTPOINTS
 
     if not files.exists(spark, table):
         return spark.createDataFrame([], MOUNTPOINTS)
-    log = spark.read.schema(T.StructType(MOUNTPOINTS.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(table)
-    return latest_per_key(log.drop(BATCH_COL), "mountpoint_pk", MOUNT_ORDER)
+    log, base = _batches_after(spark, table, MOUNTPOINTS)
+    rows = log if base is None else log.unionByName(base)
+    return latest_per_key(rows.drop(BATCH_COL), "mountpoint_pk", MOUNT_ORDER)
+
+
+def compact_mount_table(spark: SparkSession, table: str) -> int:
+    """Write the current mount table as a new committed base version; returns the last batch it covers."""
+    from assetlens.sources import jobs
+    from assetlens.sources.schemas import MOUNTPOINTS
+
+    batch_ids = [int(n.split("=", 1)[1]) for n in files.list_names(spark, table) if n.startswith(f"{BATCH_COL}=")]
+    if not batch_ids:
+        return -1
+    through = max(batch_ids)
+    log, base = _batches_after(spark, table, MOUNTPOINTS)
+    rows = log.filter(F.col(BATCH_COL) <= through)
+    rows = rows if base is None else rows.unionByName(base)
+    state = latest_per_key(rows.drop(BATCH_COL), "mountpoint_pk", MOUNT_ORDER).withColumn(
+        BATCH_COL, F.lit(through).cast("long")
+    )
+    folder = jobs.new_version(spark, files.join(table, BASE))
+    state.write.mode("errorifexists").parquet(files.join(folder, "data"))
+    jobs.commit_version(spark, folder, f"{through}\n")
+    return through
 
 
 def stream_mount_latest(spark: SparkSession, feed_dir: str, table: str, checkpoint: str,
