@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.functions.work import materialize
 from assetlens.llm.columns import let, lower_ascii, match_spans, read_table
 
 SPAN = 13
@@ -21,7 +22,6 @@ GRAM = 5
 WINNOW = SPAN - GRAM + 1  # nine, see fingerprints()
 #: Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-WORD_ANY_CASE = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
 
 def words(text: Column) -> Column:
@@ -61,7 +61,7 @@ def _whole(text_words: Column, length: int) -> Column:
     return F.transform(gram_hashes(text_words, length), lambda h: F.xxhash64(h, F.lit("whole")))
 
 
-def _hit_words(text_words: Column, folded: Column, items: Column) -> Column:
+def _hit_words(text_words: Column, hashes: Column, items: Column) -> Column:
     """For each candidate item, the document's word positions inside its occurrences.
 
     An item is laid over the document wherever one of its fingerprints occurs,
@@ -84,7 +84,7 @@ def _hit_words(text_words: Column, folded: Column, items: Column) -> Column:
             )))
 
         short = F.size(item["words"]) < SPAN
-        grams = let(gram_hashes(folded, GRAM), lambda h: places(h, item["prints"]))
+        grams = places(hashes, item["prints"])
         # a short item has one fingerprint, its whole text, which may start at any of the words equal to its first
         starts = F.filter(F.transform(text_words, lambda w, i: F.when(w == item["words"][0], i)), lambda i: i.isNotNull())
         ats = F.array_distinct(F.when(short, starts).otherwise(grams))
@@ -118,8 +118,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     lengths = sorted(r[0] for r in items.select(F.size(words(F.col("text"))).alias("n")).filter(f"n > 0 and n < {SPAN}").distinct().collect())
     prints = item_fingerprints(items)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    cut = let(folded_words(F.col("text")), lambda w: F.struct(F.size(w).alias("n_words"), fingerprints(w, lengths).alias("hashes")))
+    printed = materialize(texts.select("doc_id", "text_hash", cut.alias("cut")).select("doc_id", "text_hash", "cut.*"), "fingerprints")
     hits = (
-        texts.select("doc_id", "text_hash", F.explode(fingerprints(folded_words(F.col("text")), lengths)).alias("hash"))
+        printed.select("doc_id", "text_hash", F.explode("hashes").alias("hash"))
         .join(prints.select("hash").distinct(), "hash").distinct()
         .join(prints, "hash")
         .groupBy("doc_id", "text_hash", "item_id", "words")
@@ -127,13 +129,15 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("item_id", "words", "prints")).alias("items"))
         .withColumnRenamed("doc_id", "hit_id").withColumnRenamed("text_hash", "hit_hash")
     )
-    same_row = texts["doc_id"].eqNullSafe(hits["hit_id"]) & (texts["text_hash"] == hits["hit_hash"])
-    extended = let(words(F.col("text")), lambda exact: _hit_words(exact, folded_words(F.col("text")), F.col("items")))
-    counted = texts.join(hits, same_row, "left").select(
-        "doc_id",
-        F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).alias("n_words"),
-        F.when(F.col("items").isNotNull(), extended).alias("found"),
-    )
+
+    def same_row(rows: DataFrame, others: DataFrame) -> Column:
+        return rows["doc_id"].eqNullSafe(others["hit_id"]) & rows["text_hash"].eqNullSafe(others["hit_hash"])
+
+    extended = let(words(F.col("text")), lambda exact: let(
+        gram_hashes(folded_words(F.col("text")), GRAM), lambda hashes: _hit_words(exact, hashes, F.col("items"))
+    ))
+    found = texts.join(hits, same_row(texts, hits)).select("hit_id", "hit_hash", extended.alias("found")).dropDuplicates(["hit_id", "hit_hash"])
+    counted = printed.join(found, same_row(printed, found), "left").select("doc_id", "n_words", "found")
     ids = F.array_sort(F.array_distinct(F.transform("found", lambda f: F.coalesce(f["item_id"].cast("string"), F.lit("")))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("found", lambda f: f["at"]))))
     rows = counted.select(

@@ -23,7 +23,13 @@ from assetlens.functions.work import materialize, work_dir
 from assetlens.llm.columns import read_table
 
 FEED = "digest binary, doc_id bigint, at struct<file:string,row:bigint>"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; a store gives its space back as soon as its changes are in the checkpoint folder.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalized(text: Column) -> Column:
@@ -55,9 +61,9 @@ def remember(spark: SparkSession, feed: str, state: str) -> DataFrame:
     (missing ids come last), and ``group_size``.
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at"))
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (
             spark.readStream.schema(FEED).parquet(feed)
@@ -66,10 +72,11 @@ def remember(spark: SparkSession, feed: str, state: str) -> DataFrame:
             .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination()
         )
     finally:
-        if before is None:
-            spark.conf.unset(provider)
-        else:
-            spark.conf.set(provider, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     kept = spark.read.format("statestore").load(state).select("key.digest", "value.*").toDF("digest", "first", "group_size")
     return kept.select("digest", F.col("first.doc_id").alias("keep_id"), F.col("first.at").alias("keep_at"), "group_size")
 
@@ -91,6 +98,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     hits = seen.filter("group_size > 1")
     texts = rows.join(hits.select("digest", "at", "keep_at"), "at").select("digest", "doc_id", "at", "keep_at", "text")
+    texts = materialize(texts, "digest-hits")
     originals = texts.filter("at = keep_at").select("keep_at", F.col("text").alias("original"))
     clashes = texts.join(originals, "keep_at").filter("text != original").select("digest").distinct()
     clashes = materialize(clashes, "digest-clashes")
