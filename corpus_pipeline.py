@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assetlens.functions.work import materialize
-from assetlens.llm import decontaminate, exact_dedup, tokenizer, toxicity
+from assetlens.llm import decontaminate, exact_dedup, similar_documents, tokenizer, toxicity
 from assetlens.llm.columns import read_table
 
 
@@ -23,6 +23,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return exact_dedup.drop_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares most of its word shingles."""
+    return similar_documents.keep_one_of_each(docs)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no notable share of benchmark text."""
     return decontaminate.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
@@ -36,6 +41,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_passages),
     ("byte-level BPE", tokenize),
 ]
