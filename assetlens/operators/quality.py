@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions import days_between, host_part, is_loopback, stripped
-from assetlens.functions.work import cut_lineage
+from assetlens.functions.work import materialize
 from assetlens.sources.inventory import Inventory
 
 STALE_AS_OF = dt.datetime(2026, 12, 31, 0, 0, 0)
@@ -154,28 +154,26 @@ def identity_links(inv: Inventory) -> DataFrame:
     return memberships.join(hub.select("key", "hub"), "key").filter(F.col("v") != F.col("hub")).select("v", F.col("hub").alias("u")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(v, label): smallest vertex of each vertex's component, for vertices with an edge.
 
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then the label of its
-    label. Rounds grow with the logarithm of component diameter in practice;
-    each round is checkpointed so lineage stays one round deep.
+    label, until no label changes. Rounds grow with the logarithm of component
+    diameter in practice. Each round is written as a table, so lineage stays
+    one round deep and the next round is planned by the table's true size.
     """
     und = edges.select("v", "u").unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct()
-    und = cut_lineage(und)
-    if und.isEmpty():
-        return und.select("v", F.col("u").alias("label"))
-    labels = und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label"))
-    labels = cut_lineage(labels.select("v", F.least("label", "v").alias("label")))
+    und = materialize(und, "component-edges")
+    labels = materialize(und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")), "component-labels")
 
     def label_sum(df: DataFrame):
         return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
     # Labels only ever decrease, so a round changed something exactly when
-    # the sum of labels fell; that check reads the checkpoint, with no join.
-    before = label_sum(labels)
-    for _ in range(max_rounds):
+    # the sum of labels fell; that check reads the table, with no join.
+    before, settled = label_sum(labels), False
+    while before is not None and not settled:
         neighbour_min = und.join(labels.select(F.col("v").alias("u"), F.col("label").alias("nl")), "u").groupBy("v").agg(
             F.min("nl").alias("nl")
         )
@@ -183,12 +181,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = step.join(
             step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        labels = cut_lineage(jumped)
+        labels = materialize(jumped, "component-labels")
         after = label_sum(labels)
-        if after == before:
-            return labels
-        before = after
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        before, settled = after, after == before
+    return labels
 
 
 def device_identity_clusters(inv: Inventory) -> DataFrame:
