@@ -4,7 +4,7 @@ The longest common prefixes of a sorted suffix collection tell which strings
 repeat. Sorting all suffixes of all documents together does not scale, so the
 collection is first cut into small parts that hold every possible match:
 
-1. Each window of 400 bytes is named by the smallest hash of its 16-byte grams
+1. Each window of 400 bytes is named by the smallest hash of its 64-byte grams
    (the leftmost of equal ones), its anchor. Equal windows have equal anchors
    at the same place, so only neighbourhoods of anchors that occur twice can
    hold repeats. A run of windows with one anchor is a segment of under 800 bytes.
@@ -31,7 +31,7 @@ from assetlens.functions.work import materialize
 from assetlens.llm.columns import read_table
 
 PASSAGE = 400
-GRAM = 16
+GRAM = 64
 REACH = PASSAGE - GRAM + 1
 #: Segments sorted together, unless one anchor has more.
 TOGETHER = 8000
@@ -52,12 +52,12 @@ def segments(data: bytes) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _scan(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    chars = np.frombuffer(data, np.uint8)
-    eights = np.zeros(len(data) - 7, np.uint64)
-    for k in range(8):
-        eights |= chars[k : k + len(eights)].astype(np.uint64) << np.uint64(8 * k)
-    grams = eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (eights[8:] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+    grams, size = np.frombuffer(data, np.uint8).astype(np.uint64), 1
+    while size < GRAM:  # the hash of a gram from those of its halves
+        grams = (grams[:-size] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) ^ grams[size:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        grams ^= grams >> np.uint64(31)
+        size *= 2
+    grams *= np.uint64(0x94D049BB133111EB)
     # the place in the low bits makes the leftmost of equal grams the smallest
     keys = grams & ~np.uint64(_SCAN - 1) | np.arange(len(grams), dtype=np.uint64)
     padded = np.full(-(-len(keys) // REACH) * REACH, np.iinfo(np.uint64).max)
@@ -147,16 +147,18 @@ def cut_segments(docs: DataFrame, found: DataFrame) -> DataFrame:
         import xxhash
 
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                data = raw(row.text)
-                places = [(s["start"], s["anchor"] - s["start"], s["gram"], data[s["start"] : s["start"] + s["windows"] + PASSAGE - 1]) for s in row.segments]
-                out = pd.DataFrame(places, columns=["start", "anchor", "gram", "content"])
-                hashes = [xxhash.xxh3_64_intdigest(content) - (1 << 63) for content in out["content"]]
-                yield out.assign(doc_id=row.doc_id, hash=row.hash, content_hash=hashes)
+            for at in range(0, len(batch), 200):
+                rows = []
+                for doc_id, own, text, starts, windows, anchors, grams in batch.iloc[at : at + 200].itertuples(index=False):
+                    data = raw(text)
+                    for start, count, anchor, gram in zip(starts.tolist(), windows.tolist(), anchors.tolist(), grams.tolist(), strict=True):
+                        content = data[start : start + count + PASSAGE - 1]
+                        rows.append((start, anchor - start, gram, content, doc_id, own, xxhash.xxh3_64_intdigest(content) - (1 << 63)))
+                yield pd.DataFrame(rows, columns=["start", "anchor", "gram", "content", "doc_id", "hash", "content_hash"])
 
     listed = found.groupBy("document").agg(F.collect_list(F.struct("start", "windows", "anchor", "gram")).alias("segments"))
     joined = _named(docs).withColumnRenamed("document", "own").join(listed, F.col("own").eqNullSafe(F.col("document")))
-    pieces = joined.select("doc_id", "own.hash", "text", "segments").mapInPandas(
+    pieces = joined.select("doc_id", "own.hash", "text", "segments.start", "segments.windows", "segments.anchor", "segments.gram").mapInPandas(
         cut, "start bigint, anchor int, gram bigint, content binary, doc_id bigint, hash bigint, content_hash bigint"
     )
     return pieces.select(F.struct("doc_id", "hash").alias("document"), "start", "gram", "content_hash", "anchor", "content")

@@ -12,8 +12,8 @@ Equal sets are one vertex from the start. The rest runs in three steps:
 2. Search. Each block is an inverted index in one task. A document looks for
    partners by a T-occurrence search: it merges its short lists with a heap,
    keeps what occurs often enough, and probes its long lists by binary search
-   (DivideSkip). Large blocks are cut into pieces, and every two pieces meet in
-   a task of their own.
+   (DivideSkip). Large blocks are cut by set size and then into pieces, and every
+   two pieces meet in a task of their own.
 3. Components. The links found form a forest per task; connected components
    over all of them give each document the smallest id it is linked to.
 
@@ -39,8 +39,8 @@ from assetlens.operators.quality import connected_components
 SHINGLE = 5
 #: Least similarity: PERCENT * union <= 100 * intersection.
 PERCENT = 75
-COUNTERS = 1 << 20
-SLICES = 64
+COUNTERS = 1 << 21
+SLICES = 128
 #: Documents in a piece of a block; a task holds two pieces at most.
 PIECE = 4000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -77,10 +77,10 @@ def needed(size: int, other: int) -> int:
     return -(-PERCENT * (size + other) // (100 + PERCENT))
 
 
-def prefix(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
+def prefix(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """The shingles of which a similar set must share one: rare ones first, then by hash."""
     count = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
-    ordered = tokens[np.argsort(common[tokens % COUNTERS], kind="stable")]
+    ordered = tokens[np.argsort(counters[tokens % COUNTERS], kind="stable")]
     return ordered[:count]
 
 
@@ -167,7 +167,7 @@ def occurring(lists: list[np.ndarray], query: int, sizes: np.ndarray, forest: Fo
 def describe_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, vertex) for every document, and rows (slice, counts) of the shingle counters."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             rows = []
             for text in batch["text"]:
@@ -183,36 +183,36 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(describe, "n_shingles bigint, vertex bigint, doc_id bigint, slice int, counts binary")
 
 
-def common_counters(described: DataFrame) -> np.ndarray:
-    """Which counters stand out from the average; the sum over all tasks is taken on the executors."""
+def shingle_counters(described: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur; the sum over all tasks is taken on the executors."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch["slice"], batch["counts"], strict=True):
-                total[number] = total.get(number, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"slice": list(total), "counts": [part.tobytes() for part in total.values()]})
+                total[number] = total.get(number, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        most = np.iinfo(np.int32).max
+        yield pd.DataFrame({"slice": list(total), "counts": [np.minimum(part, most).astype(np.int32).tobytes() for part in total.values()]})
 
     parts = described.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary")
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int32)
     for number, part in parts.collect():  # SLICES rows of fixed size
-        counts[number] = np.frombuffer(part, np.int64)
-    mean = counts.mean()
-    return counts.ravel() > mean + 8 * np.sqrt(mean) + 8
+        counts[number] = np.frombuffer(part, np.int32)
+    return counts.ravel()
 
 
-def candidate_links(docs: DataFrame, common: np.ndarray) -> DataFrame:
+def candidate_links(docs: DataFrame, counters: np.ndarray) -> DataFrame:
     """(v, u): vertices that share a shingle of their prefixes, as stars around one vertex for each shingle.
 
     A task first links what it holds itself and passes each shingle on once, so
     a shingle on a third of all documents costs one row a task.
     """
-    common = np.packbits(common)
+    shared = docs.sparkSession.sparkContext.broadcast(counters)  # of fixed size
 
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = np.unpackbits(common)
+        counters = shared.value
         for batch in batches:
             sets = {set_hash(tokens): tokens for tokens in map(shingles, batch["text"]) if len(tokens)}
-            prefixes = [prefix(tokens, marks) for tokens in sets.values()]
+            prefixes = [prefix(tokens, counters) for tokens in sets.values()]
             if not prefixes:
                 continue
             tokens = np.concatenate(prefixes).astype(np.int64)
@@ -233,13 +233,24 @@ def candidate_links(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> DataFrame:
     """(v, u) for vertices linked by similarity: a forest for each task."""
-    named = described.filter("vertex is not null").groupBy("vertex").agg(F.min("doc_id").alias("doc_id"))
-    sized = blocks.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"))
-    members = blocks.join(sized, "label").join(named, blocks["v"] == named["vertex"])
+    named = described.filter("vertex is not null").groupBy("vertex").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    counted = blocks.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    members = blocks.join(counted, "label").join(named, blocks["v"] == named["vertex"])
+    # Similar sets are at most a third apart in size. A large block is cut into bands of that width,
+    # and a band's task also takes the next band; small blocks have one band.
+    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.34))).cast("int")
+    bands = F.when(F.col("n") > PIECE, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
+    members = members.select("doc_id", "vertex", "label", F.explode(bands).alias("band"))
+    counted = members.groupBy("label", "band").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"))
+    members = members.join(counted, ["label", "band"])
     piece = F.pmod(F.xxhash64("vertex"), F.col("pieces")).cast("int")
     # piece i meets every piece j in the task (smaller, larger)
-    pairs = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda j: F.struct(F.least(piece, j).alias("a"), F.greatest(piece, j).alias("b")))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("pieces") - 1),
+        lambda j: F.struct(F.col("band"), F.least(piece, j).alias("a"), F.greatest(piece, j).alias("b")),
+    )
     members = members.select("doc_id", "vertex", "label", pairs.alias("pairs"))
+    members = members.groupBy("doc_id", "vertex", "label").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
     texts = docs.select(F.col("doc_id").alias("own_id"), "text").join(members, F.col("own_id").eqNullSafe(F.col("doc_id")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,7 +261,7 @@ def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> D
             yield batch[["vertex", "label", "pairs"]].assign(tokens=[t.tobytes() for t in tokens])[own]
 
     sets = texts.select("text", "vertex", "label", "pairs").mapInPandas(
-        cut, "vertex bigint, label bigint, pairs array<struct<a:int,b:int>>, tokens binary"
+        cut, "vertex bigint, label bigint, pairs array<struct<band:int,a:int,b:int>>, tokens binary"
     ).select("vertex", "label", "tokens", F.explode("pairs").alias("pair"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,17 +274,17 @@ def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> D
             return pd.DataFrame(found, columns=["v", "u"], dtype="int64")
 
         for batch in batches:
-            for vertex, label, a, b, tokens in batch.itertuples(index=False):
-                if (label, a, b) != key:
+            for vertex, *task, tokens in batch.itertuples(index=False):
+                if task != key:
                     if len(block) > 1:
                         yield links()
-                    block, key = {}, (label, a, b)
+                    block, key = {}, task
                 block[vertex] = np.frombuffer(tokens, np.uint64)
         if len(block) > 1:
             yield links()
 
-    tasks = ["label", "a", "b"]
-    rows = sets.select("vertex", "label", F.col("pair.a").alias("a"), F.col("pair.b").alias("b"), "tokens")
+    tasks = ["label", "band", "a", "b"]
+    rows = sets.select("vertex", "label", "pair.*", "tokens")
     return rows.repartition(*tasks).sortWithinPartitions(*tasks).mapInPandas(search, "v bigint, u bigint")
 
 
@@ -286,7 +297,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     described = materialize(describe_sets(docs), "shingle-sets")
     rows = described.filter("slice is null").select("doc_id", "n_shingles", "vertex")
-    blocks = connected_components(candidate_links(docs, common_counters(described)))
+    blocks = connected_components(candidate_links(docs, shingle_counters(described)))
     links = materialize(similar_links(docs, rows, blocks), "similar-links")
     roots = connected_components(links).select(F.col("v").alias("vertex"), F.col("label").alias("root"))
     grouped = rows.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
