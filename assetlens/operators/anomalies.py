@@ -24,7 +24,7 @@ MAD_SCALE = 0.6745  # makes the median absolute deviation comparable to a standa
 MEAN_AD_SCALE = 1.253314  # the same for the mean absolute deviation, used when the median one is 0
 NEARLY_FULL = 0.02  # free share under which a mount is nearly full
 RARE_TYPE = 0.001  # share of a family's mounts under which a type is rare
-MIN_SIBLINGS = 5  # capacity outliers need this many mounts in the device family
+MIN_SIBLINGS = 5  # a smaller device family is compared with the whole fleet's mounts of its family and type
 
 
 def mount_anomalies(inv: Inventory) -> DataFrame:
@@ -32,6 +32,7 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
     m = (
         bridged_mounts(inv)
         .filter(F.col("device_fk").isNotNull())
+        .filter(F.col("mountpoint").isNotNull() | F.col("label").isNull())  # of neither family
         .withColumn("family", F.when(F.col("mountpoint") == F.col("label"), "WIN").otherwise("NIX"))
         .withColumn("fstype", F.lower("fstype_name"))
         .withColumn("log_cap", F.log1p(F.greatest(F.col("capacity"), F.lit(0)).cast("double")))
@@ -46,6 +47,14 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
         .groupBy("device_fk", "family")
         .agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"), F.avg("dev").alias("mean_ad"))
     )
+    kind = ["family", "fstype"]
+    usual = m.groupBy(*kind).agg(F.percentile_approx("log_cap", 0.5, 1000).alias("fleet_median"))
+    usual = usual.withColumn("fstype", F.coalesce("fstype", F.lit("")))
+    by_type = m.withColumn("fstype", F.coalesce("fstype", F.lit(""))).join(usual, kind)
+    fleet = by_type.groupBy(*kind, "fleet_median").agg(
+        F.percentile_approx(F.abs(F.col("log_cap") - F.col("fleet_median")), 0.5, 1000).alias("fleet_mad"),
+        F.avg(F.abs(F.col("log_cap") - F.col("fleet_median"))).alias("fleet_mean_ad"),
+    ).withColumnRenamed("fstype", "fleet_type").withColumnRenamed("family", "fleet_family")
     types = m.groupBy("family", "fstype").agg(F.count(F.lit(1)).alias("n_type"))
     family_size = m.groupBy("family").agg(F.count(F.lit(1)).alias("n_family"))
     share = types.join(family_size, "family").select(
@@ -54,12 +63,14 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
     scored = (
         with_centre.join(spread, ["device_fk", "family"])
         .join(share, ["family", "fstype"], "left")
+        .join(fleet, (F.col("family") == F.col("fleet_family")) & (F.coalesce("fstype", F.lit("")) == F.col("fleet_type")), "left")
+        .withColumns({
+            name: F.when(F.col("siblings") < MIN_SIBLINGS, F.col(other)).otherwise(F.col(name))
+            for name, other in (("median_log_cap", "fleet_median"), ("mad", "fleet_mad"), ("mean_ad", "fleet_mean_ad"))
+        })
         .withColumn(
             "capacity_z",
-            F.when(
-                (F.col("siblings") < MIN_SIBLINGS) | F.col("log_cap").isNull(), F.lit(None)
-            )
-            .when(F.col("mad") > 0, MAD_SCALE * (F.col("log_cap") - F.col("median_log_cap")) / F.col("mad"))
+            F.when(F.col("mad") > 0, MAD_SCALE * (F.col("log_cap") - F.col("median_log_cap")) / F.col("mad"))
             .when(
                 F.col("mean_ad") > 0,
                 (F.col("log_cap") - F.col("median_log_cap")) / (MEAN_AD_SCALE * F.col("mean_ad")),
@@ -76,7 +87,6 @@ def mount_anomalies(inv: Inventory) -> DataFrame:
             F.lit("nearly_full"),
         ),
         F.when(F.col("type_share") < RARE_TYPE, F.lit("rare_type")),
-        F.when(F.col("fstype").isNull() & F.col("capacity").isNotNull(), F.lit("unknown_type")),
     ))
     return scored.select(
         "mountpoint_pk", "device_fk", "family", "mountpoint", "fstype_name", "capacity", "free_capacity",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.work import materialize
 from assetlens.operators.enrich import CPU_TYPE_ID, hyperthreaded, ram_mb, total_cores
-from assetlens.operators.network import approx_distinct_exact_small
+from assetlens.operators.network import distinct_per_key
 from assetlens.sources.inventory import Inventory
 
 EOL_AS_OF = dt.date(2026, 7, 1)
@@ -219,7 +219,7 @@ def approx_software_reach(inv: Inventory) -> DataFrame:
     """Per title: exact installs and an estimate of distinct devices (exact for small titles)."""
     titles = _titles(inv)
     installs = titles.groupBy("name").agg(F.count(F.lit(1)).alias("installs"))
-    reach = approx_distinct_exact_small(titles, ["name"], F.col("device_fk"))
+    reach = distinct_per_key(titles, ["name"], F.col("device_fk"))
     return installs.join(reach, "name").select(
         "name", "installs", F.col("distinct_count").alias("devices")
     )

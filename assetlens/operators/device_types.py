@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +67,15 @@ def type_pipeline(features: DataFrame, trees: int = 60, depth: int = 12) -> Pipe
     """String indexing of categories, one feature vector, a random forest and label decoding."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     label = StringIndexer(inputCol="type", outputCol="label")
+    # The rank by frequency as a plain number: a forest then needs no bin for each distinct value.
+    ranks = SQLTransformer(statement=f"SELECT *, {', '.join(f'{c}_ix + 0 AS {c}_rank' for c in CATEGORICAL)} FROM __THIS__")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL] + _feature_columns(features), outputCol="features"
+        inputCols=[f"{c}_rank" for c in CATEGORICAL] + _feature_columns(features), outputCol="features"
     )
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, maxBins=64, seed=SEED
+        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=SEED
     )
-    return Pipeline(stages=[*indexers, label, assembler, forest])
+    return Pipeline(stages=[*indexers, label, ranks, assembler, forest])
 
 
 def train_type_model(labelled: DataFrame) -> PipelineModel:

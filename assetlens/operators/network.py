@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions import LIST_SEP, host_part, ip_as_text, ipv4_to_long, is_loopback
 from assetlens.functions import sorted_distinct_list, sorted_list
-from assetlens.functions.work import cut_lineage
+from assetlens.functions.work import materialize
 from assetlens.sources.inventory import Inventory
 
 ADDRESS_TYPES = ("A", "AAAA")
@@ -210,41 +210,23 @@ def dns_zone_summary(inv: Inventory) -> DataFrame:
     )
 
 
-def approx_distinct_exact_small(
-    df: DataFrame, keys: list[str], value: Column, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct count of ``value`` per key: a HyperLogLog++ sketch, made exact for small groups.
+def distinct_per_key(df: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """How many different non-NULL values each key has, counted exactly.
 
-    The sketch is one map-side-combined pass. Groups whose estimate is under
-    ``exact_below`` are recounted exactly by a distinct-then-count over their
-    rows only, so small counts carry no estimation error.
+    Values are made distinct per key first, so a frequent key spreads over as
+    many tasks as it has values.
     """
-    with_value = df.select(*keys, value.alias("_v"))
-    approx = with_value.groupBy(*keys).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
-    small = approx.filter(F.col("_approx") < exact_below).select(*keys)
-    exact = (
-        with_value.filter(F.col("_v").isNotNull())
-        .join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, keys, "left").select(
-        *keys,
-        F.when(F.col("_approx") < exact_below, F.coalesce("_exact", F.lit(0)))
-        .otherwise(F.col("_approx"))
-        .cast("long")
-        .alias("distinct_count"),
-    )
+    pairs = df.select(*keys, value.alias("_v")).distinct()
+    return pairs.groupBy(*keys).agg(F.count("_v").alias("distinct_count"))
 
 
 def approx_distinct_hosts_by_zone(inv: Inventory) -> DataFrame:
-    """Per zone: record count and an estimate of distinct lower-cased host names."""
+    """Per zone: record count and distinct lower-cased host names."""
     recs = inv.dns_records
     counts = recs.groupBy("dnszone_fk").agg(
         F.max("zone_name").alias("zone_name"), F.count(F.lit(1)).alias("records")
     )
-    hosts = approx_distinct_exact_small(recs, ["dnszone_fk"], F.lower("name"))
+    hosts = distinct_per_key(recs, ["dnszone_fk"], F.lower("name"))
     return counts.join(hosts, "dnszone_fk").select(
         "dnszone_fk", "zone_name", "records", F.col("distinct_count").alias("hosts")
     )
@@ -301,14 +283,14 @@ def _record_fqdn(name: Column, zone: Column) -> Column:
     return F.when(name == "@", F.lower(zone)).otherwise(F.lower(_fqdn(name, zone)))
 
 
-def cname_resolution(inv: Inventory, max_rounds: int = 1000) -> DataFrame:
+def cname_resolution(inv: Inventory) -> DataFrame:
     """Follow every alias record to the addresses it reaches; flag loops and dangling aliases.
 
     Names form a graph with an edge from an alias's own name to its target.
-    A breadth-first walk from every alias target, one join per step, gives
-    the reachable names with their distance; the walk stops when no pair is
-    new. A name lies on a cycle when an edge leads back into it from a name
-    it reaches. Each round is checkpointed so the plan stays one join deep.
+    Starting at every alias target, known ways are joined end to end, which
+    doubles the distance covered each round, until no longer way is found. A
+    name lies on a cycle when an edge leads back into it from a name it
+    reaches. Each round is written as a table, so the plan stays one join deep.
     """
     recs = inv.dns_records.select(
         "dnsrecord_pk", "type", "content",
@@ -323,24 +305,17 @@ def cname_resolution(inv: Inventory, max_rounds: int = 1000) -> DataFrame:
         .distinct()
     )
     starts = cnames.select(F.col("target").alias("start")).distinct()
-    reach = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("d"))
-    reach = cut_lineage(reach)
-    frontier = reach
-    for _ in range(max_rounds):
-        step = (
-            frontier.join(edges, F.col("node") == F.col("src"))
-            .select("start", F.col("dst").alias("node"), (F.col("d") + 1).alias("d"))
-            .join(reach.select("start", "node"), ["start", "node"], "left_anti")
-            .groupBy("start", "node")
-            .agg(F.min("d").alias("d"))
-        )
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        reach = cut_lineage(reach.unionByName(step))
-        frontier = step
-    else:
-        raise RuntimeError(f"alias chains longer than {max_rounds} links")
+    steps = starts.join(edges, F.col("start") == F.col("src")).select("start", F.col("dst").alias("node"), F.lit(1).alias("d"))
+    known = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("d")).unionByName(steps)
+    reach = materialize(known.groupBy("start", "node").agg(F.min("d").alias("d")), "alias-reach")
+    length = 1
+    while not reach.filter(F.col("d") == length).isEmpty():
+        # every name further away has one at exactly `length` on its way, which is an alias target itself
+        onward = reach.filter("d > 0").select(F.col("start").alias("via"), F.col("node").alias("end"), F.col("d").alias("more"))
+        longer = reach.filter(F.col("d") == length).join(onward, F.col("node") == F.col("via"))
+        longer = longer.select("start", F.col("end").alias("node"), (F.col("d") + F.col("more")).alias("d"))
+        reach = materialize(reach.unionByName(longer).groupBy("start", "node").agg(F.min("d").alias("d")), "alias-reach")
+        length *= 2
 
     # A name is on a cycle when some name it reaches has an edge back to it.
     # Every name on a cycle is some alias's target (its predecessor on the
@@ -378,11 +353,11 @@ def cname_resolution(inv: Inventory, max_rounds: int = 1000) -> DataFrame:
 
 __all__ = [
     "LIST_SEP",
-    "approx_distinct_exact_small",
     "approx_distinct_hosts_by_zone",
     "cname_resolution",
     "containment_candidates",
     "devices_without_dns",
+    "distinct_per_key",
     "dns_exact_matches",
     "dns_stale_address_records",
     "dns_zone_summary",

@@ -41,7 +41,7 @@ def scan_inventory(spark: SparkSession, root: str) -> DataFrame:
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the report as one CSV file with a header and read it back with the report's schema."""
     report = all_devices(_inv(spark, root))
-    path = jobs.write_csv(report, work_dir(spark, "report-csv") + "/report", single_file=True)
+    path = jobs.write_csv(report, work_dir(spark, "report-csv") + "/report")
     return jobs.read_csv(spark, path, report.schema)
 
 

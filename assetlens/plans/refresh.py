@@ -31,7 +31,9 @@ _HASH_SUM = "decimal(38,0)"
 
 
 def _row_hash(df: DataFrame, prefix: str) -> Column:
-    return F.xxhash64(F.lit(prefix), *[F.col(c) for c in df.columns])
+    """A hash of a whole row. As JSON with its NULLs, a value that moves to an empty neighbour changes it."""
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return F.xxhash64(F.lit(prefix), F.to_json(row, {"ignoreNullFields": "false"}))
 
 
 def _contributions(inv: Inventory) -> DataFrame:
@@ -170,7 +172,7 @@ def report_snapshot_diff(before: DataFrame, after: DataFrame, key: str = "device
     def summarise(df: DataFrame, side: str) -> DataFrame:
         aggs = [
             F.count(F.lit(1)).alias(f"{side}_rows"),
-            F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast(_HASH_SUM)).alias(f"{side}_all"),
+            F.sum(_row_hash(df.select(*[f"`{c}`" for c in before.columns]), "").cast(_HASH_SUM)).alias(f"{side}_all"),
         ]
         aggs += [F.sum(F.xxhash64(F.col(f"`{c}`")).cast(_HASH_SUM)).alias(f"{side}_{i}") for i, c in enumerate(cols)]
         return df.groupBy(key).agg(*aggs)

@@ -172,7 +172,10 @@ class Inventory:
 
     def components_of(self, kind: str) -> DataFrame:
         """Components of one kind ('software', 'service', 'appcomp', 'share', 'part')."""
-        return self.components.filter(F.col("kind") == kind)
+        if "components" in self.__dict__:  # already deduplicated
+            return self.components.filter(F.col("kind") == kind)
+        # copies agree in every column, so the filter may come first and reach the scan
+        return dedup_components(self.raw_components.filter(F.col("kind") == kind))
 
     @cached_property
     def resources(self) -> DataFrame:

@@ -42,21 +42,30 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into the new folder ``path`` (an error if it exists).
 
+    Text that equals the NULL marker, with any backslashes before it, gets one
+    more backslash, which ``read_csv`` takes off again.
+
     ``single_file`` funnels all rows through one task: only for results known
     to be small, such as a finished report; the default writes one part per
     partition in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    escaped = _texts(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+    out = escaped.coalesce(1) if single_file else escaped
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _texts(rows, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -157,7 +166,7 @@ def export_snapshot(
     stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     target = files.join(out_dir, snapshot_name(sql_path, stamp))
     staging = files.join(out_dir, f".staging-{uuid.uuid4().hex}")
-    write_csv(df, staging, single_file=True)
+    write_csv(df, staging)
     if files.exists(spark, target):
         target = f"{target}.{uuid.uuid4().hex[:8]}"
     if not files.rename(spark, staging, target):
