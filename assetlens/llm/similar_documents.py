@@ -170,11 +170,13 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                tokens = shingles(text)
-                np.add.at(counts, (tokens % COUNTERS).astype(np.int64), 1)
-                rows.append((len(tokens), set_hash(tokens) if len(tokens) else None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "vertex"]).astype({"vertex": "Int64"})
+            for at in range(0, len(batch), 1000):
+                sets = [shingles(text) for text in batch["text"].iloc[at : at + 1000]]
+                counts += np.bincount((np.concatenate(sets) % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.int32)
+                rows += [(len(tokens), set_hash(tokens) if len(tokens) else None) for tokens in sets]
+            sizes, vertices = zip(*rows, strict=True) if rows else ((), ())
+            # straight to a nullable integer: by way of a float a hash would lose its last digits
+            out = pd.DataFrame({"n_shingles": sizes, "vertex": pd.array(vertices, "Int64")})
             yield out.assign(doc_id=batch["doc_id"].to_numpy(), slice=None, counts=None)
         for number, part in enumerate(np.split(counts, SLICES)):
             if part.any():
