@@ -9,15 +9,15 @@ from collections import Counter
 
 
 def norm(v):
-    """A hashable, engine-neutral form of one value (floats to 9 significant digits)."""
+    """A hashable, engine-neutral form of one value."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -35,9 +35,31 @@ def norm(v):
     return v
 
 
-def rowset(rows, columns=None) -> Counter:
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def _order(row) -> tuple:
+    """Sorts close rows next to each other: exact values first, then numbers."""
+    return (repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)])
+
+
+class RowSet(Counter):
+    """A multiset of rows; two are equal when their rows pair up with numbers within a relative 1e-7."""
+
+    def __eq__(self, other) -> bool:
+        missing = sorted((Counter(self) - Counter(other)).elements(), key=_order)
+        extra = sorted((Counter(other) - Counter(self)).elements(), key=_order)
+        return len(missing) == len(extra) and all(map(_close, missing, extra))
+
+
+def rowset(rows, columns=None) -> RowSet:
     """Multiset of normalised rows; ``columns`` picks and orders fields of Row objects."""
-    out = Counter()
+    out = RowSet()
     for r in rows:
         values = [r[c] for c in columns] if columns is not None else list(r)
         out[tuple(norm(v) for v in values)] += 1

@@ -17,7 +17,7 @@ from rowsets import rowset
 
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up notes for the test: quotes, separators, line breaks, padding, Unicode, '' and NULL.
-    notes = ['say "hi", then\nleave', "\ttabbed\t", "  padded  ", "", None, "naïve – 東京", "a\r\nb", '""', "\\N?"]
+    notes = ['say "hi", then\nleave', "\ttabbed\t", "  padded  ", "", None, "naïve – 東京", "a\r\nb", '""', "\\N?", "\\N", "\\\\N", "C:\\N"]
     rows = [(i, i, 1, "acct", "svc", f"i-{i}", None, "t", " Running ", "eu", n) for i, n in enumerate(notes)]
     df = spark.createDataFrame(rows, CLOUD_INSTANCES)
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "x")
