@@ -1,17 +1,16 @@
-"""Fuzzy duplicate devices: records that probably describe the same machine.
-
-Two records are linked when they share a normalised name *and* one more
-piece of evidence: a normalised serial, a host address, or the same set of
-mounts (mount point and capacity). Names are compared without case,
-surrounding blanks, a domain suffix or punctuation; serials without case or
-punctuation. Requiring two kinds of evidence keeps common names, reused
-serials and shared service addresses from merging unrelated machines.
-
-Each evidence key with n devices yields n - 1 links to its smallest device
-(a star, not all pairs). A device's set of mounts is summarised by the sum
-and count of the hashes of its distinct mounts, an order-free signature that
-aggregates map-side however many mounts one device has. Linked records are grouped by connected
-components, so a key shared by a third of all devices costs linear work.
+"""Fuzzy duplicate devices: pairs of records that probably describe the same machine.
+
+Records come from the inventory and from a second discovery source that is not
+merged yet. Two of them are a pair when they agree on at least two of three
+facts: the name, give or take one character; the serial number without padding;
+a host address. One fact alone is not enough, since names, serials and service
+addresses are reused.
+
+No join runs on a single fact. Each record is filed under every combination of
+two of its facts, so an address on a third of all devices only brings records
+together that also share a name or a serial. A name is filed as it is and once
+without each of its characters: names that differ by one character always share
+one of these spellings.
 """
 
 from __future__ import annotations
@@ -20,76 +19,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions import host_part, is_loopback, stripped
-from assetlens.operators.quality import connected_components
 from assetlens.sources.inventory import Inventory
 
+#: An address that a service gives to many devices; it says nothing about a machine.
+SERVICE_ADDRESS = "192.0.2.10"
+
 
 def name_key(name: Column) -> Column:
-    """Lower-case name without domain suffix or punctuation; NULL when empty."""
-    base = F.substring_index(F.lower(stripped(name)), ".", 1)
-    key = F.regexp_replace(base, r"[^\p{L}\p{N}]+", "")
+    """Lower-case name without domain and surrounding white space; NULL when empty."""
+    key = F.lower(stripped(F.substring_index(name, ".", 1)))
     return F.when(key != "", key)
 
 
-def loose_serial(serial: Column) -> Column:
-    """Upper-case serial without punctuation or blanks; NULL when empty."""
-    key = F.regexp_replace(F.upper(serial), r"[^\p{L}\p{N}]+", "")
+def serial_key(serial: Column) -> Column:
+    """Upper-case serial without surrounding white space and leading zeros; NULL when empty."""
+    key = F.upper(F.regexp_replace(stripped(serial), "^0+", ""))
     return F.when(key != "", key)
 
 
-def evidence(inv: Inventory) -> DataFrame:
-    """(device_pk, kind, key): each device's composite evidence keys (name plus one more fact)."""
-    d = inv.devices.select("device_pk", name_key(F.col("name")).alias("nk"), loose_serial(F.col("serial_no")).alias("sk"))
-    named = d.filter(F.col("nk").isNotNull())
-    serial = named.filter(F.col("sk").isNotNull()).select(
-        "device_pk", F.lit("serial").alias("kind"), F.concat_ws("|", "nk", "sk").alias("key")
-    )
-    hosts = (
-        inv.ip_addresses.filter(F.col("device_fk").isNotNull())
-        .select(F.col("device_fk").alias("device_pk"), host_part(F.col("ip_address")).alias("h"))
-        .filter(~is_loopback(F.col("h")))
-        .distinct()
-    )
-    address = hosts.join(named.select("device_pk", "nk"), "device_pk").select(
-        "device_pk", F.lit("address").alias("kind"), F.concat_ws("|", "nk", "h").alias("key")
-    )
-    mounts = (
-        inv.mounts.filter(F.col("device_fk").isNotNull() & F.col("mountpoint").isNotNull())
-        .select(
-            F.col("device_fk").alias("device_pk"),
-            F.concat_ws("=", F.col("mountpoint"), F.coalesce(F.col("capacity").cast("string"), F.lit(""))).alias("m"),
-        )
-        .distinct()
-        .groupBy("device_pk")
-        .agg(
-            F.concat_ws(
-                ":",
-                F.sum(F.xxhash64("m").cast("decimal(38,0)")).cast("string"),
-                F.count(F.lit(1)).cast("string"),
-            ).alias("sig")
-        )
-    )
-    layout = mounts.join(named.select("device_pk", "nk"), "device_pk").select(
-        "device_pk", F.lit("mounts").alias("kind"), F.concat_ws("|", "nk", "sig").alias("key")
+def machine_records(inv: Inventory, staged: DataFrame) -> DataFrame:
+    """(device_pk, name, serial, hosts) of every record of both sources, in comparable form."""
+    def telling(host: Column) -> Column:
+        return (host != "") & ~is_loopback(host) & (host != SERVICE_ADDRESS)
+
+    bound = inv.ip_addresses.select("device_fk", host_part(F.col("ip_address")).alias("host")).filter(telling(F.col("host")))
+    bound = bound.groupBy("device_fk").agg(F.collect_set("host").alias("hosts"))
+    known = inv.devices.join(bound, F.col("device_pk") == F.col("device_fk"), "left").select("device_pk", "name", "serial_no", "hosts")
+    hosts = F.array_distinct(F.filter(F.transform("addresses", host_part), telling))
+    records = known.unionByName(staged.select("device_pk", "name", "serial_no", hosts.alias("hosts")))
+    return records.select(
+        "device_pk", name_key(F.col("name")).alias("name"), serial_key(F.col("serial_no")).alias("serial"),
+        F.coalesce("hosts", F.array().cast("array<string>")).alias("hosts"),
     )
-    return serial.unionByName(address).unionByName(layout).distinct()
 
 
-def device_fuzzy_duplicates(inv: Inventory) -> DataFrame:
-    """Probable duplicate records: device_pk, cluster_id (smallest member), cluster_size, evidence kinds."""
-    ev = evidence(inv)
-    groups = ev.groupBy("kind", "key").agg(F.min("device_pk").alias("hub"), F.count(F.lit(1)).alias("n")).filter(
-        F.col("n") >= 2
-    )
-    shared = ev.join(groups, ["kind", "key"])
-    edges = shared.filter(F.col("device_pk") != F.col("hub")).select(
-        F.col("device_pk").alias("v"), F.col("hub").alias("u")
-    ).distinct()
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    kinds = shared.groupBy("device_pk").agg(F.array_sort(F.collect_set("kind")).alias("evidence"))
-    return (
-        labels.join(sizes, "label")
-        .join(kinds, F.col("v") == F.col("device_pk"))
-        .select("device_pk", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"), "evidence")
+def _spellings(name: Column) -> Column:
+    """The name, and the name without each of its characters; none for a missing name."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(F.substring(name, 1, i - 1), F.substring(name, i + 1, F.length(name))))
+    return F.when(name.isNotNull(), F.array_distinct(F.concat(F.array(name), shorter))).otherwise(F.array().cast("array<string>"))
+
+
+def device_fuzzy_duplicates(inv: Inventory, staged: DataFrame) -> DataFrame:
+    """One row per pair of records that agree on two facts, with the facts they agree on."""
+    records = machine_records(inv, staged)
+    serials = F.filter(F.array("serial"), lambda s: s.isNotNull())
+
+    def filed(kind: str, left: Column, right: Column) -> Column:
+        return F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(F.lit(kind), a, b))))
+
+    names = _spellings(F.col("name"))
+    keys = F.concat(filed("name serial", names, serials), filed("name host", names, F.col("hosts")), filed("serial host", serials, F.col("hosts")))
+    entries = records.select("device_pk", F.explode(F.array_distinct(keys)).alias("key"))
+    met = entries.withColumnRenamed("device_pk", "device_a").join(entries.withColumnRenamed("device_pk", "device_b"), "key")
+    pairs = met.filter("device_a < device_b").select("device_a", "device_b").distinct()
+
+    def side(letter: str) -> DataFrame:
+        return records.select(*(F.col(c).alias(f"{c}_{letter}") for c in records.columns)).withColumnRenamed(f"device_pk_{letter}", f"device_{letter}")
+
+    compared = pairs.join(side("a"), "device_a").join(side("b"), "device_b").select(
+        "device_a", "device_b",
+        F.coalesce(F.levenshtein("name_a", "name_b") <= 1, F.lit(False)).alias("same_name"),
+        F.coalesce(F.col("serial_a") == F.col("serial_b"), F.lit(False)).alias("same_serial"),
+        F.size(F.array_intersect("hosts_a", "hosts_b")).cast("long").alias("shared_hosts"),
     )
+    return compared.filter("int(same_name) + int(same_serial) + int(shared_hosts > 0) >= 2")

@@ -11,7 +11,7 @@ result is the same set of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions import LIST_SEP, host_part, ip_as_text, ipv4_to_long, is_loopback
@@ -279,6 +279,48 @@ def spf_authorized_devices(inv: Inventory) -> DataFrame:
     )
 
 
+def spf_policy_coverage(inv: Inventory) -> DataFrame:
+    """Per SPF policy record: its ip4 entries, those covering no host, and the hosts and addresses it authorizes.
+
+    Two address blocks are either apart or one holds the other, so a policy's
+    outermost blocks add up to what it covers without counting anything twice.
+    Hosts are counted once per block that any policy names; a policy only adds
+    up counts, so the work grows with hosts and entries, not with their pairs.
+    """
+    policies = inv.dns_records.filter((F.col("type") == "TXT") & F.col("content").startswith("v=spf1"))
+    tokens = policies.select("dnsrecord_pk", F.explode(F.array_distinct(F.split("content", " "))).alias("token"))
+    form = "^ip4:([0-9.]+)(?:/([0-9]{1,2}))?$"
+    length = F.regexp_extract("token", form, 2)
+    entries = tokens.filter(F.col("token").rlike(form)).select(
+        "dnsrecord_pk",
+        ipv4_to_long(F.regexp_extract("token", form, 1)).alias("net"),
+        F.when(length == "", 32).otherwise(F.expr("try_cast(regexp_extract(token, '" + form + "', 2) as int)")).alias("bits"),
+    ).filter(F.col("net").isNotNull() & (F.col("bits") <= 32))
+    entries = entries.select("dnsrecord_pk", "bits", F.expr("shiftright(net, 32 - bits)").alias("prefix"))
+
+    # at most 33 rows
+    lengths = [F.lit(r[0]) for r in entries.select("bits").distinct().collect()]
+    hosts = inv.ip_addresses.filter(F.col("device_fk").isNotNull()).select(host_part(F.col("ip_address")).alias("host")).distinct()
+    hosts = hosts.select(ipv4_to_long(F.col("host")).alias("address")).filter(F.col("address").isNotNull())
+    blocks = hosts.select("address", F.explode(F.array(*lengths).cast("array<int>")).alias("bits"))
+    counts = blocks.groupBy("bits", F.expr("shiftright(address, 32 - bits)").alias("prefix")).agg(F.count(F.lit(1)).alias("hosts"))
+
+    start, size = F.expr("shiftleft(prefix, 32 - bits)"), F.expr("shiftleft(1L, 32 - bits)")
+    by_start = Window.partitionBy("dnsrecord_pk").orderBy("start", "bits").rowsBetween(Window.unboundedPreceding, -1)
+    counted = entries.join(counts, ["bits", "prefix"], "left").withColumn("start", start).withColumn("size", size)
+    outermost = F.col("start") >= F.coalesce(F.max(F.col("start") + F.col("size")).over(by_start), F.lit(0))
+    summed = counted.withColumn("outermost", outermost).groupBy("dnsrecord_pk").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("hosts").isNull()).alias("unused_entries"),
+        F.sum(F.when(F.col("outermost"), F.col("hosts"))).alias("hosts"),
+        F.sum(F.when(F.col("outermost"), F.col("size"))).alias("addresses"),
+    )
+    numbers = ("entries", "unused_entries", "hosts", "addresses")
+    return policies.select("dnsrecord_pk").join(summed, "dnsrecord_pk", "left").select(
+        "dnsrecord_pk", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers)
+    )
+
+
 def _record_fqdn(name: Column, zone: Column) -> Column:
     return F.when(name == "@", F.lower(zone)).otherwise(F.lower(_fqdn(name, zone)))
 
@@ -366,4 +408,5 @@ __all__ = [
     "ip_dns_records",
     "ip_subnet_usage",
     "spf_authorized_devices",
+    "spf_policy_coverage",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,3 +146,28 @@ def cloud_instances_without_device(inv: Inventory) -> DataFrame:
         .withColumn("reason", F.lit("unknown_device"))
     )
     return no_device.unionByName(unknown)
+
+
+def building_chargeback(inv: Inventory) -> DataFrame:
+    """What purchase lines cost, charged to the buildings of the devices they paid for.
+
+    A line is split into whole cents over its devices, smallest keys first for
+    the cents left over, so all rows together cost exactly what the lines do.
+    Shares without a known building, and lines without devices, go to the row
+    without a building.
+    """
+    devices = F.array_sort(F.array_distinct(F.filter("device_fks", lambda d: d.isNotNull())))
+    lines = inv.line_items.filter("line_cost is not null").select(
+        (F.col("line_cost") * 100).cast("long").alias("cents"), F.coalesce(devices, F.array().cast("array<bigint>")).alias("devices")
+    )
+    payers = F.when(F.size("devices") > 0, F.col("devices")).otherwise(F.array(F.lit(None).cast("long")))
+    shares = lines.select("cents", F.size(payers).alias("n"), F.posexplode(payers).alias("place", "device_fk"))
+    left_over = F.expr("pmod(cents, n)")
+    share = F.expr("(cents - pmod(cents, n)) div n") + (F.col("place") < left_over).cast("long")
+    charged = shares.groupBy("device_fk").agg(F.sum(share.cast("decimal(20,0)")).alias("cents"))
+    homes = inv.devices.join(
+        inv.locations_of("building").select("location_pk", F.col("name").alias("building_name")), F.col("calculated_building_fk") == F.col("location_pk")
+    ).select(F.col("device_pk").alias("device_fk"), F.col("location_pk").alias("building_pk"), "building_name")
+    return charged.join(homes, "device_fk", "left").groupBy("building_pk", "building_name").agg(
+        F.count("device_fk").alias("devices"), (F.sum("cents").cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)").alias("cost")
+    )

@@ -101,8 +101,8 @@ def orphan_references(inv: Inventory) -> DataFrame:
         ("devices.hardware_fk", "models (class hardware)", d.select(F.col("hardware_fk").alias("k")), inv.models_of("hardware").select("model_pk")),
         ("devices.storage_room_fk", "locations (kind room)", d.select(F.col("storage_room_fk").alias("k")), rooms),
         ("devices.calculated_room_fk", "locations (kind room)", d.select(F.col("calculated_room_fk").alias("k")), rooms),
-        ("devices.calculated_rack_fk", "locations (rack)", d.select(F.col("calculated_rack_fk").alias("k")), inv.locations_of("rack").select("location_pk")),
-        ("devices.calculated_building_fk", "locations (building)", d.select(F.col("calculated_building_fk").alias("k")), inv.locations_of("building").select("location_pk")),
+        ("devices.calculated_rack_fk", "locations (kind rack)", d.select(F.col("calculated_rack_fk").alias("k")), inv.locations_of("rack").select("location_pk")),
+        ("devices.calculated_building_fk", "locations (kind building)", d.select(F.col("calculated_building_fk").alias("k")), inv.locations_of("building").select("location_pk")),
         ("models.vendor_fk", "vendor_catalog", inv.models.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),
         ("operating_systems.vendor_fk", "vendor_catalog", inv.operating_systems.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),
         ("cloud_instances.vendor_fk", "vendor_catalog", inv.cloud_instances.select(F.col("vendor_fk").alias("k")), inv.vendors.select("vendor_pk")),

@@ -73,3 +73,27 @@ def software_title_normalization(inv: Inventory) -> DataFrame:
             F.coalesce(F.col("product_devices"), F.lit(0)).cast("long").alias("product_devices"),
         )
     )
+
+
+#: Share of the scanned devices of an operating system that have its baseline titles, in percent.
+BASELINE_PERCENT = 90
+
+
+def baseline_software_gaps(inv: Inventory) -> DataFrame:
+    """Per device, the titles it lacks although nearly all scanned devices of its operating system have them.
+
+    Baseline titles are on nearly all peers, so listing them for each peer
+    takes hardly more rows than the installations themselves.
+    """
+    titles = inv.components_of("software").filter("name is not null").select(F.col("device_fk").alias("device_pk"), F.col("name").alias("title"))
+    systems = inv.devices.filter("os_fk is not null").select("device_pk", "os_fk")
+    installed = titles.distinct().join(systems, "device_pk")
+    scanned = installed.select("device_pk", "os_fk").distinct()
+    peers = scanned.groupBy("os_fk").agg(F.count(F.lit(1)).alias("peers"))
+    spread = installed.groupBy("os_fk", "title").agg(F.count(F.lit(1)).alias("peers_with_title"))
+    baseline = spread.join(peers, "os_fk").filter(100 * F.col("peers_with_title") >= BASELINE_PERCENT * F.col("peers"))
+    # a title that every peer has leaves no gap
+    expected = scanned.join(baseline.filter("peers_with_title < peers"), "os_fk")
+    return expected.join(installed.select("device_pk", "title"), ["device_pk", "title"], "left_anti").select(
+        "device_pk", "os_fk", "title", "peers", "peers_with_title"
+    )

@@ -8,9 +8,9 @@ WITH refs AS (
          storage_room_fk IN (SELECT location_pk FROM locations WHERE kind = 'room') FROM devices
   UNION ALL SELECT 'devices.calculated_room_fk', 'locations (kind room)', calculated_room_fk,
          calculated_room_fk IN (SELECT location_pk FROM locations WHERE kind = 'room') FROM devices
-  UNION ALL SELECT 'devices.calculated_rack_fk', 'locations (rack)', calculated_rack_fk,
+  UNION ALL SELECT 'devices.calculated_rack_fk', 'locations (kind rack)', calculated_rack_fk,
          calculated_rack_fk IN (SELECT location_pk FROM locations WHERE kind = 'rack') FROM devices
-  UNION ALL SELECT 'devices.calculated_building_fk', 'locations (building)', calculated_building_fk,
+  UNION ALL SELECT 'devices.calculated_building_fk', 'locations (kind building)', calculated_building_fk,
          calculated_building_fk IN (SELECT location_pk FROM locations WHERE kind = 'building') FROM devices
   UNION ALL SELECT 'models.vendor_fk', 'vendor_catalog', vendor_fk,
          vendor_fk IN (SELECT vendor_pk FROM vendor_catalog) FROM models

@@ -8,6 +8,9 @@ mount before summing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +44,22 @@ def unix_mounts(inv: Inventory) -> DataFrame:
     return kept.select("device_fk", "fstype_name", "capacity", "free_capacity").distinct()
 
 
-def _family_totals(rows: DataFrame, local: Column, remote: Column, mp_type: str) -> DataFrame:
-    """Sums of per-row GB over local and remote rows; only devices with a local row."""
-    cap, free = mb_to_gb(F.col("capacity")), mb_to_gb(F.col("free_capacity"))
+def gb_cut_per_mount(mb: Column) -> Column:
+    """Sum of MB as GB, each mount cut to whole GB before adding."""
+    return F.sum(mb_to_gb(mb))
+
+
+def gb_rounded_once(mb: Column) -> Column:
+    """Sum of MB as GB without loss, rounded to whole GB at the end, halves away from zero."""
+    return F.round(F.sum(mb).cast("decimal(27,4)") * F.lit(Decimal("0.0009765625")))  # 1 / 1024, exactly
+
+
+def _family_totals(rows: DataFrame, local: Column, remote: Column, mp_type: str, in_gb: Callable[[Column], Column]) -> DataFrame:
+    """Sums over local and remote rows; only devices with a local row."""
+    cap, free = F.col("capacity"), F.col("free_capacity")
 
     def total(cond: Column, value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("long")
+        return F.coalesce(in_gb(F.when(cond, value)), F.lit(0)).cast("long")
 
     return (
         rows.filter(F.col("device_fk").isNotNull())
@@ -65,26 +78,26 @@ def _family_totals(rows: DataFrame, local: Column, remote: Column, mp_type: str)
     )
 
 
-def windows_storage(inv: Inventory) -> DataFrame:
+def windows_storage(inv: Inventory, in_gb: Callable[[Column], Column] = gb_cut_per_mount) -> DataFrame:
     """Windows totals: local drives ('X:' with NULL filesystem) and UNC shares with a type."""
     local = F.col("mountpoint").contains(":") & F.col("filesystem").isNull()
     remote = F.col("mountpoint").contains(UNC_PREFIX) & F.col("fstype_name").isNotNull()
-    return _family_totals(windows_mounts(inv), local, remote, "WIN")
+    return _family_totals(windows_mounts(inv), local, remote, "WIN", in_gb)
 
 
-def unix_storage(inv: Inventory) -> DataFrame:
+def unix_storage(inv: Inventory, in_gb: Callable[[Column], Column] = gb_cut_per_mount) -> DataFrame:
     """Non-Windows totals: local filesystem types (or NULL type) and network filesystems."""
     fstype = F.lower(F.col("fstype_name"))
     local = fstype.isin(*LOCAL_FS) | F.col("fstype_name").isNull()
     remote = fstype.isin(*REMOTE_FS)
-    return _family_totals(unix_mounts(inv), local, remote, "NIX")
+    return _family_totals(unix_mounts(inv), local, remote, "NIX", in_gb)
 
 
-def device_storage(inv: Inventory) -> DataFrame:
+def device_storage(inv: Inventory, in_gb: Callable[[Column], Column] = gb_cut_per_mount) -> DataFrame:
     """Both families stacked, with used_gb = local_gb - local_free_gb."""
     return (
-        windows_storage(inv)
-        .unionByName(unix_storage(inv))
+        windows_storage(inv, in_gb)
+        .unionByName(unix_storage(inv, in_gb))
         .withColumn("used_gb", F.col("local_gb") - F.col("local_free_gb"))
     )
 

@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from assetlens.functions.work import work_dir
-from assetlens.operators import anomalies, census, device_types, discovery, duplicates, enrich, network
+from assetlens.operators import anomalies, census, device_types, discovery, duplicates, enrich, history, network
 from assetlens.operators import purchases, quality, software, storage
 from assetlens.plans import report
 from assetlens.sources import jobs
-from assetlens.sources.inventory import Inventory
+from assetlens.sources.inventory import Inventory, read_table
+from assetlens.sources.schemas import MOUNTPOINTS_DECIMAL
 
 
 def _inv(spark: SparkSession, root: str) -> Inventory:
@@ -226,7 +227,30 @@ def device_type_inference(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_fuzzy_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return duplicates.device_fuzzy_duplicates(_inv(spark, root))
+    return duplicates.device_fuzzy_duplicates(_inv(spark, root), read_table(spark, root, "staged_devices"))
+
+
+def baseline_software_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return software.baseline_software_gaps(_inv(spark, root))
+
+
+def building_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.building_chargeback(_inv(spark, root))
+
+
+def device_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that the whole change feed gives, written as a new table."""
+    return history.apply_device_changes(read_table(spark, root, "device_changes"), work_dir(spark, "device-history"))
+
+
+def device_storage_decimal(spark: SparkSession, root: str) -> DataFrame:
+    """Storage totals from capacities with fractions of a MB, rounded only as totals."""
+    inv = Inventory.load(spark, root, schemas={"mountpoints": MOUNTPOINTS_DECIMAL})
+    return storage.device_storage(inv, storage.gb_rounded_once)
+
+
+def spf_policy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return network.spf_policy_coverage(_inv(spark, root))
 
 
 def mount_anomalies(spark: SparkSession, root: str) -> DataFrame:

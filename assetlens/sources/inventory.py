@@ -14,9 +14,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assetlens.functions import files, latest_per_key
-from assetlens.sources.schemas import RAW_TABLES, check_schema
+from assetlens.sources.schemas import FEED_TABLES, RAW_TABLES, check_schema
 
 
 def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
@@ -25,13 +26,13 @@ def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return candidate if files.exists(spark, candidate) else files.join(root, name)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema; fail on a missing column or wrong type.
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Read one raw table with its declared schema (or ``schema``); fail on a missing column or wrong type.
 
     The stored schema comes from file metadata only (no data is scanned). The
     declared columns are then selected, so extra stored columns are ignored.
     """
-    declared = RAW_TABLES[name]
+    declared = schema or (RAW_TABLES | FEED_TABLES)[name]
     path = table_path(spark, root, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -49,15 +50,15 @@ class LazyTables(Mapping):
     A job that touches two tables pays for opening two, not all twelve.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self._spark, self._root, self._fmt = spark, root, fmt
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", schemas: Mapping[str, StructType] | None = None):
+        self._spark, self._root, self._fmt, self._schemas = spark, root, fmt, schemas or {}
         self._loaded: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in RAW_TABLES:
             raise KeyError(name)
         if name not in self._loaded:
-            self._loaded[name] = read_table(self._spark, self._root, name, self._fmt)
+            self._loaded[name] = read_table(self._spark, self._root, name, self._fmt, self._schemas.get(name))
         return self._loaded[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -77,9 +78,14 @@ class Inventory:
         self.tables = tables
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Inventory":
-        """The inventory under ``root``; each table is opened and checked when first used."""
-        return cls(LazyTables(spark, root, fmt))
+    def load(
+        cls, spark: SparkSession, root: str, fmt: str = "parquet", schemas: Mapping[str, StructType] | None = None
+    ) -> "Inventory":
+        """The inventory under ``root``; each table is opened and checked when first used.
+
+        ``schemas`` replaces the declared schema of single tables.
+        """
+        return cls(LazyTables(spark, root, fmt, schemas))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Inventory":

@@ -110,6 +110,24 @@ RAW_TABLES: dict[str, T.StructType] = {
     "locations": LOCATIONS,
 }
 
+#: Mounts whose capacities keep fractions of a MB.
+MOUNTPOINTS_DECIMAL = T.StructType([
+    T.StructField(f.name, T.DecimalType(23, 4) if f.name in ("capacity", "free_capacity") else f.dataType)
+    for f in MOUNTPOINTS.fields
+])
+
+STAGED_DEVICES = _schema(
+    ("device_pk", _B), ("name", _S), ("serial_no", _S), ("addresses", T.ArrayType(_S)), ("discovered_at", _TS),
+)
+
+DEVICE_CHANGES = _schema(
+    ("change_pk", _B), ("device_fk", _B), ("op", _S), ("changed_at", _TS), ("name", _S), ("service_level", _S),
+    ("in_service", _BOOL), ("os_fk", _B), ("os_version", _S), ("calculated_rack_fk", _B),
+)
+
+#: Discovery feeds that the report does not read.
+FEED_TABLES: dict[str, T.StructType] = {"staged_devices": STAGED_DEVICES, "device_changes": DEVICE_CHANGES}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -125,6 +143,8 @@ def _same_type(declared: T.DataType, found: T.DataType) -> bool:
         )
     if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
         return _same_type(declared.elementType, found.elementType)
+    if declared == MOUNTPOINTS_DECIMAL["capacity"].dataType:  # whole and fractional MB both fit
+        return isinstance(found, T.LongType) or isinstance(found, T.DecimalType) and found.scale <= 4 and found.precision - found.scale <= 19
     return declared == found
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assetlens.operators import anomalies, duplicates, software
 from assetlens.sources.inventory import Inventory
-from assetlens.sources.schemas import COMPONENTS, DEVICE_RESOURCES, DEVICES, IP_ADDRESSES, MOUNTPOINTS
+from assetlens.sources.schemas import COMPONENTS, DEVICE_RESOURCES, DEVICES, IP_ADDRESSES, MOUNTPOINTS, STAGED_DEVICES
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -18,28 +18,24 @@ def _devices(spark, rows):
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], DEVICES)
 
 
-def test_fuzzy_duplicates_need_a_name_and_one_more_fact(spark):
-    # Made-up device records for the test: 1 and 2 are one machine entered twice, 3 shares only
-    # a service address with them, 4 and 5 share a name but nothing else.
+def test_fuzzy_duplicates_agree_on_two_facts(spark):
+    # Made-up device records for the test: 1, 2 and 10 are one machine under varied names, serials and
+    # addresses; 3 and 4 share only the service address with it; 5 and 6 share a name and nothing else.
     devices = _devices(spark, [
-        dict(device_pk=1, name="web01.corp.example", serial_no=" ab-12 "),
-        dict(device_pk=2, name="WEB01", serial_no="AB12"),
+        dict(device_pk=1, name="web01.corp.example", serial_no=" ab12 "),
+        dict(device_pk=2, name="WEBO1", serial_no="00AB12"),
         dict(device_pk=3, name="db07", serial_no="zz9"),
-        dict(device_pk=4, name="app", serial_no="s4"),
-        dict(device_pk=5, name="App", serial_no="s5"),
-        dict(device_pk=6, name="web-01", serial_no=None),
+        dict(device_pk=4, name="", serial_no="000"),
+        dict(device_pk=5, name="app", serial_no="s4"),
+        dict(device_pk=6, name="App", serial_no=None),
     ])
-    ips = spark.createDataFrame([
-        (1, 1, "192.0.2.10", "eth0", T0), (2, 2, "192.0.2.10", "eth0", T0), (3, 3, "192.0.2.10", "eth0", T0),
-        (4, 6, "10.1.1.6/24", "eth0", T0), (5, 1, "10.1.1.6", "eth1", T0),
-    ], IP_ADDRESSES)
+    ips = spark.createDataFrame([(pk, pk, "192.0.2.10", "eth0", T0) for pk in range(1, 7)] + [(7, 1, "10.1.1.6/24", "eth1", T0)], IP_ADDRESSES)
+    staged = spark.createDataFrame([
+        (10, "eb01", None, ["10.1.1.6", "127.0.0.1", None], T0), (11, None, None, None, T0), (12, "", "0", ["192.0.2.10"], T0),
+    ], STAGED_DEVICES)
     inv = Inventory.from_frames(spark, {"devices": devices, "ip_addresses": ips})
-    got = {r.device_pk: (r.cluster_id, r.cluster_size, tuple(r.evidence)) for r in duplicates.device_fuzzy_duplicates(inv).collect()}
-    assert got == {
-        1: (1, 3, ("address", "serial")),
-        2: (1, 3, ("address", "serial")),
-        6: (1, 3, ("address",)),
-    }
+    found = duplicates.device_fuzzy_duplicates(inv, staged)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, True, True, 0), (1, 10, True, False, 1)}
 
 
 def test_mount_anomalies_flag_the_odd_mounts(spark):

@@ -7,7 +7,7 @@ import pytest
 
 from assetlens.plans import building_blocks, queries
 from assetlens.plans.oracles import reference_sql
-from assetlens.sources.schemas import RAW_TABLES
+from assetlens.sources.schemas import FEED_TABLES, RAW_TABLES
 from rowsets import diff, rowset
 
 SQL = reference_sql()
@@ -15,7 +15,7 @@ SQL = reference_sql()
 
 def _duck(root: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *FEED_TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
