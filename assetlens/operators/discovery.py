@@ -42,7 +42,7 @@ def child_counts(inv: Inventory) -> DataFrame:
         comp.filter(F.col("kind").isin(*kinds)).select(
             "device_fk", F.col("kind").alias("tag"), F.lit(False).alias("local")
         ),
-        inv.mounts.filter(F.col("device_fk").isNotNull()).select(
+        inv.mounts_with("device_fk", "fstype_name", "filesystem").filter(F.col("device_fk").isNotNull()).select(
             "device_fk",
             F.lit("mount").alias("tag"),
             F.coalesce(is_local_disk(F.col("fstype_name"), F.col("filesystem")), F.lit(False)).alias(
@@ -79,7 +79,7 @@ def discovery_counts(inv: Inventory) -> DataFrame:
 def local_disk_count(inv: Inventory) -> DataFrame:
     """Per device, mounts that are neither network filesystems nor UNC shares; 0 when none."""
     local = (
-        inv.mounts.filter(
+        inv.mounts_with("device_fk", "fstype_name", "filesystem").filter(
             F.col("device_fk").isNotNull()
             & F.coalesce(is_local_disk(F.col("fstype_name"), F.col("filesystem")), F.lit(False))
         )
@@ -106,7 +106,7 @@ def network_shares(inv: Inventory) -> DataFrame:
 def mount_points(inv: Inventory) -> DataFrame:
     """Per device with mounts: its distinct filesystem sources, sorted and joined with ' | '."""
     return (
-        inv.mounts.filter(F.col("device_fk").isNotNull())
+        inv.mounts_with("device_fk", "filesystem").filter(F.col("device_fk").isNotNull())
         .groupBy("device_fk")
         .agg(sorted_distinct_list(F.col("filesystem")).alias("mount_points"))
     )

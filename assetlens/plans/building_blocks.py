@@ -158,7 +158,7 @@ def agg_count(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_sum(spark: SparkSession, root: str) -> DataFrame:
     """Whole GB of current mounts per device, truncated per mount; NULL when all capacities are."""
-    m = _inv(spark, root).mounts.filter(F.col("device_fk").isNotNull())
+    m = _inv(spark, root).mounts_with("device_fk", "capacity").filter(F.col("device_fk").isNotNull())
     return m.groupBy("device_fk").agg(F.sum(mb_to_gb(F.col("capacity"))).cast("long").alias("capacity_gb"))
 
 
@@ -170,7 +170,7 @@ def agg_string(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_distinct_then_string(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (device, filesystem) pairs first, then one sorted ' | ' list per device."""
-    pairs = _inv(spark, root).mounts.filter(F.col("device_fk").isNotNull()).select("device_fk", "filesystem").distinct()
+    pairs = _inv(spark, root).mounts_with("device_fk", "filesystem").filter(F.col("device_fk").isNotNull()).select("device_fk", "filesystem").distinct()
     return pairs.groupBy("device_fk").agg(sorted_list(F.col("filesystem"), LIST_SEP).alias("mount_points"))
 
 

@@ -171,6 +171,12 @@ class Inventory:
         """
         return current_mounts(self.mountpoints)
 
+    def mounts_with(self, *columns: str) -> DataFrame:
+        """Current mounts with some of their columns, so that a scan and its shuffle carry no others."""
+        if "mounts" in self.__dict__:  # already derived
+            return self.mounts.select("mountpoint_pk", *columns)
+        return current_mounts(self.mountpoints.select(*dict.fromkeys(("mountpoint_pk", *MOUNT_ORDER, *columns))))
+
     @cached_property
     def components(self) -> DataFrame:
         """The discovery feed with replays removed: one row per component_pk."""

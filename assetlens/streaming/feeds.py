@@ -207,16 +207,22 @@ LATENESS = "3 days 1 hour"  # rows arrive up to three days late; one hour of mar
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
-    """Add ``event_time``: ``changed`` as a TIMESTAMP (watermarks need one; UTC wall time kept)."""
-    return records.withColumn("event_time", F.col("changed").cast("timestamp"))
+    """Add ``event_time``: ``changed`` as a TIMESTAMP, which watermarks need.
+
+    ``changed`` is UTC. It is converted by its distance from the epoch, so the
+    session's time zone and its clock changes play no part.
+    """
+    seconds = "cast(cast(changed - TIMESTAMP_NTZ'1970-01-01 00:00:00' as interval second) as decimal(18, 6))"
+    return records.withColumn("event_time", F.expr(f"timestamp_micros(cast({seconds} * 1000000 as bigint))"))
 
 
 def hourly_changes(records: DataFrame) -> DataFrame:
     """Changes per (hour, type) of DNS records carrying ``event_time`` (stream or batch)."""
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(w.start))")
     return (
         records.groupBy(F.window("event_time", "1 hour").alias("w"), "type")
         .agg(F.count(F.lit(1)).alias("changes"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "type", "changes")
+        .select(start.alias("window_start"), "type", "changes")
     )
 
 
@@ -245,7 +251,7 @@ def stream_dns_changes_hourly(spark: SparkSession, feed_dir: str, table: str, ch
     rows = with_event_time(spark.read.schema(DNS_RECORDS).parquet(feed_dir))
     if newest is None:
         return hourly_changes(rows)
-    after = F.lit(newest).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    after = F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
     return closed.unionByName(hourly_changes(rows.filter(F.col("changed") >= after)))
 
 

@@ -31,3 +31,13 @@ def test_storage_scan_reads_only_needed_columns(spark, sf0001):
 def test_lookup_filters_reach_the_scan(spark, sf0001):
     plan = _plan(queries.device_location(spark, sf0001))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,room)" in plan or "EqualTo(kind,room)" in plan
+
+
+def test_mount_scan_carries_only_what_the_count_uses(spark, sf0001):
+    plan = _plan(queries.local_disk_count(spark, sf0001))
+    (scan,) = [line for line in plan.splitlines() if "FileScan parquet" in line and "mountpoint_pk" in line]
+    assert "capacity#" in scan and "label" not in scan and "mountpoint#" not in scan
+
+
+def test_kind_filter_reaches_the_component_scan(spark, sf0001):
+    assert "EqualTo(kind,software)" in _plan(queries.software_census(spark, sf0001))
