@@ -22,6 +22,7 @@ Shingles and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import merge
@@ -39,7 +40,8 @@ from assetlens.operators.quality import connected_components
 SHINGLE = 5
 #: Least similarity: PERCENT * union <= 100 * intersection.
 PERCENT = 75
-COUNTERS = 1 << 21
+#: Shingle counters, one byte each; beyond 255 a shingle is simply common.
+COUNTERS = 1 << 24
 SLICES = 128
 #: Documents in a piece of a block; a task holds two pieces at most.
 PIECE = 4000
@@ -172,7 +174,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             rows = []
             for at in range(0, len(batch), 1000):
                 sets = [shingles(text) for text in batch["text"].iloc[at : at + 1000]]
-                counts += np.bincount((np.concatenate(sets) % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.int32)
+                np.add.at(counts, (np.concatenate(sets) % COUNTERS).astype(np.int64), 1)
                 rows += [(len(tokens), set_hash(tokens) if len(tokens) else None) for tokens in sets]
             sizes, vertices = zip(*rows, strict=True) if rows else ((), ())
             # straight to a nullable integer: by way of a float a hash would lose its last digits
@@ -180,7 +182,8 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             yield out.assign(doc_id=batch["doc_id"].to_numpy(), slice=None, counts=None)
         for number, part in enumerate(np.split(counts, SLICES)):
             if part.any():
-                yield pd.DataFrame({"n_shingles": [None], "vertex": [None], "doc_id": [None], "slice": [number], "counts": [part.tobytes()]})
+                packed = zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)
+                yield pd.DataFrame({"n_shingles": [None], "vertex": [None], "doc_id": [None], "slice": [number], "counts": [packed]})
 
     return docs.select("doc_id", "text").mapInPandas(describe, "n_shingles bigint, vertex bigint, doc_id bigint, slice int, counts binary")
 
@@ -191,14 +194,14 @@ def shingle_counters(described: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch["slice"], batch["counts"], strict=True):
-                total[number] = total.get(number, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        most = np.iinfo(np.int32).max
-        yield pd.DataFrame({"slice": list(total), "counts": [np.minimum(part, most).astype(np.int32).tobytes() for part in total.values()]})
+                added = total.get(number, 0) + np.frombuffer(zlib.decompress(counts), np.uint8).astype(np.int32)
+                total[number] = np.minimum(added, 255)
+        yield pd.DataFrame({"slice": list(total), "counts": [part.astype(np.uint8).tobytes() for part in total.values()]})
 
     parts = described.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary")
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int32)
+    counts = np.zeros((SLICES, COUNTERS // SLICES), np.uint8)
     for number, part in parts.collect():  # SLICES rows of fixed size
-        counts[number] = np.frombuffer(part, np.int32)
+        counts[number] = np.frombuffer(part, np.uint8)
     return counts.ravel()
 
 
