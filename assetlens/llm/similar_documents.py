@@ -43,8 +43,8 @@ PERCENT = 75
 #: Shingle counters, one byte each; beyond 255 a shingle is simply common.
 COUNTERS = 1 << 24
 SLICES = 128
-#: Documents in a piece of a block; a task holds two pieces at most.
-PIECE = 4000
+#: Shingles in a piece of a block, unless one text has more; a task holds two pieces at most.
+PIECE = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -239,14 +239,14 @@ def candidate_links(docs: DataFrame, counters: np.ndarray) -> DataFrame:
 def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> DataFrame:
     """(v, u) for vertices linked by similarity: a forest for each task."""
     named = described.filter("vertex is not null").groupBy("vertex").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    counted = blocks.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    members = blocks.join(counted, "label").join(named, blocks["v"] == named["vertex"])
+    members = materialize(blocks.join(named, blocks["v"] == named["vertex"]).select("doc_id", "vertex", "label", "size"), "block-members")
+    members = members.join(members.groupBy("label").agg(F.sum("size").alias("n")), "label")
     # Similar sets are at most a third apart in size. A large block is cut into bands of that width,
     # and a band's task also takes the next band; small blocks have one band.
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.34))).cast("int")
     bands = F.when(F.col("n") > PIECE, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
-    members = members.select("doc_id", "vertex", "label", F.explode(bands).alias("band"))
-    counted = members.groupBy("label", "band").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"))
+    members = members.select("doc_id", "vertex", "label", "size", F.explode(bands).alias("band"))
+    counted = members.groupBy("label", "band").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
     members = members.join(counted, ["label", "band"])
     piece = F.pmod(F.xxhash64("vertex"), F.col("pieces")).cast("int")
     # piece i meets every piece j in the task (smaller, larger)
