@@ -44,7 +44,7 @@ PERCENT = 75
 COUNTERS = 1 << 24
 SLICES = 128
 #: Shingles in a piece of a block, unless one text has more; a task holds two pieces at most.
-PIECE = 2_000_000
+PIECE = 4_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,8 +107,9 @@ def link_block(sets: list[np.ndarray]) -> list[int]:
     """For each set, the place of the first set of its component, by links inside the block."""
     forest = Forest(len(sets))
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     terms, place = np.unique(np.concatenate(sets), return_inverse=True)
+    place = place.astype(np.int32)
 
     # Copies with small edits gather around one text: link what is similar to the most typical sets first.
     typical = np.bincount(owner, np.bincount(place)[place], len(sets)) / sizes
