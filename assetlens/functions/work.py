@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; on a local session without one, a fresh private folder."""
@@ -58,8 +60,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Unlike an RDD checkpoint, later readers of the table get column pruning,
     filter pushdown and compressed columnar scans; like it, the lineage is cut
-    at the table.
+    at the table. Shuffle files behind the table are of no more use and are
+    removed, so a job of many steps needs the disk of its largest step.
     """
-    path = work_dir(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name) + "/table"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
