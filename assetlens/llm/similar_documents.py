@@ -12,8 +12,9 @@ Equal sets are one vertex from the start. The rest runs in three steps:
 2. Search. Each block is an inverted index in one task. A document looks for
    partners by a T-occurrence search: it merges its short lists with a heap,
    keeps what occurs often enough, and probes its long lists by binary search
-   (DivideSkip). Large blocks are cut by set size and then into pieces, and every
-   two pieces meet in a task of their own.
+   (DivideSkip). Large blocks are first split by the same search within parts of
+   the shingles. What stays large is cut by set size and then into pieces, and
+   every two pieces meet in a task of their own.
 3. Components. The links found form a forest per task; connected components
    over all of them give each document the smallest id it is linked to.
 
@@ -30,7 +31,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions.work import materialize
@@ -45,6 +46,8 @@ COUNTERS = 1 << 24
 SLICES = 128
 #: Shingles in a piece of a block, unless one text has more; a task holds two pieces at most.
 PIECE = 4_000_000
+#: Parts into which the shingles of a large block are dealt at most; with few shingles to a part, blocks stay large.
+PARTS = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -237,16 +240,36 @@ def candidate_links(docs: DataFrame, counters: np.ndarray) -> DataFrame:
     return found.select("v", F.when(F.col("linked"), F.col("token")).otherwise(hub).alias("u")).filter("v != u").distinct()
 
 
-def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(v, u) for vertices linked by similarity: a forest for each task."""
+def block_members(described: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(doc_id, vertex, label, size, n): a document for each vertex, its block, and the shingles of both."""
     named = described.filter("vertex is not null").groupBy("vertex").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     members = materialize(blocks.join(named, blocks["v"] == named["vertex"]).select("doc_id", "vertex", "label", "size"), "block-members")
-    members = members.join(members.groupBy("label").agg(F.sum("size").alias("n")), "label")
+    return members.join(members.groupBy("label").agg(F.sum("size").alias("n")), "label")
+
+
+def split_blocks(docs: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with every large block replaced by smaller ones that still hold all its similar pairs.
+
+    Shingles are dealt into parts by their hash. Two sets that overlap by 75 %
+    do so in at least one part, so the links found within parts, each a
+    fraction of the data, close the smaller blocks.
+    """
+    large = members.filter(F.col("n") > PIECE)
+    if large.isEmpty():
+        return members
+    parts = F.least(F.ceil(F.col("n") / PIECE), F.lit(PARTS)).cast("int")
+    blocks = connected_components(similar_links(docs, large, parts))
+    return members.filter(F.col("n") <= PIECE).unionByName(block_members(described, blocks))
+
+
+def similar_links(docs: DataFrame, members: DataFrame, parts: Column) -> DataFrame:
+    """(v, u) for vertices of a block that are similar in one of ``parts`` parts of their shingles: a forest for each task."""
+    members = members.withColumn("parts", parts).withColumn("size", F.col("size") / F.col("parts"))
     # Similar sets are at most a third apart in size. A large block is cut into bands of that width,
     # and a band's task also takes the next band; small blocks have one band.
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.34))).cast("int")
-    bands = F.when(F.col("n") > PIECE, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
-    members = members.select("doc_id", "vertex", "label", "size", F.explode(bands).alias("band"))
+    band = F.floor(F.log("size") / F.log(F.lit(1.34))).cast("int")
+    bands = F.when(F.col("n") > PIECE * F.col("parts"), F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
+    members = members.select("doc_id", "vertex", "label", "size", "parts", F.explode(bands).alias("band"))
     counted = members.groupBy("label", "band").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
     members = members.join(counted, ["label", "band"])
     piece = F.pmod(F.xxhash64("vertex"), F.col("pieces")).cast("int")
@@ -255,8 +278,8 @@ def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> D
         F.sequence(F.lit(0), F.col("pieces") - 1),
         lambda j: F.struct(F.col("band"), F.least(piece, j).alias("a"), F.greatest(piece, j).alias("b")),
     )
-    members = members.select("doc_id", "vertex", "label", pairs.alias("pairs"))
-    members = members.groupBy("doc_id", "vertex", "label").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+    members = members.select("doc_id", "vertex", "label", "parts", pairs.alias("pairs"))
+    members = members.groupBy("doc_id", "vertex", "label", "parts").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
     texts = docs.select(F.col("doc_id").alias("own_id"), "text").join(members, F.col("own_id").eqNullSafe(F.col("doc_id")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,11 +287,13 @@ def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> D
             tokens = [shingles(text) for text in batch["text"]]
             # rows that repeat an id with another text are not the vertex's own
             own = [len(t) > 0 and set_hash(t) == v for t, v in zip(tokens, batch["vertex"], strict=True)]
-            yield batch[["vertex", "label", "pairs"]].assign(tokens=[t.tobytes() for t in tokens])[own]
+            dealt = [[t[t % n == k].tobytes() for k in range(n)] for t, n in zip(tokens, batch["parts"].astype("uint64"), strict=True)]
+            yield batch[["vertex", "label", "pairs"]].assign(tokens=dealt)[own]
 
-    sets = texts.select("text", "vertex", "label", "pairs").mapInPandas(
-        cut, "vertex bigint, label bigint, pairs array<struct<band:int,a:int,b:int>>, tokens binary"
-    ).select("vertex", "label", "tokens", F.explode("pairs").alias("pair"))
+    sets = texts.select("text", "vertex", "label", "parts", "pairs").mapInPandas(
+        cut, "vertex bigint, label bigint, pairs array<struct<band:int,a:int,b:int>>, tokens array<binary>"
+    ).select("vertex", "label", "pairs", F.posexplode("tokens").alias("part", "tokens")).filter(F.length("tokens") > 0)
+    sets = sets.select("vertex", "label", "part", "tokens", F.explode("pairs").alias("pair"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, key = {}, None
@@ -289,8 +314,8 @@ def similar_links(docs: DataFrame, described: DataFrame, blocks: DataFrame) -> D
         if len(block) > 1:
             yield links()
 
-    tasks = ["label", "band", "a", "b"]
-    rows = sets.select("vertex", "label", "pair.*", "tokens")
+    tasks = ["label", "part", "band", "a", "b"]
+    rows = sets.select("vertex", *tasks[:2], "pair.*", "tokens")
     return rows.repartition(*tasks).sortWithinPartitions(*tasks).mapInPandas(search, "v bigint, u bigint")
 
 
@@ -304,7 +329,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     described = materialize(describe_sets(docs), "shingle-sets")
     rows = described.filter("slice is null").select("doc_id", "n_shingles", "vertex")
     blocks = connected_components(candidate_links(docs, shingle_counters(described)))
-    links = materialize(similar_links(docs, rows, blocks), "similar-links")
+    members = split_blocks(docs, rows, block_members(rows, blocks))
+    links = materialize(similar_links(docs, members, F.lit(1)), "similar-links")
     roots = connected_components(links).select(F.col("v").alias("vertex"), F.col("label").alias("root"))
     grouped = rows.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
