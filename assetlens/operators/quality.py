@@ -158,12 +158,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(v, label): smallest vertex of each vertex's component, for vertices with an edge.
 
     Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label, until no label changes. Rounds grow with the logarithm of component
+    the smallest label among itself and its neighbours, passes it on to the
+    vertex it was labelled with, then takes the label of its label, until no
+    label changes. Rounds grow with the logarithm of component
     diameter in practice. Each round is written as a table, so lineage stays
     one round deep and the next round is planned by the table's true size.
     """
-    und = edges.select("v", "u").unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u"))).distinct()
+    # both directions from one pass over the edges, which may be costly to compute
+    back = F.struct(F.col("u").alias("v"), F.col("v").alias("u"))
+    und = edges.select(F.inline(F.array(F.struct("v", "u"), back))).distinct()
     und = materialize(und, "component-edges")
     labels = materialize(und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")), "component-labels")
 
@@ -177,7 +180,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbour_min = und.join(labels.select(F.col("v").alias("u"), F.col("label").alias("nl")), "u").groupBy("v").agg(
             F.min("nl").alias("nl")
         )
-        step = labels.join(neighbour_min, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        # what a vertex learns also goes to the vertex it is labelled with, so whole groups join in one round
+        learnt = F.least("label", F.coalesce("nl", "label")).alias("learnt")
+        heard = F.array(F.struct("v", learnt), F.struct(F.col("label").alias("v"), learnt))
+        step = labels.join(neighbour_min, "v", "left").select(F.inline(heard)).groupBy("v").agg(F.min("learnt").alias("label"))
         jumped = step.join(
             step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
