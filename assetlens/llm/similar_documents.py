@@ -10,9 +10,9 @@ Equal sets are one vertex from the start. The rest runs in three steps:
    from a table of counters of fixed size over all documents; any order gives
    the same result, a good one gives small blocks.
 2. Search. Each block is an inverted index in one task. A document looks for
-   partners by a T-occurrence search: it merges its short lists with a heap,
-   keeps what occurs often enough, and probes its long lists by binary search
-   (DivideSkip). Large blocks are first split by the same search within parts of
+   all its partners by a T-occurrence search: it merges its short lists, keeps
+   what occurs often enough, and looks that up in its long lists (DivideSkip).
+   Every linked pair is counted once. Large blocks are first split by the same search within parts of
    the shingles. What stays large is cut by set size and then into pieces, and
    every two pieces meet in a task of their own.
 3. Components. The links found form a forest per task; connected components
@@ -24,10 +24,7 @@ Shingles and sets are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -48,6 +45,8 @@ SLICES = 128
 PIECE = 4_000_000
 #: Parts into which the shingles of a large block are dealt at most; with few shingles to a part, blocks stay large.
 PARTS = 16
+#: Mean length from which long lists are probed by binary search; shorter ones are read through in less time.
+PROBED = 4000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,9 +76,9 @@ def set_hash(tokens: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(tokens.tobytes())).astype(np.int64))
 
 
-def needed(size: int, other: int) -> int:
-    """The least overlap of two sets of these sizes that links them."""
-    return -(-PERCENT * (size + other) // (100 + PERCENT))
+def needed(size: int, others: np.ndarray) -> np.ndarray:
+    """The least overlap that links a set of this size to sets of the other sizes."""
+    return -(-PERCENT * (size + others) // (100 + PERCENT))
 
 
 def prefix(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
@@ -90,84 +89,123 @@ def prefix(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 class Forest:
-    """Union-find over positions."""
+    """Union-find over positions; the root of a component is its smallest position."""
 
     def __init__(self, size: int):
-        self.parent = list(range(size))
+        self.parent = np.arange(size)
 
     def root(self, x: int) -> int:
         while self.parent[x] != x:
             self.parent[x] = self.parent[self.parent[x]]
-            x = self.parent[x]
+            x = int(self.parent[x])
         return x
 
-    def link(self, a: int, b: int) -> None:
-        a, b = self.root(a), self.root(b)
-        self.parent[max(a, b)] = min(a, b)
+    def link(self, places: np.ndarray) -> None:
+        """Join the components of all ``places``."""
+        roots = [self.root(x) for x in np.unique(self.parent[places]).tolist()]
+        self.parent[roots] = self.parent[places] = min(roots)
+
+
+class Index:
+    """The inverted lists of a block: for each shingle, the places of the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(self.sizes)
+        self.owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
+        self.term = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        self.members = self.owner[np.argsort(self.term, kind="stable")]
+        self.lengths = np.bincount(self.term)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def terms(self, place: int) -> np.ndarray:
+        return self.term[self.ends[place] - self.sizes[place] : self.ends[place]]
+
+    def lists(self, terms: np.ndarray) -> list[np.ndarray]:
+        starts = self.starts[terms]
+        return [self.members[a:b] for a, b in zip(starts.tolist(), (starts + self.lengths[terms]).tolist(), strict=True)]
+
+    def similar(self, query: int) -> np.ndarray:
+        """Places of all other sets that are similar to the one at ``query``.
+
+        A similar set is on at least T = 75 % of the lists. With the T - 1 longest
+        put aside, it must still be on one of the others, which are merged; what
+        they hold is then looked up in the long lists.
+        """
+        terms = self.terms(query)
+        size, lengths = len(terms), self.lengths[terms]
+        least = -(-PERCENT * size // 100)
+        if np.count_nonzero(lengths > 1) < least:
+            return np.zeros(0, np.int64)
+        terms = terms[np.argsort(lengths, kind="stable")]
+        short, long = terms[: size - least + 1], terms[size - least + 1 :]
+        short = short[self.lengths[short] > 1]
+        if not len(short):
+            return np.zeros(0, np.int64)
+        found, count = np.unique(np.concatenate(self.lists(short)), return_counts=True)
+        target = needed(size, self.sizes[found])
+
+        def open_ones(left: int) -> np.ndarray:
+            return np.flatnonzero((count + left >= target) & (np.minimum(size, self.sizes[found]) >= target) & (found != query))
+
+        keep = open_ones(len(long))
+        found, count, target = found[keep], count[keep], target[keep]
+        if len(found) and len(long):
+            if self.lengths[long].sum() < PROBED * len(long):
+                count += np.bincount(np.concatenate(self.lists(long)), minlength=len(self.sizes))[found]
+            else:
+                for left, entries in zip(range(len(long) - 1, -1, -1), self.lists(long), strict=True):
+                    at = np.searchsorted(entries, found)
+                    count += entries[np.minimum(at, len(entries) - 1)] == found
+                    keep = open_ones(left)
+                    found, count, target = found[keep], count[keep], target[keep]
+        return found[count >= target]
 
 
 def link_block(sets: list[np.ndarray]) -> list[int]:
     """For each set, the place of the first set of its component, by links inside the block."""
-    forest = Forest(len(sets))
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-    terms, place = np.unique(np.concatenate(sets), return_inverse=True)
-    place = place.astype(np.int32)
+    forest, index = Forest(len(sets)), Index(sets)
+    sizes, owner = index.sizes, index.owner
 
     # Copies with small edits gather around one text: link what is similar to the most typical sets first.
-    typical = np.bincount(owner, np.bincount(place)[place], len(sets)) / sizes
+    typical = np.bincount(owner, index.lengths[index.term], len(sets)) / sizes
     alone = np.ones(len(sets), bool)
     for _ in range(4):
         if alone.sum() < 3:
             break
         pivot = int(np.argmax(np.where(alone, typical, -1)))
-        own = np.zeros(len(terms), bool)
-        own[place[owner == pivot]] = True
-        overlap = np.bincount(owner, own[place], len(sets)).astype(np.int64)
+        own = np.zeros(len(index.lengths), bool)
+        own[index.terms(pivot)] = True
+        overlap = np.bincount(owner, own[index.term], len(sets)).astype(np.int64)
         similar = np.flatnonzero(100 * overlap >= PERCENT * (sizes + sizes[pivot] - overlap))
-        for other in similar:
-            forest.link(pivot, int(other))
+        forest.link(similar)
         alone[similar] = False
-        alone[pivot] = False
 
     roots = np.array([forest.root(i) for i in range(len(sets))])
     largest = np.bincount(roots).argmax()
-    queries = np.flatnonzero(roots != largest)
-    if len(queries):
-        by_term = np.argsort(place, kind="stable")
-        starts = np.searchsorted(place[by_term], np.arange(len(terms) + 1))
-        members = owner[by_term]
-        ends = np.cumsum(sizes)
-        for query in queries.tolist():
-            lists = [members[starts[t] : starts[t + 1]] for t in place[ends[query] - sizes[query] : ends[query]]]
-            for other in occurring(lists, query, sizes, forest):
-                forest.link(query, other)
+    for query in np.flatnonzero(roots != largest).tolist():
+        forest.link(np.append(index.similar(query), query))
     return [forest.root(i) for i in range(len(sets))]
 
 
-def occurring(lists: list[np.ndarray], query: int, sizes: np.ndarray, forest: Forest) -> Iterator[int]:
-    """Sets outside the query's component that are similar to it, by the inverted lists of its shingles.
+def count_links(sets: list[np.ndarray], copies: np.ndarray, piece: np.ndarray, home: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The first set of each set's component, and how many documents with similar sets each one has.
 
-    A similar set is on at least T = 75 % of the lists. With the T - 1 longest
-    put aside, it must still be on one of the others, which are merged; what
-    they hold is then looked up in the long lists.
+    Every similar pair is counted, in one task only: the pairs between the two
+    pieces where the task has two, otherwise those within its piece, and of
+    them the pairs with a set whose ``home`` is the task's band.
     """
-    size = len(lists)
-    lists = sorted(lists, key=len)
-    least = -(-PERCENT * size // 100)
-    short, long = lists[: size - least + 1], lists[size - least + 1 :]
-    for other, run in groupby(merge(*(entries.tolist() for entries in short if len(entries) > 1))):
-        target = needed(size, int(sizes[other]))
-        if other == query or forest.root(other) == forest.root(query) or min(size, sizes[other]) < target:
-            continue
-        count = sum(1 for _ in run)
-        for left, entries in zip(range(len(long), 0, -1), long, strict=True):
-            if count >= target or count + left < target:
-                break
-            at = bisect_left(entries, other)
-            count += at < len(entries) and entries[at] == other
-        if count >= target:
-            yield other
+    forest, index = Forest(len(sets)), Index(sets)
+    links = np.zeros(len(sets), np.int64)
+    one_piece = piece.min() == piece.max()
+    for query in np.flatnonzero(piece == piece.min()).tolist():
+        others = index.similar(query)
+        others = others[(others > query if one_piece else piece[others] != piece[query]) & (home[others] | home[query])]
+        if len(others):
+            links[query] += copies[others].sum()
+            links[others] += copies[query]
+            forest.link(np.append(others, query))
+    return [forest.root(i) for i in range(len(sets))], links
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -241,9 +279,11 @@ def candidate_links(docs: DataFrame, counters: np.ndarray) -> DataFrame:
 
 
 def block_members(described: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(doc_id, vertex, label, size, n): a document for each vertex, its block, and the shingles of both."""
-    named = described.filter("vertex is not null").groupBy("vertex").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    members = materialize(blocks.join(named, blocks["v"] == named["vertex"]).select("doc_id", "vertex", "label", "size"), "block-members")
+    """(doc_id, vertex, label, size, copies, n): a document for each vertex, how many share it, its block, and the shingles of both."""
+    named = described.filter("vertex is not null").groupBy("vertex").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.count(F.lit(1)).alias("copies")
+    )
+    members = materialize(blocks.join(named, blocks["v"] == named["vertex"]).select("doc_id", "vertex", "label", "size", "copies"), "block-members")
     return members.join(members.groupBy("label").agg(F.sum("size").alias("n")), "label")
 
 
@@ -258,28 +298,36 @@ def split_blocks(docs: DataFrame, described: DataFrame, members: DataFrame) -> D
     if large.isEmpty():
         return members
     parts = F.least(F.ceil(F.col("n") / PIECE), F.lit(PARTS)).cast("int")
-    blocks = connected_components(similar_links(docs, large, parts))
+    blocks = connected_components(similar_links(docs, large, parts).select("v", "u"))
     return members.filter(F.col("n") <= PIECE).unionByName(block_members(described, blocks))
 
 
-def similar_links(docs: DataFrame, members: DataFrame, parts: Column) -> DataFrame:
-    """(v, u) for vertices of a block that are similar in one of ``parts`` parts of their shingles: a forest for each task."""
+def similar_links(docs: DataFrame, members: DataFrame, parts: Column | None = None) -> DataFrame:
+    """(v, u, n) for the similar vertices of each block: a forest for each task, and the documents ``v`` was found similar to there.
+
+    With ``parts``, vertices are linked that are similar in one of so many
+    parts of their shingles; these links only tell blocks apart and ``n`` is 0.
+    """
+    counting, parts = parts is None, F.lit(1) if parts is None else parts
     members = members.withColumn("parts", parts).withColumn("size", F.col("size") / F.col("parts"))
     # Similar sets are at most a third apart in size. A large block is cut into bands of that width,
     # and a band's task also takes the next band; small blocks have one band.
     band = F.floor(F.log("size") / F.log(F.lit(1.34))).cast("int")
-    bands = F.when(F.col("n") > PIECE * F.col("parts"), F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
-    members = members.select("doc_id", "vertex", "label", "size", "parts", F.explode(bands).alias("band"))
+    wide = F.col("n") > PIECE * F.col("parts")
+    bands = F.when(wide, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
+    own_band = F.when(wide, band).otherwise(0).alias("own_band")
+    members = members.select("doc_id", "vertex", "label", "size", "copies", "parts", own_band, F.explode(bands).alias("band"))
     counted = members.groupBy("label", "band").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
     members = members.join(counted, ["label", "band"])
     piece = F.pmod(F.xxhash64("vertex"), F.col("pieces")).cast("int")
     # piece i meets every piece j in the task (smaller, larger)
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("pieces") - 1),
-        lambda j: F.struct(F.col("band"), F.least(piece, j).alias("a"), F.greatest(piece, j).alias("b")),
+        lambda j: F.struct(F.col("band"), F.least(piece, j).alias("a"), F.greatest(piece, j).alias("b"),
+                           piece.alias("piece"), (F.col("band") == F.col("own_band")).alias("home")),
     )
-    members = members.select("doc_id", "vertex", "label", "parts", pairs.alias("pairs"))
-    members = members.groupBy("doc_id", "vertex", "label", "parts").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+    members = members.select("doc_id", "vertex", "label", "copies", "parts", pairs.alias("pairs"))
+    members = members.groupBy("doc_id", "vertex", "label", "copies", "parts").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
     texts = docs.select(F.col("doc_id").alias("own_id"), "text").join(members, F.col("own_id").eqNullSafe(F.col("doc_id")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -288,59 +336,68 @@ def similar_links(docs: DataFrame, members: DataFrame, parts: Column) -> DataFra
             # rows that repeat an id with another text are not the vertex's own
             own = [len(t) > 0 and set_hash(t) == v for t, v in zip(tokens, batch["vertex"], strict=True)]
             dealt = [[t[t % n == k].tobytes() for k in range(n)] for t, n in zip(tokens, batch["parts"].astype("uint64"), strict=True)]
-            yield batch[["vertex", "label", "pairs"]].assign(tokens=dealt)[own]
+            yield batch[["vertex", "label", "copies", "pairs"]].assign(tokens=dealt)[own]
 
-    sets = texts.select("text", "vertex", "label", "parts", "pairs").mapInPandas(
-        cut, "vertex bigint, label bigint, pairs array<struct<band:int,a:int,b:int>>, tokens array<binary>"
-    ).select("vertex", "label", "pairs", F.posexplode("tokens").alias("part", "tokens")).filter(F.length("tokens") > 0)
-    sets = sets.select("vertex", "label", "part", "tokens", F.explode("pairs").alias("pair"))
+    sets = texts.select("text", "vertex", "label", "copies", "parts", "pairs").mapInPandas(
+        cut, "vertex bigint, label bigint, copies bigint, pairs array<struct<band:int,a:int,b:int,piece:int,home:boolean>>, tokens array<binary>"
+    ).select("vertex", "label", "copies", "pairs", F.posexplode("tokens").alias("part", "tokens")).filter(F.length("tokens") > 0)
+    sets = sets.select("vertex", "label", "copies", "part", "tokens", F.explode("pairs").alias("pair"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, key = {}, None
 
         def links() -> pd.DataFrame:
-            vertices = list(block)
-            roots = link_block(list(block.values()))
-            found = [(v, vertices[root]) for v, root in zip(vertices, roots, strict=True) if v != vertices[root]]
-            return pd.DataFrame(found, columns=["v", "u"], dtype="int64")
+            vertices = np.fromiter(block, np.int64, len(block))
+            copies, piece, home, sets = zip(*block.values(), strict=True)
+            if counting:
+                roots, n = count_links(list(sets), np.array(copies), np.array(piece), np.array(home))
+            else:
+                roots, n = link_block(list(sets)), np.zeros(len(sets), np.int64)
+            found = pd.DataFrame({"v": vertices, "u": vertices[roots], "n": n})
+            return found[(found["v"] != found["u"]) | (found["n"] > 0)]
 
         for batch in batches:
-            for vertex, *task, tokens in batch.itertuples(index=False):
+            for vertex, copies, piece, home, *task, tokens in batch.itertuples(index=False):
                 if task != key:
                     if len(block) > 1:
                         yield links()
                     block, key = {}, task
-                block[vertex] = np.frombuffer(tokens, np.uint64)
+                block[vertex] = copies, piece, home, np.frombuffer(tokens, np.uint64)
         if len(block) > 1:
             yield links()
 
     tasks = ["label", "part", "band", "a", "b"]
-    rows = sets.select("vertex", *tasks[:2], "pair.*", "tokens")
-    return rows.repartition(*tasks).sortWithinPartitions(*tasks).mapInPandas(search, "v bigint, u bigint")
+    rows = sets.select("vertex", "copies", "pair.piece", "pair.home", "label", "part", "pair.band", "pair.a", "pair.b", "tokens")
+    return rows.repartition(*tasks).sortWithinPartitions(*tasks).mapInPandas(search, "v bigint, u bigint, n bigint")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text, anything else).
+    """(doc_id, n_shingles, component_id, n_links) for every row of ``docs`` (doc_id, text, anything else).
 
     ``component_id`` is the smallest document id reachable by links, the
-    document's own where nothing is linked. Texts without words have no
-    shingles and no links.
+    document's own where nothing is linked. ``n_links`` is the number of other
+    documents that are similar to this one, equal ones included. Texts without
+    words have no shingles and no links.
     """
     described = materialize(describe_sets(docs), "shingle-sets")
     rows = described.filter("slice is null").select("doc_id", "n_shingles", "vertex")
     blocks = connected_components(candidate_links(docs, shingle_counters(described)))
     members = split_blocks(docs, rows, block_members(rows, blocks))
-    links = materialize(similar_links(docs, members, F.lit(1)), "similar-links")
-    roots = connected_components(links).select(F.col("v").alias("vertex"), F.col("label").alias("root"))
-    grouped = rows.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
+    links = materialize(similar_links(docs, members), "similar-links")
+    roots = connected_components(links.filter("v != u").select("v", "u")).select(F.col("v").alias("vertex"), F.col("label").alias("root"))
+    partners = links.groupBy(F.col("v").alias("vertex")).agg(F.sum("n").alias("partners"))
+    grouped = rows.join(roots.join(partners, "vertex"), "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
+    copies = rows.filter("vertex is not null").groupBy("vertex").agg((F.count(F.lit(1)) - 1).alias("equal")).filter("equal > 0")
+    grouped = grouped.join(copies, "vertex", "left")
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        (F.coalesce("partners", F.lit(0)) + F.coalesce("equal", F.lit(0))).alias("n_links"),
     )
 
 
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the size of its shingle set and the component it belongs to."""
+    """Every document with the size of its shingle set, the component it belongs to and the number of its links."""
     return similar_groups(read_table(spark, folder, "documents"))
 
 
