@@ -13,7 +13,9 @@ collection is first cut into small parts that hold every possible match:
    adding one symbol to each segment in every round, from right to left: a
    stable sort by the new symbol turns the old order into the new one, and the
    common prefixes of neighbours grow by one or start again. Wherever a suffix
-   shares 400 bytes with its neighbour, that window repeats.
+   shares 400 bytes with its neighbour, that window repeats. Where one anchor
+   has very many different segments, they are first told apart by more of the
+   bytes around it (see small_groups), so no task has to hold them all.
 3. The repeated windows go back to the documents they came from, and the bytes
    they cover are removed.
 """
@@ -21,6 +23,7 @@ collection is first cut into small parts that hold every possible match:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,7 +36,7 @@ from assetlens.llm.columns import read_table
 PASSAGE = 400
 GRAM = 64
 REACH = PASSAGE - GRAM + 1
-#: Segments sorted together, unless one anchor has more.
+#: Different segments of a group at most, and about as many are sorted together.
 TOGETHER = 8000
 #: Bytes of a text scanned at once, a power of two.
 _SCAN = 1 << 20
@@ -164,15 +167,51 @@ def cut_segments(docs: DataFrame, found: DataFrame) -> DataFrame:
     return pieces.select(F.struct("doc_id", "hash").alias("document"), "start", "gram", "content_hash", "anchor", "content")
 
 
+def small_groups(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``distinct`` segments with a ``group`` of at most TOGETHER rows, and (gram, content_hash, runs) of repeats found on the way.
+
+    The segments of a group share some bytes around their anchor. A window
+    lacks r more bytes, at least half of them on one side, so two segments with
+    a common window also share the next r / 2 bytes on the left or on the right.
+    A large group is split by either until the parts are small, or the shared
+    bytes are a whole window, which then repeats in every segment of the group.
+    """
+    rows, shared = distinct.withColumn("group", F.col("gram")).withColumn("left", F.lit(0)), GRAM
+    small, repeats = [], distinct.select("gram", "content_hash", F.array().cast("array<int>").alias("runs")).limit(0)
+    while True:
+        large = rows.groupBy("group").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > TOGETHER).select("group")
+        large = materialize(large, "large-groups")
+        if large.isEmpty():
+            small.append(rows)
+            break
+        small.append(rows.join(large, "group", "left_anti"))
+        rows = rows.join(large, "group", "left_semi")
+        if shared == PASSAGE:
+            window = F.col("anchor") - F.col("left")
+            repeats = rows.select("gram", "content_hash", F.array(window, window).alias("runs"))
+            break
+        more = -(-(PASSAGE - shared) // 2)
+        shared += more
+        rows = rows.withColumn("left", F.explode(F.array(F.col("left") + more, F.col("left"))))
+        begin = F.col("anchor") - F.col("left")
+        rows = rows.filter((begin >= 0) & (begin + shared <= F.octet_length("content")))
+        rows = rows.withColumn("group", F.xxhash64("group", "left", F.col("content").substr(begin + 1, F.lit(shared))))
+        rows = materialize(rows, "split-groups")
+    return reduce(DataFrame.unionByName, small), repeats
+
+
 def repeated_parts(pieces: DataFrame) -> DataFrame:
-    """(gram, content_hash, runs): first and last repeated window of each run, for the segments that have any."""
+    """(gram, content_hash, runs): first and last repeated window of each run, for the segments that have any.
+
+    A segment may have several rows, whose runs may overlap.
+    """
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
 
         def result(rows: pd.DataFrame) -> pd.DataFrame:
-            groups = np.unique(rows["gram"], return_inverse=True)[1]
+            groups = np.unique(rows["group"], return_inverse=True)[1]
             marks = repeated_windows(groups, list(rows["content"]), rows["anchor"].to_numpy().astype(np.int64))
-            runs = [_runs(mark | (n > 1)) for mark, n in zip(marks, rows["n"], strict=True)]
+            runs = [_runs(mark) for mark in marks]
             out = rows[["gram", "content_hash"]].assign(runs=runs)
             return out[[len(r) > 0 for r in runs]]
 
@@ -180,27 +219,30 @@ def repeated_parts(pieces: DataFrame) -> DataFrame:
             waiting.append(batch)
             if sum(map(len, waiting)) >= TOGETHER:
                 rows = pd.concat(waiting)
-                whole = rows["gram"] != rows["gram"].iloc[-1]  # the last anchor may go on in the next batch
+                whole = rows["group"] != rows["group"].iloc[-1]  # the last group may go on in the next batch
                 if whole.any():
-                    for at in _packs(rows["gram"].to_numpy()[whole]):
+                    for at in _packs(rows["group"].to_numpy()[whole]):
                         yield result(rows[whole].iloc[at])
                 waiting = [rows[~whole]]
         if waiting and sum(map(len, waiting)):
             rows = pd.concat(waiting)
-            for at in _packs(rows["gram"].to_numpy()):
+            for at in _packs(rows["group"].to_numpy()):
                 yield result(rows.iloc[at])
 
-    distinct = pieces.groupBy("gram", "content_hash").agg(
+    distinct = materialize(pieces.groupBy("gram", "content_hash").agg(
         F.count(F.lit(1)).alias("n"), F.first("anchor").alias("anchor"), F.first("content").alias("content")
-    )
-    return distinct.repartition("gram").sortWithinPartitions("gram").mapInPandas(sort, "gram bigint, content_hash bigint, runs array<int>")
+    ), "different-segments")
+    copied = distinct.filter("n > 1").select("gram", "content_hash", F.array(F.lit(0), F.octet_length("content") - PASSAGE).alias("runs"))
+    groups, repeats = small_groups(distinct)
+    found = groups.repartition("group").sortWithinPartitions("group").mapInPandas(sort, "gram bigint, content_hash bigint, runs array<int>")
+    return found.unionByName(repeats).unionByName(copied)
 
 
-def _packs(grams: np.ndarray) -> Iterator[slice]:
+def _packs(groups: np.ndarray) -> Iterator[slice]:
     """Slices of whole groups of a sorted column, of about TOGETHER rows."""
-    ends = np.append(np.flatnonzero(grams[1:] != grams[:-1]) + 1, len(grams))
+    ends = np.append(np.flatnonzero(groups[1:] != groups[:-1]) + 1, len(groups))
     start = 0
-    while start < len(grams):
+    while start < len(groups):
         end = int(ends[min(np.searchsorted(ends, start + TOGETHER), len(ends) - 1)])
         yield slice(start, end)
         start = end
