@@ -108,7 +108,7 @@ def item_fingerprints(items: DataFrame) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, its words, those inside benchmark passages and the items they belong to.
+    """Per document (doc_id, text_hash), its words, those inside benchmark passages and the items they belong to.
 
     ``docs`` (doc_id, text) and ``items`` (item_id, text) may have further
     columns. A missing text has no words; a missing item id is listed as an
@@ -137,11 +137,11 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         gram_hashes(folded_words(F.col("text")), GRAM), lambda hashes: _hit_words(exact, hashes, F.col("items"))
     ))
     found = texts.join(hits, same_row(texts, hits)).select("hit_id", "hit_hash", extended.alias("found")).dropDuplicates(["hit_id", "hit_hash"])
-    counted = printed.join(found, same_row(printed, found), "left").select("doc_id", "n_words", "found")
+    counted = printed.join(found, same_row(printed, found), "left").select("doc_id", "text_hash", "n_words", "found")
     ids = F.array_sort(F.array_distinct(F.transform("found", lambda f: F.coalesce(f["item_id"].cast("string"), F.lit("")))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("found", lambda f: f["at"]))))
     rows = counted.select(
-        "doc_id", F.col("n_words").cast("bigint").alias("n_words"),
+        "doc_id", "text_hash", F.col("n_words").cast("bigint").alias("n_words"),
         F.when(F.col("found").isNull(), 0).otherwise(hit).cast("bigint").alias("n_hit"),
         F.coalesce(ids, F.array().cast("array<string>")).alias("item_ids"),
     )
@@ -158,7 +158,11 @@ def mark_contaminated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    texts = docs.select("doc_id", "text")
-    dirty = find_contamination(texts, items).filter("contaminated").select(F.col("doc_id").alias("dirty_id")).distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["dirty_id"]), "left_anti")
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    Rows are told apart by id and text, as ids may be missing or repeat.
+    """
+    found = find_contamination(docs.select("doc_id", "text"), items).filter("contaminated")
+    dirty = found.select(F.col("doc_id").alias("dirty_id"), F.col("text_hash").alias("dirty_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(dirty["dirty_id"]) & (F.xxhash64(docs["text"]) == dirty["dirty_hash"])
+    return docs.join(dirty, same, "left_anti")

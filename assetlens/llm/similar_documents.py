@@ -209,7 +209,7 @@ def count_links(sets: list[np.ndarray], copies: np.ndarray, piece: np.ndarray, h
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, vertex) for every document, and rows (slice, counts) of the shingle counters."""
+    """(doc_id, text_hash, n_shingles, vertex) for every document, and rows (slice, counts) of the shingle counters."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
@@ -221,13 +221,15 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             sizes, vertices = zip(*rows, strict=True) if rows else ((), ())
             # straight to a nullable integer: by way of a float a hash would lose its last digits
             out = pd.DataFrame({"n_shingles": sizes, "vertex": pd.array(vertices, "Int64")})
-            yield out.assign(doc_id=batch["doc_id"].to_numpy(), slice=None, counts=None)
+            yield out.assign(doc_id=batch["doc_id"].to_numpy(), text_hash=batch["text_hash"].to_numpy(), slice=None, counts=None)
         for number, part in enumerate(np.split(counts, SLICES)):
             if part.any():
                 packed = zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)
-                yield pd.DataFrame({"n_shingles": [None], "vertex": [None], "doc_id": [None], "slice": [number], "counts": [packed]})
+                empty = dict.fromkeys(["n_shingles", "vertex", "doc_id", "text_hash"], [None])
+                yield pd.DataFrame({**empty, "slice": [number], "counts": [packed]})
 
-    return docs.select("doc_id", "text").mapInPandas(describe, "n_shingles bigint, vertex bigint, doc_id bigint, slice int, counts binary")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInPandas(describe, "n_shingles bigint, vertex bigint, doc_id bigint, text_hash bigint, slice int, counts binary")
 
 
 def shingle_counters(described: DataFrame) -> np.ndarray:
@@ -372,15 +374,16 @@ def similar_links(docs: DataFrame, members: DataFrame, parts: Column | None = No
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every row of ``docs`` (doc_id, text, anything else).
+    """(doc_id, text_hash, root, n_shingles, component_id, n_links) for every row of ``docs`` (doc_id, text, anything else).
 
     ``component_id`` is the smallest document id reachable by links, the
     document's own where nothing is linked. ``n_links`` is the number of other
     documents that are similar to this one, equal ones included. Texts without
-    words have no shingles and no links.
+    words have no shingles and no links. ``root`` tells components apart even
+    where ids are missing or repeat; it is missing for texts without words.
     """
     described = materialize(describe_sets(docs), "shingle-sets")
-    rows = described.filter("slice is null").select("doc_id", "n_shingles", "vertex")
+    rows = described.filter("slice is null").select("doc_id", "text_hash", "n_shingles", "vertex")
     blocks = connected_components(candidate_links(docs, shingle_counters(described)))
     members = split_blocks(docs, rows, block_members(rows, blocks))
     links = materialize(similar_links(docs, members), "similar-links")
@@ -391,17 +394,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     grouped = grouped.join(copies, "vertex", "left")
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        "doc_id", "text_hash", "root", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
         (F.coalesce("partners", F.lit(0)) + F.coalesce("equal", F.lit(0))).alias("n_links"),
     )
 
 
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set, the component it belongs to and the number of its links."""
-    return similar_groups(read_table(spark, folder, "documents"))
+    return similar_groups(read_table(spark, folder, "documents")).drop("text_hash", "root")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, with all their columns."""
-    kept = similar_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of ``docs`` for each component, that with the smallest id, and all without words, with all their columns.
+
+    Rows are told apart by id and text, as ids may be missing or repeat.
+    """
+    found = similar_groups(docs).select("root", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("row"))
+    first = found.filter("root is not null").groupBy("root").agg(F.min("row").alias("row"))
+    kept = first.unionByName(found.filter("root is null").distinct())
+    kept = kept.select(F.col("root").alias("kept_root"), F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    # a row may repeat as a whole; texts without words are no copies of each other
+    alone = F.when(F.col("kept_root").isNull(), F.monotonically_increasing_id()).alias("kept_alone")
+    rows = docs.join(kept, same).select(*(docs[c] for c in docs.columns), "kept_root", alone)
+    return rows.dropDuplicates(["kept_root", "kept_alone"]).select(*docs.columns)
