@@ -24,15 +24,35 @@ from pyspark.sql import functions as F
 from assetlens.llm.columns import read_table
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
-#: Elements without main text, by name, and by words of their class, id or role.
+#: Elements without main text, by name, and by whole names in their class, id or role.
 SKIPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "iframe", "menu", "dialog"}
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SKIPPED_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo|comments?|cookies?|consent|notices?|menu|nav\w*|"""
-    r"""sidebar|footer|header|breadcrumbs?|share|social|newsletter|subscribe|related|popup|modal|complementary|contentinfo|search)\b""", re.I)
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo|comments?|cookies?|consent|notices?|menu|nav\w*|sidebar|footer|header|breadcrumbs?|share|social|"
+    r"newsletter|subscribe|related|popup|modal|complementary|contentinfo|search)", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 MAIN = {"article", "main"}
+LISTS = {"ul", "ol", "menu"}
+#: Elements that may stand in a paragraph, besides INLINE; any other tag ends it.
+IN_PARAGRAPH = {"audio", "br", "button", "canvas", "embed", "iframe", "img", "input", "map", "area", "meter", "object", "output", "picture", "progress",
+                "select", "option", "optgroup", "datalist", "source", "track", "param", "video", "link", "meta", "ruby", "rb", "rp", "rt", "rtc"}
+
+
+def skipped_by_name(attributes: str) -> bool:
+    """Whether a whole name in the class, id or role tells that the element has no main text."""
+    return any(SKIPPED_NAMES.fullmatch(name) for found in NAMED.findall(attributes) for name in "".join(found).split())
+
+
+def ends_unclosed(skipped: str, depth: int, name: str, closing: bool) -> bool:
+    """Whether a tag ends an open ``p`` or ``li`` that has no end tag of its own.
+
+    ``depth`` is one more than the number of lists open inside the ``li``.
+    """
+    if skipped == "p":
+        return name not in INLINE and name not in IN_PARAGRAPH and not (closing and name == "p")
+    return skipped == "li" and depth == 1 and (name in LISTS if closing else name == "li")
 
 
 def text_lines(html: str | None) -> list[tuple[str, bool]]:
@@ -41,7 +61,8 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     inside = 0  # open article and main elements
-    skipped, depth = "", 0  # the element being left out, and how many of its name are open
+    skipped, depth = "", 0  # the element being left out, and how many of its name (for li: of its lists) are open
+    found_main = False
 
     def close_line() -> None:
         line = " ".join(unescape("".join(parts)).split())
@@ -57,8 +78,14 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
         closing, name, attributes = token[2], (token[3] or "").lower(), token[4] or ""
         if not name:
             continue
+        # a wrapper of the page's main text is not left out, whatever its name
+        wraps = name in MAIN and not closing and not inside and (name == "main" or not found_main)
+        if skipped and (wraps or ends_unclosed(skipped, depth, name, bool(closing))):
+            skipped = ""
         if skipped:
-            if name == skipped and not attributes.endswith("/"):
+            if skipped == "li" and name in LISTS:
+                depth += -1 if closing else 1
+            elif name == skipped and not attributes.endswith("/") and (skipped != "li" or depth == 1):
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
             continue
@@ -66,8 +93,9 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
             close_line()
         if name in MAIN:
             inside = max(0, inside + (-1 if closing else 1))
+            found_main = True
         elif not closing and name not in VOID and name not in ("html", "body") and (
-            (name in SKIPPED and not (inside and name == "header")) or (attributes and SKIPPED_NAMES.search(attributes))
+            (name in SKIPPED and not (inside and name == "header")) or (attributes and skipped_by_name(attributes))
         ):
             close_line()
             skipped, depth = name, 1
