@@ -30,12 +30,13 @@ CLASSES = {
     "random_base64": ("[A-Za-z0-9+/_=-]{24,}", 4.0),
 }
 #: Strings that look random and are harmless: words and numbers joined by hyphens, slashes or underscores
-#: (slugs, paths), strings of letters of one case, record numbers, UUIDs, and documentation samples.
+#: (slugs, paths), strings of letters of one case, record numbers, and UUIDs.
 ALLOWED = (
     "^[/_=-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*$"
     "|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    "|(?i)example|sample|placeholder"
 )
+#: A part between separators that is marked as a documentation sample; the other parts are judged without it.
+SAMPLE = "(?i)[^/_=-]*(example|sample|placeholder)[^/_=-]*"
 
 
 def peak_entropy(word: Column, window: int = WINDOW) -> Column:
@@ -82,7 +83,10 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
 
 
 def _random(least: float, window: int) -> Callable[[Column], Column]:
-    return lambda word: ~word.rlike(ALLOWED) & (peak_entropy(word, window) >= least)
+    def judge(rest: Column) -> Column:
+        return (F.length(rest) >= WINDOW) & ~rest.rlike(ALLOWED) & (peak_entropy(rest, window) >= least)
+
+    return lambda word: let(F.regexp_replace(word, SAMPLE, ""), judge)
 
 
 def find_secrets(text: Column, window: int = WINDOW) -> dict[str, Column]:
