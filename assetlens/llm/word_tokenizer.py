@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -44,6 +44,14 @@ def token_bytes(definition: bytes) -> list[bytes]:
     return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
+class _Numbers(dict):
+    """Numbers words in the order they come up. The first word of a text is a tuple, as no space precedes it."""
+
+    def __missing__(self, word: str | tuple[str]) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts; special tokens are ordinary text."""
 
@@ -55,24 +63,32 @@ class WordTokenizer:
         self.library.encode_special_tokens = True
         self.tokens = token_bytes(definition)
         self.opens = np.array([token[:1] == b" " for token in self.tokens])
-        self.known: dict[str, bytes] = {}  # word after a space -> its ids, 32 bits each
-        self.first: dict[str, bytes] = {}  # the same for words at the beginning of a text
         self.split, self.odd = re.compile(r"(?<!\s) ").split, re.compile(r"\s ").search
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = _Numbers()
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # of all numbered words, one after the other
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.library.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that follow a space. Joined by spaces, each begins at a token that opens with one."""
-        # a word that holds a space, or ends in white space, could run into the next one
-        plain = [word for word in words if word and " " not in word and not word[-1].isspace()]
-        joined = self._encode([" " + " ".join(plain[i : i + _TOGETHER]) for i in range(0, len(plain), _TOGETHER)])
-        ids = np.concatenate([*joined, np.zeros(0, np.uint32)])
-        edges = (4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
-        raw = ids.tobytes()
-        self.known.update((word, raw[a:b]) for word, a, b in zip(plain, edges, edges[1:], strict=False))
-        spaced = list(words.difference(plain))
-        self.known.update(zip(spaced, (ids.tobytes() for ids in self._encode([" " + word for word in spaced])), strict=True))
+    def _learn(self, words: list[str | tuple[str]]) -> None:
+        """Add the ids of words numbered since the last time."""
+        # joined by spaces, each word begins at a token that opens with one; a word that
+        # holds a space, or ends in white space, could run into the next one
+        plain = np.array([type(word) is str and word != "" and " " not in word and not word[-1].isspace() for word in words], bool)
+        own = [word for word, joins in zip(words, plain.tolist(), strict=True) if joins]
+        joined = np.concatenate([np.zeros(0, np.uint32), *self._encode([" " + " ".join(own[i : i + _TOGETHER]) for i in range(0, len(own), _TOGETHER)])])
+        alone = self._encode([word[0] if type(word) is tuple else " " + word for word, joins in zip(words, plain.tolist(), strict=True) if not joins])
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain] = np.diff(np.append(np.flatnonzero(self.opens[joined]), len(joined)))
+        sizes[~plain] = [len(ids) for ids in alone]
+        ids = np.empty(sizes.sum(), np.uint32)
+        from_joined = np.repeat(plain, sizes)
+        ids[from_joined], ids[~from_joined] = joined, np.concatenate([np.zeros(0, np.uint32), *alone])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The token ids of each text; none for a missing or empty one."""
@@ -81,13 +97,17 @@ class WordTokenizer:
             cut, size = [], 0
             while start < len(texts) and size < _CHARACTERS:
                 text = texts[start] or ""
-                cut.append(self.split(text) if self.odd(text) else text.split(" "))
+                words = self.split(text) if self.odd(text) else text.split(" ")
+                words[0] = (words[0],)
+                cut.append(words)
                 size += len(text)
                 start += 1
-            if len(self.known) + len(self.first) > _REMEMBERED:
-                self.known, self.first = {}, {}
-            self._learn(set(chain.from_iterable(words[1:] for words in cut)).difference(self.known))
-            firsts = list({words[0] for words in cut}.difference(self.first))
-            self.first.update(zip(firsts, (ids.tobytes() for ids in self._encode(firsts)), strict=True))
-            for words in cut:
-                yield np.frombuffer(self.first[words[0]] + b"".join(map(self.known.__getitem__, words[1:])), np.uint32)
+            if len(self.words) > _REMEMBERED:
+                self._forget()
+            known, count = len(self.words), [len(words) for words in cut]
+            number = np.fromiter(map(self.words.__getitem__, chain.from_iterable(cut)), np.int64, sum(count))
+            self._learn(list(islice(self.words, known, None)))
+            first, sizes = self.starts[number], self.starts[number + 1] - self.starts[number]
+            ends = np.cumsum(sizes)
+            ids = self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])]
+            yield from np.split(ids, ends[np.cumsum(count)[:-1] - 1])
