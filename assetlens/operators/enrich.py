@@ -7,6 +7,8 @@ key that points at a row of another kind finds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +79,15 @@ def os_profile(inv: Inventory) -> DataFrame:
     return with_os(d, inv).select("device_pk", "os_vendor", "os_category", "os_display_name")
 
 
-def with_lifecycle(d: DataFrame, inv: Inventory) -> DataFrame:
-    """Add eol and eos: one row per matching lifecycle entry (same OS, exact version), else NULLs."""
+def with_lifecycle(d: DataFrame, inv: Inventory, once: bool = False) -> DataFrame:
+    """Add eol and eos: one row per matching lifecycle entry (same OS, exact version), else NULLs.
+
+    With ``once``, entries with equal dates give one row.
+    """
     life = inv.lifecycle.select(
         F.col("os_pk").alias("_os_pk"), F.col("version").alias("_version"), "eol", "eos"
     )
+    life = life.distinct() if once else life
     return d.join(
         life, (F.col("os_fk") == F.col("_os_pk")) & (F.col("os_version") == F.col("_version")), "left"
     ).drop("_os_pk", "_version")
@@ -149,13 +155,17 @@ CLOUD_COLUMNS = (
 )
 
 
-def with_cloud(d: DataFrame, inv: Inventory) -> DataFrame:
-    """Add the cloud columns: one row per instance of the device, one NULL row without."""
+def with_cloud(d: DataFrame, inv: Inventory, only: Sequence[str] | None = None) -> DataFrame:
+    """Add the cloud columns: one row per instance of the device, one NULL row without.
+
+    With ``only`` some columns, instances that agree in them give one row.
+    """
     inst = inv.cloud_instances.withColumnRenamed("device_fk", "_ci_device_fk").join(
         _vendor_names(inv, "cloud_service_provider"),
         F.col("vendor_fk") == F.col("_cloud_service_provider_vpk"),
         "left",
-    ).select("_ci_device_fk", *CLOUD_COLUMNS)
+    ).select("_ci_device_fk", *(only or CLOUD_COLUMNS))
+    inst = inst.distinct() if only else inst
     return d.join(inst, F.col("device_pk") == F.col("_ci_device_fk"), "left").drop("_ci_device_fk")
 
 
@@ -170,14 +180,18 @@ PURCHASE_COLUMNS = (
 )
 
 
-def with_purchases(d: DataFrame, inv: Inventory) -> DataFrame:
-    """Add the purchase columns: one row per link of a purchase line to the device, one NULL row without."""
+def with_purchases(d: DataFrame, inv: Inventory, only: Sequence[str] | None = None) -> DataFrame:
+    """Add the purchase columns: one row per link of a purchase line to the device, one NULL row without.
+
+    With ``only`` some columns, links that agree in them give one row.
+    """
     lines = inv.line_items.select(
         "purchaselineitem_pk", "purchase_pk", "po_date", "po_cost",
         F.col("line_cost").alias("line_item_cost"), "order_no",
         F.col("cc_code").alias("cost_center"), F.col("cc_description").alias("cost_center_description"),
         F.explode("device_fks").alias("_link_device_fk"),
     )
+    lines = lines.select("_link_device_fk", *only).distinct() if only else lines
     return d.join(lines, F.col("device_pk") == F.col("_link_device_fk"), "left").drop("_link_device_fk")
 
 

@@ -11,11 +11,13 @@ result is the same set of pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions import LIST_SEP, host_part, ip_as_text, ipv4_to_long, is_loopback
-from assetlens.functions import sorted_distinct_list, sorted_list
+from assetlens.functions import sorted_distinct_list
 from assetlens.functions.work import materialize
 from assetlens.sources.inventory import Inventory
 
@@ -103,15 +105,45 @@ def ip_dns_pairs(inv: Inventory) -> DataFrame:
     )
 
 
+def host_records(hosts: DataFrame, records: DataFrame) -> DataFrame:
+    """(host, matches, names) for each of the different ``hosts`` that some record's content contains.
+
+    ``matches`` is the number of such records, ``names`` lists their different
+    names with the number of records for each.
+    """
+    lengths, char_class = _host_shape(hosts)
+    named = records.select("dnsrecord_pk", _fqdn(F.col("name"), F.col("zone_name")).alias("fqdn"))
+    candidates = containment_candidates(records.select("dnsrecord_pk", "content"), lengths, char_class)
+    found = candidates.join(hosts, F.col("candidate") == F.col("host")).select("host", "dnsrecord_pk").join(named, "dnsrecord_pk")
+    by_name = found.groupBy("host", "fqdn").agg(F.count(F.lit(1)).alias("n"))
+    name = F.when(F.col("fqdn").isNotNull(), F.struct("fqdn", F.col("n").cast("int").alias("n")))
+    return by_name.groupBy("host").agg(F.sum("n").cast("int").alias("matches"), F.collect_list(name).alias("names"))
+
+
 def ip_dns_records(inv: Inventory) -> DataFrame:
-    """Per device: its matched addresses, labels and DNS names, one list entry per pair."""
-    ips = inv.ip_addresses.filter(F.col("device_fk").isNotNull())
+    """Per device: its matched addresses, labels and DNS names, one list entry per pair.
+
+    Records are matched to different hosts and a device's bindings of a host
+    are taken together, both with their numbers. The pairs exist only as
+    repeated entries of the finished lists.
+    """
+    bound = _hosts(inv.ip_addresses).filter(F.col("device_fk").isNotNull())
+    bound = bound.groupBy("device_fk", "host").agg(
+        F.count(F.lit(1)).cast("int").alias("bindings"), F.collect_list(ip_as_text(F.col("ip_address"))).alias("ips"), F.collect_list("label").alias("labels")
+    )
     records = inv.dns_records.filter(F.col("zone_name").isNotNull())
-    pairs = ip_dns_pairs_frame(ips, records)
-    return pairs.groupBy("device_fk").agg(
-        sorted_list(ip_as_text(F.col("ip_address"))).alias("ips"),
-        sorted_list(F.col("label")).alias("labels"),
-        sorted_list(_fqdn(F.col("name"), F.col("zone_name"))).alias("dns_records"),
+    matched = bound.join(host_records(bound.select("host").distinct(), records), "host")
+    by_device = matched.groupBy("device_fk").agg(F.collect_list(F.struct("bindings", "ips", "labels", "matches", "names")).alias("hosts"))
+
+    def text_list(entries: Callable[[Column], Column]) -> Column:
+        values = F.flatten(F.flatten(F.transform("hosts", entries)))
+        return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), LIST_SEP))
+
+    return by_device.select(
+        "device_fk",
+        text_list(lambda host: F.transform(host["ips"], lambda ip: F.array_repeat(ip, host["matches"]))).alias("ips"),
+        text_list(lambda host: F.transform(host["labels"], lambda label: F.array_repeat(label, host["matches"]))).alias("labels"),
+        text_list(lambda host: F.transform(host["names"], lambda name: F.array_repeat(name["fqdn"], name["n"] * host["bindings"]))).alias("dns_records"),
     )
 
 

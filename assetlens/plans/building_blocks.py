@@ -19,7 +19,7 @@ from assetlens.operators import storage
 from assetlens.operators.enrich import CPU_TYPE_ID
 from assetlens.plans.report import REPORT_COLUMNS, all_devices
 from assetlens.sources import jobs
-from assetlens.sources.inventory import Inventory
+from assetlens.sources.inventory import Inventory, relation_counts
 
 
 def _inv(spark: SparkSession, root: str) -> Inventory:
@@ -30,16 +30,12 @@ def _inv(spark: SparkSession, root: str) -> Inventory:
 def scan_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Load the raw tables, register them and the derived relations as views; rows per view."""
     inv = _inv(spark, root)
-    names = jobs.register_views(spark, inv)
-    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("relation"), "rows") for n in names]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    jobs.register_views(spark, inv)
+    return relation_counts(inv)
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the report as one CSV file with a header and read it back with the report's schema."""
+    """Export the report as a folder of CSV files, each with a header, and read it back with the report's schema."""
     report = all_devices(_inv(spark, root))
     path = jobs.write_csv(report, work_dir(spark, "report-csv") + "/report")
     return jobs.read_csv(spark, path, report.schema)
@@ -70,7 +66,6 @@ def project_star_literal(spark: SparkSession, root: str) -> DataFrame:
 
 def cte_composition(spark: SparkSession, root: str) -> DataFrame:
     """Local Windows GB per device as named intermediate results (WITH) in Spark SQL over the views."""
-    jobs.register_views(spark, _inv(spark, root))
     return jobs.run_sql(spark, """
         WITH bridged AS (
           SELECT r.device_fk, m.mountpoint, m.label, m.filesystem, m.capacity, m.free_capacity
@@ -82,7 +77,7 @@ def cte_composition(spark: SparkSession, root: str) -> DataFrame:
         SELECT device_fk, coalesce(sum(capacity div 1024), 0) AS local_gb,
                coalesce(sum(free_capacity div 1024), 0) AS local_free_gb
         FROM local_drives GROUP BY device_fk
-    """)
+    """, _inv(spark, root))
 
 
 def filter_in_list(spark: SparkSession, root: str) -> DataFrame:
@@ -140,13 +135,12 @@ def join_left_on_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def correlated_count(spark: SparkSession, root: str) -> DataFrame:
     """Per device, mounts and addresses as correlated scalar counts in Spark SQL (0 when none)."""
-    jobs.register_views(spark, _inv(spark, root))
     return jobs.run_sql(spark, """
         SELECT d.device_pk,
                (SELECT count(1) FROM mounts m WHERE m.device_fk = d.device_pk) AS mounts,
                (SELECT count(1) FROM ip_addresses i WHERE i.device_fk = d.device_pk) AS ip_addresses
         FROM device d
-    """)
+    """, _inv(spark, root))
 
 
 # aggregates and deduplication ------------------------------------------------------

@@ -4,8 +4,10 @@ Child feeds are aggregated per device *before* they meet the device table
 (counts, lists, storage, CPUs), so each join is one-to-one or one-to-few and
 the expensive work runs on pre-shrunk data. Row multiplication by cloud
 instances, purchase lines, lifecycle entries and storage families is part of
-the report's meaning; the final DISTINCT merges rows that agree in every
-column, and the sort is by device name (NULLs last), then device key.
+the report's meaning, but no two rows agree in every column: each of these
+relations is reduced to different rows per device before it is joined, so the
+wide rows never need comparing. The sort is by device name (NULLs last), then
+device key.
 """
 
 from __future__ import annotations
@@ -98,7 +100,7 @@ def _by_device(df: DataFrame, key: str = "device_fk") -> DataFrame:
 
 
 def report_rows(inv: Inventory) -> DataFrame:
-    """The report's rows with internal column names, before DISTINCT and sorting.
+    """The report's rows with internal column names, before sorting; all different, as device keys are unique.
 
     One device frame collects everything: derived columns are expressions on
     the device row, lookups (OS, vendors, hardware, locations; fixed-size
@@ -121,14 +123,15 @@ def report_rows(inv: Inventory) -> DataFrame:
     for part in per_device:
         rows = rows.join(_by_device(part), "device_pk", "left")
     rows = discovery.zero_filled(rows)
-    rows = enrich.with_lifecycle(rows, inv)
-    rows = enrich.with_cloud(rows, inv)
-    rows = enrich.with_purchases(rows, inv)
-    space = storage.device_storage(inv).select("device_fk", "used_gb", "local_gb", "local_free_gb")
+    shown = {column for _, column in REPORT_COLUMNS}
+    rows = enrich.with_lifecycle(rows, inv, once=True)
+    rows = enrich.with_cloud(rows, inv, [c for c in enrich.CLOUD_COLUMNS if c in shown])
+    rows = enrich.with_purchases(rows, inv, [c for c in enrich.PURCHASE_COLUMNS if c in shown])
+    space = storage.device_storage(inv).select("device_fk", "used_gb", "local_gb", "local_free_gb").distinct()
     return rows.join(_by_device(space), "device_pk", "left")
 
 
 def all_devices(inv: Inventory) -> DataFrame:
-    """The full report: distinct rows with the report headers, sorted by device name."""
-    rows = report_rows(inv).select(*[F.col(src).alias(h) for h, src in REPORT_COLUMNS]).distinct()
+    """The full report: different rows with the report headers, sorted by device name."""
+    rows = report_rows(inv).select(*[F.col(src).alias(h) for h, src in REPORT_COLUMNS])
     return rows.orderBy(F.col("Device_Name").asc_nulls_last(), F.col("device_pk").asc())

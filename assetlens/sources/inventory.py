@@ -9,10 +9,10 @@ down into the Parquet scans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,8 +95,8 @@ class Inventory:
             tables[name] = frames[name] if name in frames else spark.createDataFrame([], schema)
         return cls(tables)
 
-    def shared(self) -> "Inventory":
-        """A copy whose busiest derived relations are materialised once and then reused.
+    def shared(self, *names: str) -> "Inventory":
+        """A copy whose busiest derived relations, or those named, are materialised once and then reused.
 
         Current mounts, de-replayed components and mount bridge rows each feed
         several parts of the report; writing each once as a Parquet table in
@@ -106,9 +106,8 @@ class Inventory:
         from assetlens.functions.work import materialize
 
         out = Inventory(self.tables)
-        out.__dict__["mounts"] = materialize(self.mounts, "current-mounts")
-        out.__dict__["components"] = materialize(self.components, "components")
-        out.__dict__["mount_bridge"] = materialize(self.mount_bridge, "mount-bridge")
+        for name in names or ("mounts", "components", "mount_bridge"):
+            out.__dict__[name] = materialize(getattr(self, name), name.replace("_", "-"))
         return out
 
     # raw tables -----------------------------------------------------------
@@ -249,31 +248,81 @@ class Inventory:
 
     def relations(self) -> dict[str, DataFrame]:
         """The report's 23 input relations, by name."""
-        return {
-            "device": self.devices,
-            "software": self.components_of("software"),
-            "services": self.components_of("service"),
-            "app_components": self.components_of("appcomp"),
-            "network_shares": self.components_of("share"),
-            "parts": self.components_of("part"),
-            "mounts": self.mounts,
-            "resources": self.resources,
-            "ip_addresses": self.ip_addresses,
-            "dns_records": self.dns_records,
-            "dns_zones": self.dns_zones,
-            "part_models": self.models_of("part"),
-            "hardware": self.models_of("hardware"),
-            "vendors": self.vendors,
-            "os": self.operating_systems,
-            "lifecycle": self.lifecycle,
-            "rooms": self.locations_of("room"),
-            "racks": self.locations_of("rack"),
-            "buildings": self.locations_of("building"),
-            "cloud_instances": self.cloud_instances,
-            "purchases": self.purchase_orders,
-            "purchase_line_items": self.line_items,
-            "line_item_devices": self.line_item_devices,
-        }
+        return {name: derive(self) for name, derive in RELATIONS.items()}
+
+
+#: The report's input relations: name -> how the inventory derives it. Only a relation that is derived opens its table.
+RELATIONS: dict[str, Callable[[Inventory], DataFrame]] = {
+    "device": lambda inv: inv.devices,
+    "software": lambda inv: inv.components_of("software"),
+    "services": lambda inv: inv.components_of("service"),
+    "app_components": lambda inv: inv.components_of("appcomp"),
+    "network_shares": lambda inv: inv.components_of("share"),
+    "parts": lambda inv: inv.components_of("part"),
+    "mounts": lambda inv: inv.mounts,
+    "resources": lambda inv: inv.resources,
+    "ip_addresses": lambda inv: inv.ip_addresses,
+    "dns_records": lambda inv: inv.dns_records,
+    "dns_zones": lambda inv: inv.dns_zones,
+    "part_models": lambda inv: inv.models_of("part"),
+    "hardware": lambda inv: inv.models_of("hardware"),
+    "vendors": lambda inv: inv.vendors,
+    "os": lambda inv: inv.operating_systems,
+    "lifecycle": lambda inv: inv.lifecycle,
+    "rooms": lambda inv: inv.locations_of("room"),
+    "racks": lambda inv: inv.locations_of("rack"),
+    "buildings": lambda inv: inv.locations_of("building"),
+    "cloud_instances": lambda inv: inv.cloud_instances,
+    "purchases": lambda inv: inv.purchase_orders,
+    "purchase_line_items": lambda inv: inv.line_items,
+    "line_item_devices": lambda inv: inv.line_item_devices,
+}
+
+
+def relation_counts(inv: Inventory) -> DataFrame:
+    """(relation, rows) of the raw tables and the derived relations, each raw table read once.
+
+    Relations that leave out repeated rows are counted from their keys alone.
+    """
+    one = F.count(F.lit(1))
+
+    def repeats(table: DataFrame, *keys: str) -> DataFrame:
+        """One row for each different key, with the number of rows that have it."""
+        return table.groupBy(*keys).agg(one.alias("n"))
+
+    def entries(lists: str) -> Column:
+        return F.coalesce(F.sum(F.expr(lists)), F.lit(0))
+
+    def kinds(column: str, names: dict[str, str]) -> dict[str, Column]:
+        return {relation: F.count_if(F.col(column) == kind) for relation, kind in names.items()}
+
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    # copies of a component agree in every column
+    components = inv.raw_components.groupBy("component_pk").agg(one.alias("n"), F.first("kind").alias("kind"))
+    component_kinds = {"software": "software", "services": "service", "app_components": "appcomp", "network_shares": "share", "parts": "part"}
+    line_items = "if(line_items is null, 0, size(line_items))"
+    line_devices = "aggregate(line_items, 0L, (n, l) -> n + if(l.device_fks is null, 0, size(l.device_fks)))"
+    counted = [
+        (inv.devices, {"devices": one, "device": one}),
+        (repeats(inv.mountpoints, "mountpoint_pk"), {"mountpoints": total, "mounts": one}),
+        (repeats(inv.device_resources, *inv.device_resources.columns), {"device_resources": total, "resources": one}),
+        (inv.ip_addresses, {"ip_addresses": one}),
+        (repeats(inv.dns_records, "dnszone_fk", "zone_name"), {"dns_records": total, "dns_zones": F.count("zone_name")}),
+        (components, {"components": total} | kinds("kind", component_kinds)),
+        (inv.cloud_instances, {"cloud_instances": one}),
+        (inv.purchase_orders, {"purchase_orders": one, "purchases": one, "purchase_line_items": entries(line_items), "line_item_devices": entries(line_devices)}),
+        (inv.vendors, {"vendor_catalog": one, "vendors": one}),
+        (inv.models, {"models": one} | kinds("model_class", {"part_models": "part", "hardware": "hardware"})),
+        (inv.operating_systems, {"operating_systems": one, "os": one, "lifecycle": entries("if(lifecycle is null, 0, size(lifecycle))")}),
+        (inv.locations, {"locations": one} | kinds("kind", {"rooms": "room", "racks": "rack", "buildings": "building"})),
+    ]
+    listed = [
+        table.agg(*(count.cast("long").alias(name) for name, count in counts.items())).select(
+            F.inline(F.array(*(F.struct(F.lit(name).alias("relation"), F.col(name).alias("rows")) for name in counts)))
+        )
+        for table, counts in counted
+    ]
+    return reduce(DataFrame.unionByName, listed)
 
 
 MOUNT_ORDER = ("last_edited", "free_capacity")

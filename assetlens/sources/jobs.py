@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens.functions import files, latest_per_key
-from assetlens.sources.inventory import MOUNT_ORDER, Inventory, dedup_components
+from assetlens.sources.inventory import MOUNT_ORDER, RELATIONS, Inventory, dedup_components
+from assetlens.sources.schemas import RAW_TABLES
 
 # CSV dialect: header line, values quoted when needed with doubled quotes, no
 # trimming, a distinct marker for NULL so that '' survives a round trip, and
@@ -89,32 +93,44 @@ def read_query_file(path: str) -> str:
         return fh.read()
 
 
-def register_views(spark: SparkSession, inv: Inventory) -> list[str]:
-    """Register the raw tables, the report's derived relations and the address-record pairs as views.
+def address_record_pairs(inv: Inventory) -> DataFrame:
+    """(ipaddress_pk, dnsrecord_pk, device_fk) of every address row and DNS record whose content contains the address.
 
-    ``address_record_pairs`` (ipaddress_pk, dnsrecord_pk, device_fk) holds every
-    address row and DNS record whose content contains the address, computed
-    by the equi-join rewrite; saved SQL joins it instead of writing the
-    containment test as a join condition, which would plan a nested loop.
+    Saved SQL joins this relation instead of writing the containment test as a
+    join condition, which would plan a nested loop.
     """
     from assetlens.operators.network import ip_dns_pairs_frame
 
-    views = {**inv.tables, **inv.relations()}
-    views["address_record_pairs"] = ip_dns_pairs_frame(inv.ip_addresses, inv.dns_records).select(
-        "ipaddress_pk", "dnsrecord_pk", "device_fk"
-    )
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+    return ip_dns_pairs_frame(inv.ip_addresses, inv.dns_records).select("ipaddress_pk", "dnsrecord_pk", "device_fk")
 
 
-def run_sql(spark: SparkSession, text: str) -> DataFrame:
-    """Run one saved Spark SQL statement as written.
+def relation_names(text: str) -> set[str]:
+    """The inventory relations that a SQL statement names, outside comments and quoted strings.
+
+    A column that is called like a relation counts as well; it costs no more
+    than opening that relation's table.
+    """
+    code = re.sub(r"--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'", " ", text, flags=re.S)
+    return {word.lower() for word in re.findall(r"\w+", code)} & {*RAW_TABLES, *RELATIONS, "address_record_pairs"}
+
+
+def register_views(spark: SparkSession, inv: Inventory, names: Iterable[str] = (*RAW_TABLES, *RELATIONS)) -> None:
+    """Register raw tables and derived relations as views; no other table of the inventory is opened."""
+    derived = RELATIONS | {"address_record_pairs": address_record_pairs}
+    for name in sorted(names):
+        view = derived[name](inv) if name in derived else inv.tables[name]
+        view.createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, text: str, inv: Inventory | None = None) -> DataFrame:
+    """Run one saved Spark SQL statement as written, over views of the relations of ``inv`` that it names.
 
     ``${...}`` is left alone (no variable substitution) and double-quoted
     aliases are identifiers. Both settings are restored afterwards because
     the session is shared.
     """
+    if inv is not None:
+        register_views(spark, inv, relation_names(text))
     text = text.strip().rstrip(";")
     settings = {"spark.sql.variable.substitute": "false", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
     saved = {k: spark.conf.get(k, None) for k in settings}
@@ -134,10 +150,7 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
 
 def run_sql_file(spark: SparkSession, path: str, inv: Inventory | None = None) -> DataFrame:
     """Run the text of a saved ``.sql`` file over the inventory views."""
-    text = read_query_file(path)
-    if inv is not None:
-        register_views(spark, inv)
-    return run_sql(spark, text)
+    return run_sql(spark, read_query_file(path), inv)
 
 
 def snapshot_name(sql_path: str, now: dt.datetime) -> str:
@@ -220,11 +233,17 @@ def inventory_load(spark: SparkSession, inv: Inventory, target: str) -> DataFram
 
     Each relation is a versioned table: re-running writes a new version that
     replaces the old one for readers, so the counts are the same every time.
+    Rows are counted while they are written.
     """
-    rows = []
-    for name, df in inv.relations().items():
-        written = write_table(df, files.join(target, name))
-        rows.append((name, written.count()))
+    def write(relation: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = relation
+        written = Observation()
+        write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), files.join(target, name))
+        return name, written.get.get("rows", 0)
+
+    # small tables leave cores idle, so a few are written side by side
+    with ThreadPoolExecutor(4) as writers:
+        rows = list(writers.map(write, inv.shared("components").relations().items()))
     schema = T.StructType([T.StructField("relation", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
