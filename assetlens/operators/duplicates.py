@@ -15,11 +15,17 @@ one of these spellings.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions import host_part, is_loopback, stripped
+from assetlens.functions import files
+from assetlens.functions.work import materialize
+from assetlens.operators.quality import connected_components
 from assetlens.sources.inventory import Inventory
+from assetlens.sources.jobs import write_table
 
 #: An address that a service gives to many devices; it says nothing about a machine.
 SERVICE_ADDRESS = "192.0.2.10"
@@ -83,3 +89,50 @@ def device_fuzzy_duplicates(inv: Inventory, staged: DataFrame) -> DataFrame:
         F.size(F.array_intersect("hosts_a", "hosts_b")).cast("long").alias("shared_hosts"),
     )
     return compared.filter("int(same_name) + int(same_serial) + int(shared_hosts > 0) >= 2")
+
+
+class MergedInventory(NamedTuple):
+    """``devices``: known and new machines; ``set_aside``: staged records that several devices could be."""
+
+    devices: DataFrame
+    set_aside: DataFrame
+
+
+def merge_staged_devices(inv: Inventory, staged: DataFrame, target: str) -> MergedInventory:
+    """Merge the records of the second source into the inventory and write both results as tables under ``target``.
+
+    Records that are duplicates of each other, directly or through others, form
+    a group. Its staged records complete the group's device, or form a new
+    machine where it has none; where it has several, they are set aside. A
+    known device keeps its own name and serial number and takes missing ones
+    from the staged record discovered last.
+
+    Both tables are written as new versions from the given records, so merging
+    the same records again leaves their rows as they are.
+    """
+    pairs = device_fuzzy_duplicates(inv, staged).select(F.col("device_a").alias("v"), F.col("device_b").alias("u"))
+    groups = connected_components(pairs).select(F.col("v").alias("device_pk"), F.col("label").alias("group"))
+    known = inv.devices.select("device_pk")
+    of_group = known.join(groups, "device_pk").groupBy("group").agg(F.count(F.lit(1)).alias("devices"), F.min("device_pk").alias("device"))
+    grouped = staged.join(groups, "device_pk", "left").withColumn("group", F.coalesce("group", "device_pk"))
+    first = grouped.groupBy("group").agg(F.min("device_pk").alias("first"))
+    grouped = materialize(grouped.join(of_group, "group", "left").join(first, "group"), "staged-groups")
+
+    merged = grouped.filter("devices is null or devices = 1").withColumn("machine", F.coalesce("device", "first"))
+
+    def latest(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct("discovered_at", "device_pk"))).alias(f"staged_{column}")
+
+    added = merged.groupBy("machine").agg(latest("name"), latest("serial_no"), F.count(F.lit(1)).alias("staged_records"))
+    listed = merged.select(F.col("machine").alias("host_of"), F.explode("addresses").alias("address")).filter("address is not null")
+    bound = inv.ip_addresses.filter("device_fk is not null").select(F.col("device_fk").alias("host_of"), F.col("ip_address").alias("address"))
+    hosts = bound.unionByName(listed).groupBy("host_of").agg(F.array_sort(F.collect_set(host_part(F.col("address")))).alias("hosts"))
+    # every known device, and every machine that staged records stand for
+    machines = inv.devices.select("device_pk", "name", "serial_no").join(added, F.col("device_pk") == F.col("machine"), "full")
+    machines = machines.withColumn("device_pk", F.coalesce("device_pk", "machine")).join(hosts, F.col("device_pk") == F.col("host_of"), "left")
+    devices = machines.select(
+        "device_pk", F.coalesce("name", "staged_name").alias("name"), F.coalesce("serial_no", "staged_serial_no").alias("serial_no"),
+        F.coalesce("hosts", F.array().cast("array<string>")).alias("hosts"), F.coalesce("staged_records", F.lit(0)).alias("staged_records"),
+    )
+    aside = grouped.filter("devices > 1").select(*staged.columns)
+    return MergedInventory(write_table(devices, files.join(target, "devices")), write_table(aside, files.join(target, "set_aside")))

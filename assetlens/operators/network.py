@@ -357,27 +357,28 @@ def _record_fqdn(name: Column, zone: Column) -> Column:
     return F.when(name == "@", F.lower(zone)).otherwise(F.lower(_fqdn(name, zone)))
 
 
-def cname_resolution(inv: Inventory) -> DataFrame:
-    """Follow every alias record to the addresses it reaches; flag loops and dangling aliases.
+def named_records(inv: Inventory) -> DataFrame:
+    """(dnsrecord_pk, type, content, fqdn) of every record; ``fqdn`` is lower-cased, NULL when incomplete."""
+    return inv.dns_records.select("dnsrecord_pk", "type", "content", _record_fqdn(F.col("name"), F.col("zone_name")).alias("fqdn"))
+
+
+def aliases(recs: DataFrame) -> DataFrame:
+    """The alias records among ``recs`` with the name each points at as ``target``."""
+    return recs.filter(F.col("type") == "CNAME").withColumn("target", F.regexp_replace(F.lower("content"), r"\.$", ""))
+
+
+def alias_links(cnames: DataFrame) -> DataFrame:
+    """(src, dst): an alias's own name and its target."""
+    return cnames.filter(F.col("fqdn").isNotNull()).select(F.col("fqdn").alias("src"), F.col("target").alias("dst")).distinct()
 
-    Names form a graph with an edge from an alias's own name to its target.
-    Starting at every alias target, known ways are joined end to end, which
-    doubles the distance covered each round, until no longer way is found. A
-    name lies on a cycle when an edge leads back into it from a name it
-    reaches. Each round is written as a table, so the plan stays one join deep.
+
+def alias_reach(cnames: DataFrame, edges: DataFrame) -> DataFrame:
+    """(start, node, d): the names that each alias target leads to, itself included, and the fewest links to them.
+
+    Known ways are joined end to end, which doubles the distance covered each
+    round, until no longer way is found. Each round is written as a table, so
+    the plan stays one join deep.
     """
-    recs = inv.dns_records.select(
-        "dnsrecord_pk", "type", "content",
-        _record_fqdn(F.col("name"), F.col("zone_name")).alias("fqdn"),
-    )
-    cnames = recs.filter(F.col("type") == "CNAME").withColumn(
-        "target", F.regexp_replace(F.lower("content"), r"\.$", "")
-    )
-    edges = (
-        cnames.filter(F.col("fqdn").isNotNull())
-        .select(F.col("fqdn").alias("src"), F.col("target").alias("dst"))
-        .distinct()
-    )
     starts = cnames.select(F.col("target").alias("start")).distinct()
     steps = starts.join(edges, F.col("start") == F.col("src")).select("start", F.col("dst").alias("node"), F.lit(1).alias("d"))
     known = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("d")).unionByName(steps)
@@ -390,7 +391,19 @@ def cname_resolution(inv: Inventory) -> DataFrame:
         longer = longer.select("start", F.col("end").alias("node"), (F.col("d") + F.col("more")).alias("d"))
         reach = materialize(reach.unionByName(longer).groupBy("start", "node").agg(F.min("d").alias("d")), "alias-reach")
         length *= 2
+    return reach
+
+
+def cname_resolution(inv: Inventory) -> DataFrame:
+    """Follow every alias record to the addresses it reaches; flag loops and dangling aliases.
 
+    Names form a graph with an edge from an alias's own name to its target. A
+    name lies on a cycle when an edge leads back into it from a name it reaches.
+    """
+    recs = named_records(inv)
+    cnames = aliases(recs)
+    edges = alias_links(cnames)
+    reach = alias_reach(cnames, edges)
     # A name is on a cycle when some name it reaches has an edge back to it.
     # Every name on a cycle is some alias's target (its predecessor on the
     # cycle points at it), hence a walk start, so this finds all of them.
@@ -425,8 +438,39 @@ def cname_resolution(inv: Inventory) -> DataFrame:
     )
 
 
+def building_outage_names(inv: Inventory) -> DataFrame:
+    """Per building, the DNS names that only its devices answer.
+
+    An address on devices in several buildings settles every name that reaches
+    it, so buildings are first summed up per address; single devices are looked
+    at only for the names that are left.
+    """
+    recs = named_records(inv)
+    cnames = aliases(recs)
+    reached = alias_reach(cnames, alias_links(cnames))
+    direct = recs.filter(F.col("type").isin(*ADDRESS_TYPES) & F.col("fqdn").isNotNull()).select("fqdn", F.col("content").alias("host")).distinct()
+    through = cnames.filter(F.col("fqdn").isNotNull()).select(F.col("fqdn").alias("alias"), F.col("target").alias("start")).distinct()
+    through = through.join(reached, "start").join(direct, F.col("node") == F.col("fqdn")).select(F.col("alias").alias("fqdn"), "host")
+    answers = direct.unionByName(through).distinct()
+
+    buildings = inv.locations_of("building").select(F.col("location_pk").alias("building_pk"), F.col("name").alias("building_name"))
+    places = inv.devices.select("device_pk", "calculated_building_fk").join(buildings, F.col("calculated_building_fk") == F.col("building_pk"), "left")
+    bound = _hosts(inv.ip_addresses).filter(~is_loopback(F.col("host"))).select("host", F.col("device_fk").alias("device_pk")).distinct()
+    bound = bound.join(places.select("device_pk", "building_pk"), "device_pk")
+
+    by_host = bound.groupBy("host").agg(
+        F.min("building_pk").alias("low"), F.max("building_pk").alias("high"), F.max(F.col("building_pk").isNull()).alias("unknown")
+    )
+    by_name = answers.join(by_host, "host").groupBy("fqdn").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("unknown").alias("unknown"))
+    alone = by_name.filter("low = high and not unknown").select("fqdn", F.col("low").alias("building_pk"))
+    devices = answers.join(alone, "fqdn").join(bound.select("host", "device_pk"), "host").select("building_pk", "fqdn", "device_pk").distinct()
+    counted = devices.groupBy("building_pk", "fqdn").agg(F.count(F.lit(1)).alias("devices"))
+    return counted.join(buildings, "building_pk").select("building_pk", "building_name", "fqdn", "devices")
+
+
 __all__ = [
     "LIST_SEP",
+    "building_outage_names",
     "approx_distinct_hosts_by_zone",
     "cname_resolution",
     "containment_candidates",

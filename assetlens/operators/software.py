@@ -1,12 +1,10 @@
-"""Software title normalization: map title and version variants to canonical products.
-
-A title's product key is the title lower-cased with bracketed notes,
-version-like numbers and architecture markers removed and punctuation
-collapsed, so 'Quillmark Office 2', 'quillmark office (x64)' and
-'Quillmark Office v14.2' share one key. The product's display name is the
-most installed spelling among its titles. The major version is the first
-number of the version text. All of it is column expressions and two grouped
-aggregations; nothing is collected.
+"""Software titles: which licensed product each one means, and titles that devices lack.
+
+Agents report a product under many titles: with release numbers, publisher or
+language, misspelt, abbreviated, as package names, or under a former name. A
+table of known titles and their products teaches which fragments of a title
+speak for which product. Titles without enough known fragments keep a key of
+their own, so unknown software is still counted.
 """
 
 from __future__ import annotations
@@ -15,24 +13,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions import stripped
+from assetlens.functions.work import materialize
 from assetlens.sources.inventory import Inventory
 
-# Patterns removed from a lower-cased title, in this order: bracketed notes,
-# architecture markers, version-like numbers (optionally prefixed 'v'), and
-# then any run of characters that are neither letters nor digits.
-BRACKETED = r"\([^)]*\)|\[[^\]]*\]"
-ARCHITECTURE = r"\b(x64|x86|amd64|arm64|win64|win32|64-bit|32-bit|64bit|32bit)\b"
-VERSION_LIKE = r"\bv?\d+([._]\d+)*\b"
-SEPARATORS = r"[^\p{L}\p{N}]+"
+#: Characters in a fragment.
+FRAGMENT = 3
+#: Least share of what a title's fragments could say that speaks for its product; unrelated titles stay far below.
+LEAST_VOTE = 0.2
 
 
 def product_key(title: Column) -> Column:
-    """Canonical product key of a software title; NULL when nothing is left."""
-    t = F.lower(stripped(title))
-    for pattern in (BRACKETED, ARCHITECTURE, VERSION_LIKE):
-        t = F.regexp_replace(t, pattern, " ")
-    t = F.trim(F.regexp_replace(t, SEPARATORS, " "))
-    return F.when(t != "", t)
+    """A title in lower case without numbers and punctuation; NULL when nothing is left."""
+    key = F.trim(F.regexp_replace(F.lower(stripped(title)), r"[^\p{L}]+", " "))
+    return F.when(key != "", key)
+
+
+def fragments(key: Column) -> Column:
+    """The different words of a key and its runs of three characters, with the spaces around words."""
+    padded = F.concat(F.lit(" "), key, F.lit(" "))
+    runs = F.transform(F.sequence(F.lit(1), F.length(padded) - FRAGMENT + 1), lambda i: padded.substr(i, F.lit(FRAGMENT)))
+    return F.array_distinct(F.concat(F.split(key, " "), runs))
+
+
+def fragment_votes(variants: DataFrame) -> DataFrame:
+    """(fragment, product, vote) from known titles (title, product).
+
+    A fragment's votes are the squared shares of its titles that each product
+    has, so one that many products use says little. Products count alike,
+    however many titles are known of them.
+    """
+    known = variants.select("product", product_key(F.col("title")).alias("key")).filter("key is not null and product is not null")
+    titles = known.groupBy("product").agg(F.count(F.lit(1)).alias("titles"))
+    used = known.select("product", F.explode(fragments(F.col("key"))).alias("fragment")).groupBy("fragment", "product").agg(F.count(F.lit(1)).alias("n"))
+    used = used.join(titles, "product").select("fragment", "product", (F.col("n") / F.col("titles")).alias("rate"))
+    total = used.groupBy("fragment").agg(F.sum("rate").alias("total"))
+    return used.join(total, "fragment").select("fragment", "product", F.pow(F.col("rate") / F.col("total"), 2).alias("vote"))
+
+
+def known_products(keys: DataFrame, variants: DataFrame) -> DataFrame:
+    """(key, product, vote) for the different ``keys`` that speak for a known product."""
+    votes = materialize(fragment_votes(variants), "fragment-votes")
+    pieces = keys.select("key", F.explode(fragments(F.col("key"))).alias("fragment"))
+    by_product = pieces.join(votes, "fragment").groupBy("key", "product").agg(F.sum("vote").alias("votes"))
+    best = by_product.groupBy("key").agg(F.max(F.struct("votes", "product")).alias("best"))
+    # a fragment that no known title has could stand for another product altogether
+    weights = votes.groupBy("fragment").agg(F.sum("vote").alias("weight"))
+    weighed = pieces.join(weights, "fragment", "left").groupBy("key").agg(F.sum(F.coalesce("weight", F.lit(1.0))).alias("all"))
+    found = best.join(weighed, "key").select("key", F.col("best.product").alias("product"), (F.col("best.votes") / F.col("all")).alias("vote"))
+    return found.filter(F.col("vote") >= LEAST_VOTE)
 
 
 def major_version(version: Column) -> Column:
@@ -41,37 +69,25 @@ def major_version(version: Column) -> Column:
     return F.when(digits != "", digits.cast("long"))
 
 
-def software_title_normalization(inv: Inventory) -> DataFrame:
-    """One row per discovered (title, version): its product key, product name and major version.
+def software_title_normalization(inv: Inventory, variants: DataFrame) -> DataFrame:
+    """One row per discovered (title, version): the product it means and how far that product is spread.
 
-    ``installs`` and ``devices`` count that title and version;
-    ``product_devices`` counts distinct devices holding any variant of the
-    product, the figure licences are counted against.
+    ``product`` is a known one, or the title's own key when it resembles none
+    (``known`` is false then). ``installs`` and ``devices`` count the title and
+    version; ``product_devices`` counts the different devices with any title of
+    the product, the figure that licences are counted against.
     """
-    sw = inv.components_of("software").filter(F.col("name").isNotNull()).withColumn(
-        "product_key", product_key(F.col("name"))
-    )
-    variants = sw.groupBy("name", "version", "product_key").agg(
-        F.count(F.lit(1)).alias("installs"), F.countDistinct("device_fk").alias("devices")
-    )
-    spelling = (
-        variants.groupBy("product_key", "name")
-        .agg(F.sum("installs").alias("n"))
-        .groupBy("product_key")
-        .agg(F.min_by("name", F.struct((-F.col("n")).alias("rank"), F.col("name"))).alias("product"))
-    )
-    reach = sw.filter(F.col("device_fk").isNotNull()).groupBy("product_key").agg(
-        F.countDistinct("device_fk").alias("product_devices")
-    )
-    return (
-        variants.join(spelling, "product_key", "left")
-        .join(reach, "product_key", "left")
-        .select(
-            "name", "version", "product_key", "product",
-            major_version(F.col("version")).alias("major_version"),
-            F.col("installs").cast("long"), F.col("devices").cast("long"),
-            F.coalesce(F.col("product_devices"), F.lit(0)).cast("long").alias("product_devices"),
-        )
+    software = inv.components_of("software").filter("name is not null")
+    titles = software.groupBy("name", "version").agg(F.count(F.lit(1)).alias("installs"), F.countDistinct("device_fk").alias("devices"))
+    names = software.select("name").distinct().withColumn("key", product_key(F.col("name")))
+    products = known_products(names.filter("key is not null").select("key").distinct(), variants)
+    meant = names.join(products, "key", "left").select("name", F.coalesce("product", "key").alias("product"), F.col("product").isNotNull().alias("known"))
+    meant = materialize(meant, "title-products")
+    reach = software.filter("device_fk is not null").select("name", "device_fk").distinct().join(meant, "name")
+    reach = reach.select("product", "device_fk").distinct().groupBy("product").agg(F.count(F.lit(1)).alias("product_devices"))
+    return titles.join(meant, "name").join(reach, "product", "left").select(
+        "name", "version", "product", "known", major_version(F.col("version")).alias("major_version"),
+        "installs", "devices", F.coalesce("product_devices", F.lit(0)).alias("product_devices"),
     )
 
 

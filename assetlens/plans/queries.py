@@ -243,6 +243,19 @@ def device_history(spark: SparkSession, root: str) -> DataFrame:
     return history.apply_device_changes(read_table(spark, root, "device_changes"), work_dir(spark, "device-history"))
 
 
+def building_movements_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return history.building_movements_monthly(read_table(spark, root, "device_changes"), _inv(spark, root))
+
+
+def building_outage_names(spark: SparkSession, root: str) -> DataFrame:
+    return network.building_outage_names(_inv(spark, root))
+
+
+def staged_device_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged inventory and the records set aside as new tables; return the inventory."""
+    return duplicates.merge_staged_devices(_inv(spark, root), read_table(spark, root, "staged_devices"), work_dir(spark, "merged-devices")).devices
+
+
 def device_storage_decimal(spark: SparkSession, root: str) -> DataFrame:
     """Storage totals from capacities with fractions of a MB, rounded only as totals."""
     inv = Inventory.load(spark, root, schemas={"mountpoints": MOUNTPOINTS_DECIMAL})
@@ -258,7 +271,7 @@ def mount_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def software_title_normalization(spark: SparkSession, root: str) -> DataFrame:
-    return software.software_title_normalization(_inv(spark, root))
+    return software.software_title_normalization(_inv(spark, root), read_table(spark, root, "title_variants"))
 
 
 # addresses and DNS ------------------------------------------------------------

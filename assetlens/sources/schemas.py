@@ -125,8 +125,12 @@ DEVICE_CHANGES = _schema(
     ("in_service", _BOOL), ("os_fk", _B), ("os_version", _S), ("calculated_rack_fk", _B),
 )
 
-#: Discovery feeds that the report does not read.
-FEED_TABLES: dict[str, T.StructType] = {"staged_devices": STAGED_DEVICES, "device_changes": DEVICE_CHANGES}
+TITLE_VARIANTS = _schema(("variant_pk", _B), ("title", _S), ("product", _S))
+
+#: Discovery feeds and lists that the report does not read.
+FEED_TABLES: dict[str, T.StructType] = {
+    "staged_devices": STAGED_DEVICES, "device_changes": DEVICE_CHANGES, "title_variants": TITLE_VARIANTS,
+}
 
 
 class SchemaMismatch(ValueError):

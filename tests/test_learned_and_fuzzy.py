@@ -64,14 +64,15 @@ def test_title_variants_map_to_one_product(spark):
     ]
     comps = spark.createDataFrame([(pk, dev, "software", n, v, None, T0) for pk, dev, n, v in titles], COMPONENTS)
     inv = Inventory.from_frames(spark, {"components": comps})
-    rows = software.software_title_normalization(inv).collect()
+    known = spark.createDataFrame([("Quillmark Office 3", "Quillmark Office"), ("ORBITEL AGENT", "Orbitel Agent")], "title string, product string")
+    rows = software.software_title_normalization(inv, known).collect()
     by_name = {(r.name, r.version): r for r in rows}
-    keys = {r.product_key for r in rows if r.name.lower().startswith("quillmark")}
-    assert keys == {"quillmark office"}
+    products = {r.product for r in rows if r.name.lower().startswith("quillmark")}
+    assert products == {"Quillmark Office"}
     assert by_name[("Quillmark Office", "16.0.1")].product == "Quillmark Office"
     assert by_name[("Quillmark Office", "16.0.1")].installs == 2
     assert by_name[("Quillmark Office", "16.0.1")].product_devices == 4
     assert by_name[("Quillmark Office v14.2", "14")].major_version == 14
-    assert by_name[("Orbitel Agent 64-bit", None)].product_key == "orbitel agent"
-    assert by_name[("2048", None)].product_key is None
+    assert by_name[("Orbitel Agent 64-bit", None)].product == "Orbitel Agent"
+    assert by_name[("2048", None)].product is None
     assert sum(r.installs for r in rows) == comps.count()
