@@ -3,12 +3,12 @@
 Two documents are linked when their sets of five-word shingles overlap by 75 %.
 Equal sets are one vertex from the start. The rest runs in three steps:
 
-1. Candidates. Shingles are ordered by how common they are, rare ones first.
-   Two similar sets always share one of the first quarter of their shingles,
-   so linking the vertices that share such a shingle yields small closed
-   blocks that contain every pair worth testing. How common a shingle is comes
-   from a table of counters of fixed size over all documents; any order gives
-   the same result, a good one gives small blocks.
+1. Candidates. Two similar sets share a fair part of the shingles that come
+   first in the order of their hashes. So each set enters a join with only the
+   first three eighths of its shingles. A set that finds too few of them in
+   other sets has no partner, which settles nearly all documents. Of the shared
+   shingles of the others, the most common ones can be left out; linking sets
+   that share one of the rest yields blocks that contain every pair worth testing.
 2. Search. Each block is an inverted index in one task. A document looks for
    all its partners by a T-occurrence search: it merges its short lists, keeps
    what occurs often enough, and looks that up in its long lists (DivideSkip).
@@ -23,7 +23,6 @@ Shingles and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +37,8 @@ from assetlens.operators.quality import connected_components
 SHINGLE = 5
 #: Least similarity: PERCENT * union <= 100 * intersection.
 PERCENT = 75
-#: Shingle counters, one byte each; beyond 255 a shingle is simply common.
-COUNTERS = 1 << 24
-SLICES = 128
+#: A prefix has one in so many shingles more than a similar set may lack.
+SPARE = 8
 #: Shingles in a piece of a block, unless one text has more; a task holds two pieces at most.
 PIECE = 4_000_000
 #: Parts into which the shingles of a large block are dealt at most; with few shingles to a part, blocks stay large.
@@ -81,11 +79,20 @@ def needed(size: int, others: np.ndarray) -> np.ndarray:
     return -(-PERCENT * (size + others) // (100 + PERCENT))
 
 
-def prefix(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """The shingles of which a similar set must share one: rare ones first, then by hash."""
-    count = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
-    ordered = tokens[np.argsort(counters[tokens % COUNTERS], kind="stable")]
-    return ordered[:count]
+def surely_shared(size: int) -> int:
+    """How many shingles a set of this size shares, within the ``prefix`` of both, with any similar set."""
+    return max(1, -(-PERCENT * size // 100) // SPARE)
+
+
+def prefix(tokens: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, by hash, in which a similar set can be recognized.
+
+    At most a quarter of a set is missing from a similar one. A prefix has an
+    eighth more than that, and all that both share of the shorter-ranging
+    prefix lies in the other one too. An eighth of the smaller set, which has
+    at least 75 % of the larger one's size, is ``surely_shared``.
+    """
+    return tokens[: len(tokens) - -(-PERCENT * len(tokens) // 100) + max(1, len(tokens) // SPARE)]
 
 
 class Forest:
@@ -209,75 +216,43 @@ def count_links(sets: list[np.ndarray], copies: np.ndarray, piece: np.ndarray, h
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, vertex) for every document, and rows (slice, counts) of the shingle counters."""
+    """(doc_id, text_hash, n_shingles, vertex, keys) for every document.
+
+    ``vertex`` names the set of shingles and ``keys`` is its prefix. Of equal
+    sets that are read together only the first has keys.
+    """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            rows = []
+            known: set[int] = set()
             for at in range(0, len(batch), 1000):
-                sets = [shingles(text) for text in batch["text"].iloc[at : at + 1000]]
-                np.add.at(counts, (np.concatenate(sets) % COUNTERS).astype(np.int64), 1)
-                rows += [(len(tokens), set_hash(tokens) if len(tokens) else None) for tokens in sets]
-            sizes, vertices = zip(*rows, strict=True) if rows else ((), ())
-            # straight to a nullable integer: by way of a float a hash would lose its last digits
-            out = pd.DataFrame({"n_shingles": sizes, "vertex": pd.array(vertices, "Int64")})
-            yield out.assign(doc_id=batch["doc_id"].to_numpy(), text_hash=batch["text_hash"].to_numpy(), slice=None, counts=None)
-        for number, part in enumerate(np.split(counts, SLICES)):
-            if part.any():
-                packed = zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)
-                empty = dict.fromkeys(["n_shingles", "vertex", "doc_id", "text_hash"], [None])
-                yield pd.DataFrame({**empty, "slice": [number], "counts": [packed]})
+                part, rows = batch.iloc[at : at + 1000], []
+                for tokens in map(shingles, part["text"]):
+                    vertex = set_hash(tokens) if len(tokens) else None
+                    new = vertex is not None and vertex not in known
+                    known.add(vertex)
+                    rows.append((len(tokens), vertex, prefix(tokens).astype(np.int64) if new else None))
+                sizes, vertices, keys = zip(*rows, strict=True)
+                # straight to a nullable integer: by way of a float a hash would lose its last digits
+                out = pd.DataFrame({"n_shingles": sizes, "vertex": pd.array(vertices, "Int64"), "keys": pd.Series(keys, dtype=object)})
+                yield out.assign(doc_id=part["doc_id"].to_numpy(), text_hash=part["text_hash"].to_numpy())
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return texts.mapInPandas(describe, "n_shingles bigint, vertex bigint, doc_id bigint, text_hash bigint, slice int, counts binary")
-
+    return texts.mapInPandas(describe, "n_shingles bigint, vertex bigint, keys array<bigint>, doc_id bigint, text_hash bigint")
 
-def shingle_counters(described: DataFrame) -> np.ndarray:
-    """How often the shingles of each counter occur; the sum over all tasks is taken on the executors."""
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, counts in zip(batch["slice"], batch["counts"], strict=True):
-                added = total.get(number, 0) + np.frombuffer(zlib.decompress(counts), np.uint8).astype(np.int32)
-                total[number] = np.minimum(added, 255)
-        yield pd.DataFrame({"slice": list(total), "counts": [part.astype(np.uint8).tobytes() for part in total.values()]})
-
-    parts = described.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary")
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.uint8)
-    for number, part in parts.collect():  # SLICES rows of fixed size
-        counts[number] = np.frombuffer(part, np.uint8)
-    return counts.ravel()
-
-
-def candidate_links(docs: DataFrame, counters: np.ndarray) -> DataFrame:
-    """(v, u): vertices that share a shingle of their prefixes, as stars around one vertex for each shingle.
 
-    A task first links what it holds itself and passes each shingle on once, so
-    a shingle on a third of all documents costs one row a task.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(counters)  # of fixed size
-
-    def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = shared.value
-        for batch in batches:
-            sets = {set_hash(tokens): tokens for tokens in map(shingles, batch["text"]) if len(tokens)}
-            prefixes = [prefix(tokens, counters) for tokens in sets.values()]
-            if not prefixes:
-                continue
-            tokens = np.concatenate(prefixes).astype(np.int64)
-            vertices = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(p) for p in prefixes])
-            order = np.argsort(tokens, kind="stable")
-            tokens, vertices = tokens[order], vertices[order]
-            first = np.concatenate([[True], tokens[1:] != tokens[:-1]])
-            hubs = vertices[first][np.cumsum(first) - 1]
-            stars = np.unique(np.stack([vertices[~first], hubs[~first]]), axis=1)
-            yield pd.DataFrame({"token": tokens[first], "v": hubs[first], "linked": False})
-            yield pd.DataFrame({"token": stars[1], "v": stars[0], "linked": True})
-
-    # a linked row names its hub in place of a shingle and needs no partner
-    found = docs.select("text").mapInPandas(postings, "token bigint, v bigint, linked boolean")
-    hub = F.min("v").over(Window.partitionBy("token", "linked"))
-    return found.select("v", F.when(F.col("linked"), F.col("token")).otherwise(hub).alias("u")).filter("v != u").distinct()
+def candidate_links(described: DataFrame) -> DataFrame:
+    """(v, u): vertices that may be similar, as stars around one vertex for each shingle they share."""
+    keys = described.select(F.col("vertex").alias("v"), F.col("n_shingles").alias("size"), F.explode("keys").alias("token"))
+    of_token = Window.partitionBy("token")
+    counted = keys.select("*", F.count(F.lit(1)).over(of_token).alias("n"), F.min("v").over(of_token).alias("low"), F.max("v").over(of_token).alias("high"))
+    # equal sets that were read apart repeat their rows
+    shared = counted.filter("low != high").select("v", "size", "token", "n").repartition("v").distinct()
+    of_set = Window.partitionBy("v")
+    least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE))
+    ranked = shared.select("v", "token", least.alias("least"), F.count(F.lit(1)).over(of_set).alias("found"), F.row_number().over(of_set.orderBy("n", "token")).alias("rank"))
+    # similar sets have `least` of these in common, so one is left without the least - 1 most common ones
+    kept = ranked.filter("found >= least and rank <= found - least + 1")
+    return kept.select("v", F.min("v").over(of_token).alias("u")).filter("v != u").distinct()
 
 
 def block_members(described: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -383,8 +358,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     where ids are missing or repeat; it is missing for texts without words.
     """
     described = materialize(describe_sets(docs), "shingle-sets")
-    rows = described.filter("slice is null").select("doc_id", "text_hash", "n_shingles", "vertex")
-    blocks = connected_components(candidate_links(docs, shingle_counters(described)))
+    rows = described.select("doc_id", "text_hash", "n_shingles", "vertex")
+    blocks = connected_components(candidate_links(described))
     members = split_blocks(docs, rows, block_members(rows, blocks))
     links = materialize(similar_links(docs, members), "similar-links")
     roots = connected_components(links.filter("v != u").select("v", "u")).select(F.col("v").alias("vertex"), F.col("label").alias("root"))
