@@ -29,14 +29,19 @@ CLASSES = {
     "random_hex": ("(?<![A-Za-z0-9])[0-9A-Fa-f]{24,}(?![A-Za-z0-9])", 3.0),
     "random_base64": ("[A-Za-z0-9+/_=-]{24,}", 4.0),
 }
-#: Strings that look random and are harmless: words and numbers joined by hyphens, slashes or underscores
-#: (slugs, paths), strings of letters of one case, record numbers, and UUIDs.
-ALLOWED = (
-    "^[/_=-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*$"
-    "|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-)
+SEPARATORS = "[/_=-]+"
+#: A string is harmless if all its parts between separators are words of one case or numbers (slugs, paths, record
+#: numbers), or if it is a UUID. Parts are matched one by one: Java's matcher recurses for every repetition of a group,
+#: and a long string would exhaust its stack.
+PLAIN_PART = "^(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)$"
+UUID = "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 #: A part between separators that is marked as a documentation sample; the other parts are judged without it.
-SAMPLE = "(?i)[^/_=-]*(example|sample|placeholder)[^/_=-]*"
+SAMPLE = "(?i)(?<![^/_=-])[^/_=-]*?(?:example|sample|placeholder)[^/_=-]*"
+
+
+def harmless(word: Column) -> Column:
+    """Whether the allow-list explains a string that looks random."""
+    return word.rlike(UUID) | F.forall(F.split(word, SEPARATORS), lambda part: part.rlike(PLAIN_PART))
 
 
 def peak_entropy(word: Column, window: int = WINDOW) -> Column:
@@ -84,7 +89,7 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
 
 def _random(least: float, window: int) -> Callable[[Column], Column]:
     def judge(rest: Column) -> Column:
-        return (F.length(rest) >= WINDOW) & ~rest.rlike(ALLOWED) & (peak_entropy(rest, window) >= least)
+        return (F.length(rest) >= WINDOW) & ~harmless(rest) & (peak_entropy(rest, window) >= least)
 
     return lambda word: let(F.regexp_replace(word, SAMPLE, ""), judge)
 
