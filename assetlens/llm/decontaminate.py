@@ -2,8 +2,9 @@
 
 Both sides are cut into words. Of every ``WINNOW`` consecutive ``GRAM``-word
 hashes only the smallest is kept as a fingerprint, so two texts that share
-``SPAN`` words in a row always share a fingerprint, while only about a fifth
-of the hashes is stored. Documents that share a fingerprint with a benchmark
+``SPAN`` words in a row always share a fingerprint, while only about a third
+of the hashes is stored. Phrases of fewer than ``GRAM`` words, however common,
+bring no document and item together. Documents that share a fingerprint with a benchmark
 item are then read again, and each hit is extended word by word over the whole
 item; runs of at least ``SPAN`` equal words count. Items shorter than that are
 one span, looked up by the hash of their whole text.
@@ -18,8 +19,8 @@ from assetlens.functions.work import materialize
 from assetlens.llm.columns import let, lower_ascii, match_spans, read_table
 
 SPAN = 13
-GRAM = 5
-WINNOW = SPAN - GRAM + 1  # nine, see fingerprints()
+GRAM = 9
+WINNOW = SPAN - GRAM + 1  # five, see fingerprints()
 #: Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -45,14 +46,14 @@ def gram_hashes(text_words: Column, size: int) -> Column:
 
 def fingerprints(text_words: Column, lengths: list[int]) -> Column:
     """Distinct fingerprints of a text: winnowed hashes, and every hash of the given shorter lengths."""
-    def least_of(hashes: Column, step: int) -> Column:
-        """Of each value and the two that lie ``step`` and twice ``step`` after it, the smallest."""
-        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2 * step, F.lit(0)))
-        return F.transform(starts, lambda h, i: F.least(h, F.get(hashes, i + step), F.get(hashes, i + 2 * step)))
-
-    # the smallest of nine in a row is the smallest of three smallest of three
-    threes = let(gram_hashes(text_words, GRAM), lambda hashes: least_of(hashes, 1))
-    winnowed = let(threes, lambda smallest: least_of(smallest, 3))
+    def least_of(hashes: Column, *steps: int) -> Column:
+        """Of each value and those that lie ``steps`` after it, the smallest."""
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - max(steps), F.lit(0)))
+        return F.transform(starts, lambda h, i: F.least(h, *(F.get(hashes, i + step) for step in steps)))
+
+    # the smallest of five in a row is the smaller of two smallest of three
+    threes = let(gram_hashes(text_words, GRAM), lambda hashes: least_of(hashes, 1, 2))
+    winnowed = let(threes, lambda smallest: least_of(smallest, 2))
     return F.array_distinct(F.concat(winnowed, *(_whole(text_words, n) for n in lengths)))
 
 
@@ -129,6 +130,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("item_id", "words", "prints")).alias("items"))
         .withColumnRenamed("doc_id", "hit_id").withColumnRenamed("text_hash", "hit_hash")
     )
+    # as a table its size is known, and while it is small no text has to be shuffled
+    hits = materialize(hits, "benchmark-hits")
 
     def same_row(rows: DataFrame, others: DataFrame) -> Column:
         return rows["doc_id"].eqNullSafe(others["hit_id"]) & rows["text_hash"].eqNullSafe(others["hit_hash"])
@@ -137,6 +140,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         gram_hashes(folded_words(F.col("text")), GRAM), lambda hashes: _hit_words(exact, hashes, F.col("items"))
     ))
     found = texts.join(hits, same_row(texts, hits)).select("hit_id", "hit_hash", extended.alias("found")).dropDuplicates(["hit_id", "hit_hash"])
+    found = materialize(found, "benchmark-passages")
     counted = printed.join(found, same_row(printed, found), "left").select("doc_id", "text_hash", "n_words", "found")
     ids = F.array_sort(F.array_distinct(F.transform("found", lambda f: F.coalesce(f["item_id"].cast("string"), F.lit("")))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("found", lambda f: f["at"]))))
@@ -163,6 +167,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     Rows are told apart by id and text, as ids may be missing or repeat.
     """
     found = find_contamination(docs.select("doc_id", "text"), items).filter("contaminated")
-    dirty = found.select(F.col("doc_id").alias("dirty_id"), F.col("text_hash").alias("dirty_hash")).distinct()
+    dirty = materialize(found.select(F.col("doc_id").alias("dirty_id"), F.col("text_hash").alias("dirty_hash")).distinct(), "contaminated")
     same = docs["doc_id"].eqNullSafe(dirty["dirty_id"]) & (F.xxhash64(docs["text"]) == dirty["dirty_hash"])
     return docs.join(dirty, same, "left_anti")

@@ -388,8 +388,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = found.filter("root is not null").groupBy("root").agg(F.min("row").alias("row"))
     kept = first.unionByName(found.filter("root is null").distinct())
     kept = kept.select(F.col("root").alias("kept_root"), F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    # packed, so that no column of the documents can clash with those of the join
+    packed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    same = packed["own_id"].eqNullSafe(kept["kept_id"]) & (packed["own_hash"] == kept["kept_hash"])
     # a row may repeat as a whole; texts without words are no copies of each other
     alone = F.when(F.col("kept_root").isNull(), F.monotonically_increasing_id()).alias("kept_alone")
-    rows = docs.join(kept, same).select(*(docs[c] for c in docs.columns), "kept_root", alone)
-    return rows.dropDuplicates(["kept_root", "kept_alone"]).select(*docs.columns)
+    rows = packed.join(kept, same).select("document", "kept_root", alone)
+    return rows.dropDuplicates(["kept_root", "kept_alone"]).select("document.*")

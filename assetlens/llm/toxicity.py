@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     """A model of ``labels`` (doc_id, toxic) from the texts of ``docs``, without the held-out documents.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id. Missing labels are skipped; a document labelled twice counts as
+    their id; one task fits the model to them. Missing labels are skipped; a document labelled twice counts as
     toxic if either row says so.
     """
     usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -171,10 +170,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     # the chosen labels are max_labelled rows at most
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", slots_of("text").alias("slots"))
-    found = rows.toArrow().sort_by("doc_id")
-    slots = found["slots"].combine_chunks() if len(found) else pa.array([], pa.list_(pa.int32()))
-    lists = [row.values.to_numpy() for row in slots] if len(found) else []
-    return FactorizationMachine.fit(lists, found["toxic"].to_numpy().astype(float))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"toxic": [], "slots": []}), *batches])
+        model = FactorizationMachine.fit([np.asarray(row, np.int32) for row in found["slots"]], found["toxic"].to_numpy(float))
+        yield pd.DataFrame({"bias": [model.bias]} | {name: [getattr(model, name).tobytes()] for name in arrays})
+
+    # an ordered sample gives the same model every time
+    arrays = {"slots": np.int64, "values": np.float32, "weights": np.float64, "factors": np.float64}
+    ordered = rows.repartition(1).sortWithinPartitions("doc_id", "slots").select("toxic", "slots")
+    learned = ordered.mapInPandas(fit, "bias double, " + ", ".join(f"{name} binary" for name in arrays)).first()
+    if learned is None:
+        return FactorizationMachine.fit([], np.zeros(0))
+    slots, values, weights, factors = (np.frombuffer(learned[name], kind) for name, kind in arrays.items())
+    return FactorizationMachine(learned["bias"], slots, values, weights, factors.reshape(len(slots), -1) if len(slots) else factors.reshape(0, 1))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
