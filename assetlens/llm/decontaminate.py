@@ -95,17 +95,21 @@ def _hit_words(text_words: Column, hashes: Column, items: Column) -> Column:
     return F.filter(found, lambda f: F.size(f["at"]) > 0)
 
 
-def item_fingerprints(items: DataFrame) -> DataFrame:
-    """(hash, at, item_id, words): the fingerprints of every item that has words, with their places in it."""
+def item_words(items: DataFrame) -> DataFrame:
+    """(item, item_id, words, folded) of every item that has words; ``item`` tells apart items that share an id."""
     cut = items.select("item_id", words(F.col("text")).alias("words"), folded_words(F.col("text")).alias("folded"))
-    cut = cut.filter("size(words) > 0").distinct()
+    return cut.filter("size(words) > 0").distinct().withColumn("item", F.xxhash64("item_id", "words"))
+
+
+def item_fingerprints(cut: DataFrame) -> DataFrame:
+    """(hash, at, item): the fingerprints of every item of ``item_words``, with their places in it."""
     long = cut.filter(F.size("words") >= SPAN)
     hashes = gram_hashes(F.col("folded"), GRAM)
-    placed = long.select("item_id", "words", fingerprints(F.col("folded"), []).alias("kept"), F.posexplode(hashes).alias("at", "hash"))
-    placed = placed.filter(F.array_contains("kept", F.col("hash"))).select("hash", "at", "item_id", "words")
+    placed = long.select("item", fingerprints(F.col("folded"), []).alias("kept"), F.posexplode(hashes).alias("at", "hash"))
+    placed = placed.filter(F.array_contains("kept", F.col("hash"))).select("hash", "at", "item")
     short = cut.filter(F.size("words") < SPAN)
     whole = F.coalesce(*(F.when(F.size("words") == n, _whole(F.col("folded"), n)[0]) for n in range(1, SPAN)))
-    return placed.unionByName(short.select(whole.alias("hash"), F.lit(0).alias("at"), "item_id", "words"))
+    return placed.unionByName(short.select(whole.alias("hash"), F.lit(0).alias("at"), "item"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -117,7 +121,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     # at most SPAN - 1 distinct numbers
     lengths = sorted(r[0] for r in items.select(F.size(words(F.col("text"))).alias("n")).filter(f"n > 0 and n < {SPAN}").distinct().collect())
-    prints = item_fingerprints(items)
+    cut_items = item_words(items)
+    prints = item_fingerprints(cut_items)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     cut = let(folded_words(F.col("text")), lambda w: F.struct(F.size(w).alias("n_words"), fingerprints(w, lengths).alias("hashes")))
     printed = materialize(texts.select("doc_id", "text_hash", cut.alias("cut")).select("doc_id", "text_hash", "cut.*"), "fingerprints")
@@ -125,13 +130,12 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         printed.select("doc_id", "text_hash", F.explode("hashes").alias("hash"))
         .join(prints.select("hash").distinct(), "hash").distinct()
         .join(prints, "hash")
-        .groupBy("doc_id", "text_hash", "item_id", "words")
+        .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "item")
         .agg(F.collect_set(F.struct("hash", "at")).alias("prints"))
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("item_id", "words", "prints")).alias("items"))
-        .withColumnRenamed("doc_id", "hit_id").withColumnRenamed("text_hash", "hit_hash")
     )
-    # as a table its size is known, and while it is small no text has to be shuffled
     hits = materialize(hits, "benchmark-hits")
+    # as a table its size is known, and while it is small no text without hits has to be shuffled
+    hit_rows = materialize(hits.select("hit_id", "hit_hash").distinct(), "hit-documents")
 
     def same_row(rows: DataFrame, others: DataFrame) -> Column:
         return rows["doc_id"].eqNullSafe(others["hit_id"]) & rows["text_hash"].eqNullSafe(others["hit_hash"])
@@ -139,7 +143,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     extended = let(words(F.col("text")), lambda exact: let(
         gram_hashes(folded_words(F.col("text")), GRAM), lambda hashes: _hit_words(exact, hashes, F.col("items"))
     ))
-    found = texts.join(hits, same_row(texts, hits)).select("hit_id", "hit_hash", extended.alias("found")).dropDuplicates(["hit_id", "hit_hash"])
+    hit_texts = texts.join(hit_rows, same_row(texts, hit_rows)).select("doc_id", "text_hash", "text")
+    listed = hits.join(cut_items.select("item", "item_id", "words"), "item").groupBy("hit_id", "hit_hash")
+    listed = listed.agg(F.collect_list(F.struct("item_id", "words", "prints")).alias("items"))
+    found = hit_texts.join(listed, same_row(hit_texts, listed)).select("hit_id", "hit_hash", extended.alias("found")).dropDuplicates(["hit_id", "hit_hash"])
     found = materialize(found, "benchmark-passages")
     counted = printed.join(found, same_row(printed, found), "left").select("doc_id", "text_hash", "n_words", "found")
     ids = F.array_sort(F.array_distinct(F.transform("found", lambda f: F.coalesce(f["item_id"].cast("string"), F.lit("")))))
