@@ -127,44 +127,56 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("document"))
 
 
-def find_segments(docs: DataFrame) -> DataFrame:
-    """(document, gram, start, windows, anchor) for the segments whose anchor occurs at least twice."""
+def different_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, document, copies): rows with the same id and text once, with their number.
+
+    Only keys are shuffled to find them, and only the texts of repeated rows after that.
+    """
+    named = _named(docs)
+    repeated = materialize(named.groupBy("document").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("document"), "repeated-rows")
+    single = named.join(repeated, "document", "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+    copied = named.join(repeated, "document", "left_semi").groupBy("document").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    return single.unionByName(copied.withColumn("doc_id", F.col("document.doc_id")))
+
+
+def find_segments(rows: DataFrame) -> DataFrame:
+    """(document, gram, start, windows, anchor) for the segments of ``different_rows`` whose anchor occurs at least twice."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                rows = [(i, *s) for i, text in enumerate(part["text"]) for s in segments(raw(text))]
-                out = pd.DataFrame(rows, columns=["i", "start", "windows", "anchor", "gram"], dtype="int64")
-                yield out.assign(doc_id=part["doc_id"].to_numpy()[out["i"]], hash=part["hash"].to_numpy()[out["i"]]).drop(columns="i")
+                found = [(i, *s) for i, text in enumerate(part["text"]) for s in segments(raw(text))]
+                out = pd.DataFrame(found, columns=["i", "start", "windows", "anchor", "gram"], dtype="int64")
+                yield out.assign(**{name: part[name].to_numpy()[out["i"]] for name in ("doc_id", "hash", "copies")}).drop(columns="i")
 
-    texts = _named(docs).select("doc_id", "document.hash", "text")
-    found = texts.mapInPandas(scan, "start bigint, windows int, anchor bigint, gram bigint, doc_id bigint, hash bigint")
-    found = materialize(found.select(F.struct("doc_id", "hash").alias("document"), "gram", "start", "windows", "anchor"), "segments")
-    shared = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    return found.join(shared, "gram", "left_semi")
+    texts = rows.select("doc_id", "document.hash", "copies", "text")
+    found = texts.mapInPandas(scan, "start bigint, windows int, anchor bigint, gram bigint, doc_id bigint, hash bigint, copies bigint")
+    found = materialize(found.select(F.struct("doc_id", "hash").alias("document"), "copies", "gram", "start", "windows", "anchor"), "segments")
+    shared = found.groupBy("gram").agg(F.sum("copies").alias("n")).filter("n > 1").select("gram")
+    return found.join(shared, "gram", "left_semi").drop("copies")
 
 
-def cut_segments(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(document, start, gram, content_hash, anchor, content): the bytes of each segment."""
+def cut_segments(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """(document, copies, start, gram, content_hash, anchor, content): the bytes of each segment."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import xxhash
 
         for batch in batches:
             for at in range(0, len(batch), 200):
-                rows = []
-                for doc_id, own, text, starts, windows, anchors, grams in batch.iloc[at : at + 200].itertuples(index=False):
+                cuts = []
+                for doc_id, own, copies, text, starts, windows, anchors, grams in batch.iloc[at : at + 200].itertuples(index=False):
                     data = raw(text)
                     for start, count, anchor, gram in zip(starts.tolist(), windows.tolist(), anchors.tolist(), grams.tolist(), strict=True):
                         content = data[start : start + count + PASSAGE - 1]
-                        rows.append((start, anchor - start, gram, content, doc_id, own, xxhash.xxh3_64_intdigest(content) - (1 << 63)))
-                yield pd.DataFrame(rows, columns=["start", "anchor", "gram", "content", "doc_id", "hash", "content_hash"])
+                        cuts.append((start, anchor - start, gram, content, doc_id, own, copies, xxhash.xxh3_64_intdigest(content) - (1 << 63)))
+                yield pd.DataFrame(cuts, columns=["start", "anchor", "gram", "content", "doc_id", "hash", "copies", "content_hash"])
 
     listed = found.groupBy("document").agg(F.collect_list(F.struct("start", "windows", "anchor", "gram")).alias("segments"))
-    joined = _named(docs).withColumnRenamed("document", "own").join(listed, F.col("own").eqNullSafe(F.col("document")))
-    pieces = joined.select("doc_id", "own.hash", "text", "segments.start", "segments.windows", "segments.anchor", "segments.gram").mapInPandas(
-        cut, "start bigint, anchor int, gram bigint, content binary, doc_id bigint, hash bigint, content_hash bigint"
+    joined = rows.withColumnRenamed("document", "own").join(listed, F.col("own").eqNullSafe(F.col("document")))
+    pieces = joined.select("doc_id", "own.hash", "copies", "text", "segments.start", "segments.windows", "segments.anchor", "segments.gram").mapInPandas(
+        cut, "start bigint, anchor int, gram bigint, content binary, doc_id bigint, hash bigint, copies bigint, content_hash bigint"
     )
-    return pieces.select(F.struct("doc_id", "hash").alias("document"), "start", "gram", "content_hash", "anchor", "content")
+    return pieces.select(F.struct("doc_id", "hash").alias("document"), "copies", "start", "gram", "content_hash", "anchor", "content")
 
 
 def small_groups(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -230,7 +242,7 @@ def repeated_parts(pieces: DataFrame) -> DataFrame:
                 yield result(rows.iloc[at])
 
     distinct = materialize(pieces.groupBy("gram", "content_hash").agg(
-        F.count(F.lit(1)).alias("n"), F.first("anchor").alias("anchor"), F.first("content").alias("content")
+        F.sum("copies").alias("n"), F.first("anchor").alias("anchor"), F.first("content").alias("content")
     ), "different-segments")
     copied = distinct.filter("n > 1").select("gram", "content_hash", F.array(F.lit(0), F.octet_length("content") - PASSAGE).alias("runs"))
     groups, repeats = small_groups(distinct)
@@ -254,9 +266,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``removed`` lists the first byte and the end of each removed run, ``kept``
     holds the other bytes. Removing bytes may cut a character in two, so
     ``kept`` is binary. A missing text is empty. Rows that repeat count as
-    documents of their own, so all their passages repeat.
+    documents of their own, so all their passages repeat; they are searched
+    once, whatever their number.
     """
-    pieces = materialize(cut_segments(docs, find_segments(docs)), "segment-contents")
+    rows = different_rows(docs)
+    pieces = materialize(cut_segments(rows, find_segments(rows)), "segment-contents")
     parts = materialize(repeated_parts(pieces), "repeated-windows")
     runs = pieces.select("document", "start", "gram", "content_hash").join(parts, ["gram", "content_hash"])
     listed = runs.groupBy("document").agg(F.collect_list(F.struct("start", "runs")).alias("found")).withColumnRenamed("document", "hit")
