@@ -1,29 +1,40 @@
 """Main text of web pages, with the template found by comparing neighbouring pages.
 
-Pages are sorted by host and URL path, so each one stands next to the page
-whose address is nearest to its own; both usually come from one template. The
-text lines of the two are aligned by a longest common subsequence, and lines
-they share are template text and go. Lines inside the page's own ``article``
-or ``main`` element are kept even when shared, and so is everything when the
-two pages are mostly the same text, as copies of one article are. Elements
+Pages are sorted by host and URL path, so each one stands between the pages
+whose addresses are nearest to its own; they usually come from one template.
+The page's text lines are aligned with those of either neighbour by a longest
+common subsequence, and lines shared with both are template text and go. A
+copy of an article rarely has copies on both sides, so the second neighbour
+tells its text from the template. Paragraphs, headings and other text elements
+inside the page's own ``article`` or ``main`` element are kept even when
+shared, as articles quote each other; other blocks in there are not. Elements
 that never hold main text (menus, footers, forms, adverts, comments, ...) are
 left out before that.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from assetlens.functions.work import materialize
 from assetlens.llm.columns import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+#: Comments, elements whose content is no text, tags and declarations. Each ends with the page at the latest, so no part of a page is read again.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z) | =\s*'[^']*(?:'|\Z) | [^>])*+)(?:>|\Z)
+    | <[!?/][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 #: Elements without main text, by name, and by whole names in their class, id or role.
 SKIPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "iframe", "menu", "dialog"}
 NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,6 +45,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 MAIN = {"article", "main"}
+#: Elements that hold text of the article they stand in.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "td", "th", "caption", "figcaption"}
+#: Where a line stands: outside the main elements, in one of their other blocks, or in their prose.
+OUTSIDE, BLOCK, TEXT = range(3)
+Lines = list[tuple[str, int]]
 LISTS = {"ul", "ol", "menu"}
 #: Elements that may stand in a paragraph, besides INLINE; any other tag ends it.
 IN_PARAGRAPH = {"audio", "br", "button", "canvas", "embed", "iframe", "img", "input", "map", "area", "meter", "object", "output", "picture", "progress",
@@ -55,20 +71,20 @@ def ends_unclosed(skipped: str, depth: int, name: str, closing: bool) -> bool:
     return skipped == "li" and depth == 1 and (name in LISTS if closing else name == "li")
 
 
-def text_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The page's blocks of text, each with whether it stands inside an article or main element."""
+def text_lines(html: str | None) -> Lines:
+    """The page's blocks of text, each with where it stands."""
     html = html or ""
-    lines: list[tuple[str, bool]] = []
+    lines: Lines = []
     parts: list[str] = []
     inside = 0  # open article and main elements
     skipped, depth = "", 0  # the element being left out, and how many of its name (for li: of its lists) are open
-    found_main = False
+    found_main = prose = False
 
     def close_line() -> None:
         line = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if line:
-            lines.append((line, inside > 0))
+            lines.append((line, OUTSIDE if not inside else TEXT if prose else BLOCK))
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -91,6 +107,8 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
             continue
         if name not in INLINE:
             close_line()
+            if name not in VOID:
+                prose = not closing and name in PROSE
         if name in MAIN:
             inside = max(0, inside + (-1 if closing else 1))
             found_main = True
@@ -136,54 +154,87 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], near: list[tuple[str, bool]] | None) -> str:
-    """The page's text without the template lines it shares with ``near``, joined by spaces."""
-    if near and not all(inside for _, inside in lines):
+def main_text(lines: Lines, *neighbours: Lines | None) -> str:
+    """The page's text without the template lines it shares with all its neighbours, joined by spaces.
+
+    Neighbours without text, or with the very same lines, tell nothing and are passed over.
+    """
+    has_main = any(place != OUTSIDE for _, place in lines)
+    others = [other for other in neighbours if other and other != lines]
+    if others and any(place == (BLOCK if has_main else OUTSIDE) for _, place in lines):
         ours = [line for line, _ in lines]
-        shared = shared_lines(ours, [line for line, _ in near])
-        if 2 * sum(len(ours[i]) for i in shared) <= sum(map(len, ours)):
-            lines = [line for i, line in enumerate(lines) if line[1] or i not in shared]
-    if any(inside for _, inside in lines):
-        lines = [line for line in lines if line[1]]
-    return " ".join(line for line, _ in lines)
+        template = set.intersection(*(shared_lines(ours, [line for line, _ in other]) for other in others))
+        lines = [line for i, line in enumerate(lines) if line[1] == TEXT or i not in template]
+    return " ".join(line for line, place in lines if place != OUTSIDE or not has_main)
+
+
+def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of sorted pages. The first and the last page of a task are passed on with their lines instead."""
+    task = TaskContext.get().partitionId()
+    columns = ["page_id", "url", "text", "host", "task", "first", "last", "lines", "inner"]
+    previous, current, first, done = None, None, True, []  # the page before the current one, which waits for the next
+
+    def finish(following: tuple | None) -> None:
+        nonlocal first
+        page_id, url, host, lines = current
+        near = [other[3] if other and host and other[2] == host else None for other in (previous, following)]
+        if first or following is None:
+            inner = near[1] if first else near[0]
+            done.append((page_id, url, None, host, task, first, following is None, json.dumps(lines), json.dumps(inner or [])))
+        else:
+            done.append((page_id, url, main_text(lines, *near), None, task, False, False, None, None))
+        first = False
+
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            following = (row.page_id, row.url, row.host, text_lines(row.html))
+            if current:
+                finish(following)
+            previous, current = current, following
+        yield pd.DataFrame(done, columns=columns)
+        done = []
+    if current:
+        finish(None)
+        yield pd.DataFrame(done, columns=columns)
+
+
+@F.pandas_udf(StringType())
+def _text_between(lines: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    return pd.Series([main_text(*(json.loads(page or "[]") for page in pages)) for pages in zip(lines, before, after, strict=True)], dtype=object)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Sorting by host and path keeps neighbours together and splits a large host
-    over many tasks. A page's partner is the one before it, or the one after
-    it where a task or a host begins; a page without a neighbour on its host,
-    or without a URL, has no partner. A missing page has an empty text.
+    over many tasks; the pages at the edges of a task meet their neighbours in
+    a join afterwards, so the texts do not depend on where tasks begin. A page
+    without a URL, or alone on its host, has no neighbour. A missing page has
+    an empty text.
     """
     address = F.regexp_replace(F.lower("url"), "^[a-z]*:?//", "")
     host = F.regexp_extract(address, "^[^/?#]*", 0)
     path = F.regexp_replace(address, "^[^/?#]*|[?#].*$", "")
-    keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # the page before the current one, and the current one waiting for the next
-        previous, current, done = None, None, []
-
-        def finish(following):
-            page_id, url, own, lines = current
-            near = next((other[3] for other in (previous, following) if other and own and other[2] == own), None)
-            done.append((page_id, url, main_text(lines, near)))
-
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                following = (row.page_id, row.url, row.host, text_lines(row.html))
-                if current:
-                    finish(following)
-                previous, current = current, following
-            yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-            done = []
-        if current:
-            finish(None)
-            yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-
-    ordered = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ordered.mapInPandas(extract, "page_id bigint, url string, text string")
+    keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"), F.xxhash64("url", "html").alias("own"))
+    order = ["host", "path", "page_id", "own"]
+    found = materialize(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        _extract, "page_id bigint, url string, text string, host string, task int, first boolean, last boolean, lines string, inner string"
+    ), "page-texts")
+
+    edges = found.filter("first OR last")
+    # one small row for each task; tasks without pages leave gaps
+    numbers = edges.select("task").distinct().withColumn("number", F.row_number().over(Window.orderBy("task")))
+    edges = edges.join(numbers, "task")
+
+    def beside(edge: str, step: int, name: str) -> DataFrame:
+        return edges.filter(edge).select((F.col("number") + step).alias("number"), F.struct("host", "lines").alias(name))
+
+    def neighbour(edge: str, name: str) -> Column:
+        return F.when(~F.col(edge), F.col("inner")).when((F.col("host") != "") & (F.col("host") == F.col(name)["host"]), F.col(name)["lines"])
+
+    met = edges.join(beside("last", 1, "before"), "number", "left").join(beside("first", -1, "after"), "number", "left")
+    texts = met.select("page_id", "url", _text_between("lines", neighbour("first", "before"), neighbour("last", "after")).alias("text"))
+    return found.filter("NOT (first OR last)").select("page_id", "url", "text").unionByName(texts)
 
 
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
