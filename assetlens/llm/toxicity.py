@@ -26,6 +26,8 @@ SLOTS = 1 << 20
 PREFIXES = (4, 5)
 #: Labelled documents used for fitting, at most; more are thinned out by a hash of their id.
 MAX_LABELLED = 12_000
+#: Slots among which pairs are sought that matter only together.
+PAIRED = 2000
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 _REMEMBERED = 500_000
@@ -72,9 +74,47 @@ def log_odds(rows: list[np.ndarray], labels: np.ndarray, slots: int, margin: flo
     return (np.sign(odds) * np.maximum(sure, 0)).astype(np.float32)
 
 
+def paired_slots(rows: list[np.ndarray], labels: np.ndarray, slots: int, most: int = PAIRED, margin: float = 6.0) -> tuple[np.ndarray, np.ndarray]:
+    """Slots that tell the labels apart together with another one, and the strength of each pair of them.
+
+    The strength is how far the log-odds of a text with both slots are from
+    what either slot alone adds, moved ``margin`` standard errors towards zero,
+    so that none of the many pairs gets one by chance. Pairs are sought among
+    the ``most`` slots that vary most between texts.
+    """
+    texts = np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=slots)
+    common = np.argsort(-texts * (len(rows) - texts), kind="stable")[:most]
+    common = np.sort(common[texts[common] > 0])
+    held = np.zeros((len(rows), len(common)), np.float32)
+    for own, row in zip(held, rows, strict=True):
+        own[np.flatnonzero(np.isin(common, row, assume_unique=True))] = 1
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for at in range(0, len(common), 256):
+        strength, doubt = 0.0, 0.0
+        for label, sign in ((1, 1), (0, -1)):
+            part = held[labels == label]
+            one, other = part[:, at : at + 256].sum(0)[:, None], part.sum(0)
+            both = part[:, at : at + 256].T @ part
+            for cell, side in ((both, 1), (one - both, -1), (other - both, -1), (len(part) - one - other + both, 1)):
+                strength = strength + sign * side * np.log(cell + 0.5)
+                doubt = doubt + 1 / (cell + 0.5)
+        sure = np.sign(strength) * np.maximum(np.abs(strength) - margin * np.sqrt(doubt), 0)
+        a, b = np.nonzero(sure)
+        found.append((a[a + at != b] + at, b[a + at != b], sure[a, b][a + at != b]))
+    a, b, sure = (np.concatenate([part[i] for part in found]) if found else np.zeros(0, np.int64) for i in range(3))
+    chosen, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    pairs = np.zeros((len(chosen), len(chosen)))
+    pairs[place[: len(a)], place[len(a) :]] = sure
+    return common[chosen], pairs
+
+
 @dataclass
 class FactorizationMachine:
-    """Slots enter with their log-odds between the two labels as value; those without one are left out."""
+    """Slots enter with their log-odds between the two labels as value.
+
+    Slots without any enter with the value 1 if they tell the labels apart
+    together with another slot; the rest is left out.
+    """
 
     bias: float
     slots: np.ndarray  # in ascending order
@@ -91,11 +131,20 @@ class FactorizationMachine:
         draw = np.random.default_rng(seed)
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
         values = log_odds(rows, labels, slots)
+        paired, pairs = paired_slots(rows, labels, slots)
+        alone = values != 0
+        values[paired[~alone[paired]]] = 1
         used = np.flatnonzero(values)
         model = cls(
-            float(np.log(share / (1 - share))), used, values[used], np.full(len(used), 0.5),
+            float(np.log(share / (1 - share))), used, values[used], np.where(alone[used], 0.5, 0.0),
             draw.normal(0, 0.05, (len(used), factors)),
         )
+        if len(paired) and not alone[paired].all():
+            # start from factors whose products come near the strengths of the pairs
+            size, axes = np.linalg.eigh(pairs)
+            near = axes[:, -factors:] * np.sqrt(np.maximum(size[-factors:], 0))
+            new = ~alone[paired]
+            model.factors[np.searchsorted(used, paired[new]), : near.shape[1]] += near[new]
         if not len(used):
             return model
         rows = [model._places(row) for row in rows]
