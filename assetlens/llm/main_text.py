@@ -14,17 +14,17 @@ left out before that.
 
 from __future__ import annotations
 
-import json
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
 from assetlens.functions.work import materialize
 from assetlens.llm.columns import read_table
@@ -49,7 +49,8 @@ MAIN = {"article", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "td", "th", "caption", "figcaption"}
 #: Where a line stands: outside the main elements, in one of their other blocks, or in their prose.
 OUTSIDE, BLOCK, TEXT = range(3)
-Lines = list[tuple[str, int]]
+#: Lines of a page, or their hashes, each with where it stands.
+Lines = list[tuple[str, int]] | list[tuple[int, int]]
 LISTS = {"ul", "ol", "menu"}
 #: Elements that may stand in a paragraph, besides INLINE; any other tag ends it.
 IN_PARAGRAPH = {"audio", "br", "button", "canvas", "embed", "iframe", "img", "input", "map", "area", "meter", "object", "output", "picture", "progress",
@@ -123,15 +124,15 @@ def text_lines(html: str | None) -> Lines:
     return lines
 
 
-def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
+def shared_lines(ours: list[str] | list[int], theirs: list[str] | list[int]) -> set[int]:
     """Places in ``ours`` of a longest common subsequence with ``theirs``.
 
     The n-th copy of a repeated line can only meet the n-th copy on the other
     page, so every line has one possible partner and the common subsequence is
     a longest increasing run of partners.
     """
-    def numbered(lines: list[str]) -> list[tuple[str, int]]:
-        seen: dict[str, int] = {}
+    def numbered(lines: list) -> list[tuple]:
+        seen: dict = {}
         out = []
         for line in lines:
             seen[line] = seen.get(line, 0) + 1
@@ -154,40 +155,58 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: Lines, *neighbours: Lines | None) -> str:
-    """The page's text without the template lines it shares with all its neighbours, joined by spaces.
+def template_lines(lines: Lines, *neighbours: Lines | None) -> list[int]:
+    """Numbers of the lines that a page shares with all its neighbours and that are no text of its article.
 
     Neighbours without text, or with the very same lines, tell nothing and are passed over.
     """
-    has_main = any(place != OUTSIDE for _, place in lines)
     others = [other for other in neighbours if other and other != lines]
-    if others and any(place == (BLOCK if has_main else OUTSIDE) for _, place in lines):
-        ours = [line for line, _ in lines]
-        template = set.intersection(*(shared_lines(ours, [line for line, _ in other]) for other in others))
-        lines = [line for i, line in enumerate(lines) if line[1] == TEXT or i not in template]
-    return " ".join(line for line, place in lines if place != OUTSIDE or not has_main)
+    wanted = BLOCK if any(place != OUTSIDE for _, place in lines) else OUTSIDE
+    if not others or all(place != wanted for _, place in lines):
+        return []
+    ours = [line for line, _ in lines]
+    shared = set.intersection(*(shared_lines(ours, [line for line, _ in other]) for other in others))
+    return sorted(i for i in shared if lines[i][1] == wanted)
+
+
+def main_text(lines: Lines, template: list[int]) -> str:
+    """The page's text without its template lines, joined by spaces; only the main elements count where there are any."""
+    has_main = any(place != OUTSIDE for _, place in lines)
+    without = set(template)
+    return " ".join(line for i, (line, place) in enumerate(lines) if i not in without and (place != OUTSIDE or not has_main))
+
+
+def _packed(lines: Lines) -> bytes:
+    """A hash of each line, with where it stands in the two lowest bits."""
+    import xxhash
 
+    return np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) & ~3 | place for line, place in lines], np.uint64).tobytes()
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts of sorted pages. The first and the last page of a task are passed on with their lines instead."""
+
+def _unpacked(lines: bytes | None) -> Lines:
+    return [(line & ~3, line & 3) for line in np.frombuffer(lines or b"", np.uint64).tolist()]
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Template lines of sorted pages that have any. The first and the last page of a task are passed on with their lines instead."""
     task = TaskContext.get().partitionId()
-    columns = ["page_id", "url", "text", "host", "task", "first", "last", "lines", "inner"]
+    columns = ["one", "two", "template", "host", "task", "first", "last", "lines", "inner"]
     previous, current, first, done = None, None, True, []  # the page before the current one, which waits for the next
 
     def finish(following: tuple | None) -> None:
         nonlocal first
-        page_id, url, host, lines = current
-        near = [other[3] if other and host and other[2] == host else None for other in (previous, following)]
+        row, lines = current
+        near = [other if other and row.host and other[0].host == row.host else (None, None) for other in (previous, following)]
         if first or following is None:
-            inner = near[1] if first else near[0]
-            done.append((page_id, url, None, host, task, first, following is None, json.dumps(lines), json.dumps(inner or [])))
-        else:
-            done.append((page_id, url, main_text(lines, *near), None, task, False, False, None, None))
+            inner = near[1 if first else 0][0]
+            done.append((row.one, row.two, None, row.host, task, first, following is None, row.lines, inner and inner.lines))
+        elif template := template_lines(lines, near[0][1], near[1][1]):
+            done.append((row.one, row.two, template, None, task, False, False, None, None))
         first = False
 
     for batch in batches:
         for row in batch.itertuples(index=False):
-            following = (row.page_id, row.url, row.host, text_lines(row.html))
+            following = (row, _unpacked(row.lines))
             if current:
                 finish(following)
             previous, current = current, following
@@ -198,28 +217,38 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(done, columns=columns)
 
 
+@F.pandas_udf(BinaryType())
+def _packed_lines(html: pd.Series) -> pd.Series:
+    return pd.Series([_packed(text_lines(page)) for page in html], dtype=object)
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _template_between(lines: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    return pd.Series([template_lines(*map(_unpacked, pages)) for pages in zip(lines, before, after, strict=True)], dtype=object)
+
+
 @F.pandas_udf(StringType())
-def _text_between(lines: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    return pd.Series([main_text(*(json.loads(page or "[]") for page in pages)) for pages in zip(lines, before, after, strict=True)], dtype=object)
+def _text_without(html: pd.Series, template: pd.Series) -> pd.Series:
+    return pd.Series([main_text(text_lines(page), [] if gone is None else list(gone)) for page, gone in zip(html, template, strict=True)], dtype=object)
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
+def find_templates(pages: DataFrame) -> DataFrame:
+    """(page, template): the template lines of each page that has any, for ``pages`` (page, page_id, url, html).
 
-    Sorting by host and path keeps neighbours together and splits a large host
-    over many tasks; the pages at the edges of a task meet their neighbours in
-    a join afterwards, so the texts do not depend on where tasks begin. A page
-    without a URL, or alone on its host, has no neighbour. A missing page has
-    an empty text.
+    Only hashes of the lines are sorted, by host and path, so neighbours stand
+    together and a large host is split over many tasks. The pages at the edges
+    of a task meet their neighbours in a join afterwards, so the result does
+    not depend on where tasks begin.
     """
     address = F.regexp_replace(F.lower("url"), "^[a-z]*:?//", "")
     host = F.regexp_extract(address, "^[^/?#]*", 0)
     path = F.regexp_replace(address, "^[^/?#]*|[?#].*$", "")
-    keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"), F.xxhash64("url", "html").alias("own"))
-    order = ["host", "path", "page_id", "own"]
-    found = materialize(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _extract, "page_id bigint, url string, text string, host string, task int, first boolean, last boolean, lines string, inner string"
-    ), "page-texts")
+    order = ["host", "path", "page_id", "one", "two"]
+    keyed = pages.select("page.*", "page_id", host.alias("host"), path.alias("path"), _packed_lines("html").alias("lines"))
+    # the lines are written first: sorting by range reads its input twice
+    found = materialize(materialize(keyed, "page-lines").repartitionByRange(*order).sortWithinPartitions(*order).drop("page_id").mapInPandas(
+        _compare, "one bigint, two bigint, template array<int>, host string, task int, first boolean, last boolean, lines binary, inner binary"
+    ), "page-templates")
 
     edges = found.filter("first OR last")
     # one small row for each task; tasks without pages leave gaps
@@ -233,8 +262,24 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         return F.when(~F.col(edge), F.col("inner")).when((F.col("host") != "") & (F.col("host") == F.col(name)["host"]), F.col(name)["lines"])
 
     met = edges.join(beside("last", 1, "before"), "number", "left").join(beside("first", -1, "after"), "number", "left")
-    texts = met.select("page_id", "url", _text_between("lines", neighbour("first", "before"), neighbour("last", "after")).alias("text"))
-    return found.filter("NOT (first OR last)").select("page_id", "url", "text").unionByName(texts)
+    met = met.withColumn("template", _template_between("lines", neighbour("first", "before"), neighbour("last", "after")))
+    both = found.filter("NOT (first OR last)").select("one", "two", "template").unionByName(met.select("one", "two", "template"))
+    # rows that repeat are one page
+    return both.filter(F.size("template") > 0).groupBy(F.struct("one", "two").alias("page")).agg(F.min("template").alias("template"))
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
+
+    A page without a URL, or alone on its host, has no neighbour to compare
+    with. A missing page has an empty text.
+    """
+    # ids can be missing or repeat, so two hashes of the row name a page
+    hashes = F.struct(F.xxhash64("page_id", "url", "html").alias("one"), F.xxhash64("html", "url", "page_id").alias("two"))
+    keyed = pages.select(hashes.alias("page"), "page_id", "url", "html")
+    # as a table its size is known, so pages are not shuffled for a few templates
+    templates = materialize(find_templates(keyed), "templates")
+    return keyed.join(templates, "page", "left").select("page_id", "url", _text_without("html", "template").alias("text"))
 
 
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
