@@ -22,6 +22,7 @@ from assetlens.functions.work import materialize
 from assetlens.sources.inventory import Inventory
 
 ADDRESS_TYPES = ("A", "AAAA")
+LONG_LIST = 20  # names of a host from which on they are kept apart from the devices that have it
 
 
 def _fqdn(name: Column, zone: Column) -> Column:
@@ -120,19 +121,37 @@ def host_records(hosts: DataFrame, records: DataFrame) -> DataFrame:
     return by_name.groupBy("host").agg(F.sum("n").cast("int").alias("matches"), F.collect_list(name).alias("names"))
 
 
+def bound_host_hashes(inv: Inventory) -> DataFrame:
+    """(device_fk, host, records_hash) for each address row of a device whose host occurs in DNS records of a zone.
+
+    The hash covers what the report shows of all records that contain the
+    host, so there is one row per address row, however many records match.
+    """
+    bound = _hosts(inv.ip_addresses).filter(F.col("device_fk").isNotNull()).select("device_fk", "host")
+    found = host_records(bound.select("host").distinct(), inv.dns_records.filter(F.col("zone_name").isNotNull()))
+    hashed = found.select("host", F.xxhash64("matches", F.array_sort("names")).alias("records_hash"))
+    return bound.join(hashed, "host")
+
+
 def ip_dns_records(inv: Inventory) -> DataFrame:
     """Per device: its matched addresses, labels and DNS names, one list entry per pair.
 
     Records are matched to different hosts and a device's bindings of a host
     are taken together, both with their numbers. The pairs exist only as
-    repeated entries of the finished lists.
+    repeated entries of the finished lists. The long lists of names of widely
+    shared hosts are added where a device's rows already are, so that they are
+    not shuffled once for each device.
     """
     bound = _hosts(inv.ip_addresses).filter(F.col("device_fk").isNotNull())
     bound = bound.groupBy("device_fk", "host").agg(
         F.count(F.lit(1)).cast("int").alias("bindings"), F.collect_list(ip_as_text(F.col("ip_address"))).alias("ips"), F.collect_list("label").alias("labels")
     )
     records = inv.dns_records.filter(F.col("zone_name").isNotNull())
-    matched = bound.join(host_records(bound.select("host").distinct(), records), "host")
+    found = materialize(host_records(bound.select("host").distinct(), records), "host-records", "zstd")
+    is_long = F.size("names") > LONG_LIST
+    long_lists = materialize(found.filter(is_long).select("host", F.col("names").alias("long_names")), "long-host-records", "zstd")
+    matched = bound.join(found.withColumn("names", F.when(~is_long, F.col("names"))), "host").repartition("device_fk")
+    matched = matched.join(long_lists, "host", "left").withColumn("names", F.coalesce("names", "long_names"))
     by_device = matched.groupBy("device_fk").agg(F.collect_list(F.struct("bindings", "ips", "labels", "matches", "names")).alias("hosts"))
 
     def text_list(entries: Callable[[Column], Column]) -> Column:

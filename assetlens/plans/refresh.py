@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from assetlens.functions import files
 from assetlens.functions.work import materialize
-from assetlens.operators.network import ip_dns_pairs_frame
-from assetlens.plans.report import REPORT_HEADERS, all_devices
+from assetlens.operators.network import bound_host_hashes
+from assetlens.plans.report import REPORT_HEADERS, unsorted_report
 from assetlens.sources import jobs
 from assetlens.sources.inventory import Inventory
 
@@ -59,17 +59,17 @@ def _contributions(inv: Inventory) -> DataFrame:
     def child(df: DataFrame, key: str, tag: str) -> None:
         parts.append(df.filter(F.col(key).isNotNull()).select(F.col(key).alias("device_pk"), _row_hash(df, tag).alias("h")))
 
-    parts_models = inv.models_of("part").join(
+    child(inv.components, "device_fk", "component")
+    part_models = inv.models_of("part").join(
         inv.vendors.select(F.col("vendor_pk").alias("vendor_fk"), F.col("name").alias("_vendor")), "vendor_fk", "left"
     ).select(F.col("model_pk").alias("model_fk"), F.col("name").alias("_model"), "_vendor")
-    child(inv.components.join(parts_models, "model_fk", "left"), "device_fk", "component")
+    child(inv.components_of("part").select("device_fk", "model_fk").join(part_models, "model_fk"), "device_fk", "part")
     child(inv.mounts, "device_fk", "mount")
-    bridged = inv.mount_bridge.join(inv.mounts.drop("device_fk"), "mountpoint_pk", "left")
-    child(bridged, "device_fk", "bridged")
-    child(inv.resources, "device_fk", "resource")
+    # Hashed before the join, which then moves two numbers per mount.
+    shown = inv.mounts.drop("device_fk", "last_edited")
+    child(inv.mount_bridge.join(shown.select("mountpoint_pk", _row_hash(shown, "").alias("_mount")), "mountpoint_pk"), "device_fk", "bridged")
     child(inv.ip_addresses, "device_fk", "ip")
-    pairs = ip_dns_pairs_frame(inv.ip_addresses.filter(F.col("device_fk").isNotNull()), inv.dns_records)
-    child(pairs.select("device_fk", "ipaddress_pk", "dnsrecord_pk", "zone_name", "name", "content"), "device_fk", "dns")
+    child(bound_host_hashes(inv), "device_fk", "dns")
     clouds = inv.cloud_instances.join(
         inv.vendors.select(F.col("vendor_pk").alias("vendor_fk"), F.col("name").alias("_vendor")), "vendor_fk", "left"
     )
@@ -95,19 +95,18 @@ def device_fingerprints(inv: Inventory) -> DataFrame:
 def narrowed_inventory(inv: Inventory, keep: DataFrame) -> Inventory:
     """The inventory with device-keyed rows cut to the devices in ``keep`` (column device_pk).
 
-    Mounts are kept by mountpoint_pk, every observation of a kept mount, so
-    the newest observation of each mount is the same as in the whole feed.
+    Components and bridge rows are cut after their repeats are gone. A mount
+    can belong to one device and be bridged to another: the current mounts
+    stay whole, and counts and bridge joins take those of the kept devices.
     Lookup tables and DNS records stay whole.
     """
     t = dict(inv.tables)
     dev = keep.select(F.col("device_pk").alias("device_fk")).distinct()
     t["devices"] = inv.devices.join(keep.select("device_pk").distinct(), "device_pk", "left_semi")
-    for name in ("components", "ip_addresses", "cloud_instances", "device_resources"):
+    for name in ("ip_addresses", "cloud_instances"):
         t[name] = inv.tables[name].join(dev, "device_fk", "left_semi")
-    bridged = inv.mount_bridge.join(dev, "device_fk", "left_semi").select("mountpoint_pk")
-    own = inv.mountpoints.join(dev, "device_fk", "left_semi").select("mountpoint_pk")
-    t["mountpoints"] = inv.mountpoints.join(bridged.unionByName(own).distinct(), "mountpoint_pk", "left_semi")
-    return Inventory(t)
+    cut = {name: getattr(inv, name).join(dev, "device_fk", "left_semi") for name in ("components", "mount_bridge")}
+    return Inventory(t).with_relations({"mounts": inv.mounts, **cut}, only_devices=dev)
 
 
 def last_committed(spark: SparkSession, store: str) -> str | None:
@@ -132,13 +131,15 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, inv: Inventory, store: str) -> tuple[DataFrame, int]:
     """Bring the stored report up to date with ``inv``; returns (report, devices recomputed)."""
+    # Fingerprints and report read the same relations.
+    inv = inv.shared()
     # Fingerprints feed both the change test and the stored version: compute them once.
     fps = materialize(device_fingerprints(inv), "fingerprints")
     previous = last_committed(spark, store)
     target = jobs.new_version(spark, store)
     if previous is None:
         changed = fps.select("device_pk")
-        rows = all_devices(inv)
+        rows = unsorted_report(inv)
     else:
         old = spark.read.parquet(files.join(previous, "fingerprints")).withColumnRenamed("fingerprint", "_old")
         changed = (
@@ -150,10 +151,10 @@ def refresh_report(spark: SparkSession, inv: Inventory, store: str) -> tuple[Dat
         kept = _report_names(spark.read.parquet(files.join(previous, "report"))).join(
             changed, "device_pk", "left_anti"
         )
-        fresh = all_devices(narrowed_inventory(inv, changed))
+        fresh = unsorted_report(narrowed_inventory(inv, changed))
         rows = kept.unionByName(fresh)
     n_changed = changed.count()
-    _stored_names(rows).write.mode("errorifexists").parquet(files.join(target, "report"))
+    _stored_names(rows).write.mode("errorifexists").parquet(files.join(target, "report"), compression="zstd")
     fps.write.mode("errorifexists").parquet(files.join(target, "fingerprints"))
     jobs.commit_version(spark, target, f"{n_changed}\n")
     return read_report(spark, target), n_changed

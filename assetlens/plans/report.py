@@ -131,7 +131,11 @@ def report_rows(inv: Inventory) -> DataFrame:
     return rows.join(_by_device(space), "device_pk", "left")
 
 
+def unsorted_report(inv: Inventory) -> DataFrame:
+    """The full report's rows with the report headers in no order, for jobs that store or compare them."""
+    return report_rows(inv).select(*[F.col(src).alias(h) for h, src in REPORT_COLUMNS])
+
+
 def all_devices(inv: Inventory) -> DataFrame:
     """The full report: different rows with the report headers, sorted by device name."""
-    rows = report_rows(inv).select(*[F.col(src).alias(h) for h, src in REPORT_COLUMNS])
-    return rows.orderBy(F.col("Device_Name").asc_nulls_last(), F.col("device_pk").asc())
+    return unsorted_report(inv).orderBy(F.col("Device_Name").asc_nulls_last(), F.col("device_pk").asc())

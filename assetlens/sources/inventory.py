@@ -76,6 +76,8 @@ class Inventory:
         if missing:
             raise KeyError(f"inventory lacks tables: {', '.join(missing)}")
         self.tables = tables
+        self.stored: dict[str, DataFrame] = {}  # relations written by ``shared``
+        self.only_devices: DataFrame | None = None  # column device_fk: the devices whose own mounts count
 
     @classmethod
     def load(
@@ -102,12 +104,22 @@ class Inventory:
         several parts of the report; writing each once as a Parquet table in
         the shared checkpoint folder runs its deduplication shuffle once
         instead of once per consumer, and readers still prune columns.
+        Relations that this inventory already shares are not written again.
         """
         from assetlens.functions.work import materialize
 
-        out = Inventory(self.tables)
+        stored = dict(self.stored)
         for name in names or ("mounts", "components", "mount_bridge"):
-            out.__dict__[name] = materialize(getattr(self, name), name.replace("_", "-"))
+            if name not in stored:
+                stored[name] = materialize(getattr(self, name), name.replace("_", "-"), "zstd")
+        return self.with_relations(stored)
+
+    def with_relations(self, relations: Mapping[str, DataFrame], only_devices: DataFrame | None = None) -> "Inventory":
+        """A copy that takes some derived relations as given, and with ``only_devices`` only these devices' own mounts."""
+        out = Inventory(self.tables)
+        out.stored = dict(relations)
+        out.__dict__.update(relations)
+        out.only_devices = self.only_devices if only_devices is None else only_devices
         return out
 
     # raw tables -----------------------------------------------------------
@@ -173,7 +185,10 @@ class Inventory:
     def mounts_with(self, *columns: str) -> DataFrame:
         """Current mounts with some of their columns, so that a scan and its shuffle carry no others."""
         if "mounts" in self.__dict__:  # already derived
-            return self.mounts.select("mountpoint_pk", *columns)
+            mounts = self.mounts.select("mountpoint_pk", *columns)
+            if self.only_devices is None or "device_fk" not in columns:
+                return mounts
+            return mounts.join(self.only_devices, "device_fk", "left_semi")
         return current_mounts(self.mountpoints.select(*dict.fromkeys(("mountpoint_pk", *MOUNT_ORDER, *columns))))
 
     @cached_property
