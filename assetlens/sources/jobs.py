@@ -50,7 +50,7 @@ def _texts(df: DataFrame, change) -> DataFrame:
     return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> str:
     """Write ``df`` as CSV with a header into the new folder ``path`` (an error if it exists).
 
     Text that equals the NULL marker, with any backslashes before it, gets one
@@ -58,11 +58,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
     ``single_file`` funnels all rows through one task: only for results known
     to be small, such as a finished report; the default writes one part per
-    partition in parallel.
+    partition in parallel. ``read_csv`` also reads files with a ``compression`` such as "gzip".
     """
     escaped = _texts(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
     out = escaped.coalesce(1) if single_file else escaped
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path, compression=compression)
     return path
 
 
