@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.work import materialize
 from assetlens.llm.columns import read_table
-from assetlens.llm.word_tokenizer import VOCABULARY, WordTokenizer, vocabulary_file
+from assetlens.llm.word_tokenizer import VOCABULARY, shared_tokenizer, vocabulary_file
 
 END = 0
 #: Ids in a block.
@@ -64,7 +64,7 @@ def pack_documents(docs: DataFrame, definition: bytes, end: int = END, block: in
     that share an id are ordered by a hash of their text.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, file, number = WordTokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, file, number = shared_tokenizer(definition), TaskContext.get().partitionId(), 0
         waiting: list[np.ndarray] = []
         ended: list[tuple[int | None, int]] = []
         size = 0

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -64,12 +65,16 @@ class WordTokenizer:
         self.tokens = token_bytes(definition)
         self.opens = np.array([token[:1] == b" " for token in self.tokens])
         self.split, self.odd = re.compile(r"(?<!\s) ").split, re.compile(r"\s ").search
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = _Numbers()
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # of all numbered words, one after the other
 
+    def _forget(self) -> None:
+        """Keep half of the words, those that came up first: frequent words come up early."""
+        kept = _REMEMBERED // 2
+        self.words = _Numbers(islice(self.words.items(), kept))
+        self.starts = self.starts[: kept + 1]
+        self.ids = self.ids[: self.starts[-1]].copy()
+
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.library.encode_batch(texts, add_special_tokens=False)]
 
@@ -111,3 +116,9 @@ class WordTokenizer:
             ends = np.cumsum(sizes)
             ids = self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])]
             yield from np.split(ids, ends[np.cumsum(count)[:-1] - 1])
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: bytes) -> WordTokenizer:
+    """The tokenizer of this process, which remembers words from one task to the next."""
+    return WordTokenizer(definition)

@@ -47,6 +47,16 @@ def test_words_encode_like_whole_texts(definition, library):
     assert all(b"".join(tokens[i] for i in library(text)) == (text or "").encode() for text in texts)
 
 
+def test_early_words_stay_known(definition, library, monkeypatch):
+    monkeypatch.setattr(word_tokenizer, "_REMEMBERED", 6)
+    tokenizer = word_tokenizer.shared_tokenizer(definition)
+    texts = ["one two three four", "five six seven eight nine", "two ten nine", "four one eleven"]
+    for text in texts * 2:
+        assert [ids.tolist() for ids in tokenizer.encode([text])] == [library(text)]
+    assert list(tokenizer.words)[:3] == [("one",), "two", "three"] and len(tokenizer.words) < 12
+    assert word_tokenizer.shared_tokenizer(bytes(bytearray(definition))) is tokenizer
+
+
 @pytest.mark.parametrize("block", [7, token_planes.BLOCK])  # documents that cross blocks, and all in one
 def test_token_files_return_what_was_written(docs, definition, library, block):
     few = docs.filter("length(text) < 100 or text is null") if block == 7 else docs
