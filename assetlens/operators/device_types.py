@@ -81,7 +81,7 @@ def type_pipeline(features: DataFrame, trees: int = 60, depth: int = 12) -> Pipe
 def train_type_model(labelled: DataFrame) -> PipelineModel:
     """Fit the pipeline on devices with a known type."""
     model = type_pipeline(labelled).fit(labelled)
-    return model
+    return model.copy()  # without the training summary, whose session cannot always be sent to tasks
 
 
 def predict_types(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from assetlens.operators import network
@@ -38,6 +39,16 @@ def test_device_types_with_many_distinct_values(spark):
     assert wrong == 0
 
 
+def test_device_types_in_a_session_that_observed_a_table(spark):
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1))).collect()
+    rows = spark.range(40).select(
+        F.col("id").alias("device_pk"), F.when(F.col("id") % 2 == 0, "physical").otherwise("virtual").alias("type"),
+        *[F.lit("v").alias(c) for c in CATEGORICAL], (F.col("id") % 2).cast("double").alias("n_software"),
+    )
+    predicted = predict_types(train_type_model(rows), rows).join(rows, "device_pk")
+    assert predicted.filter("predicted_type = type").count() == 40
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 300).select(F.col("id").alias("v"), (F.col("id") - 1).alias("u"))
     assert connected_components(edges).select("label").distinct().collect()[0][0] == 0
